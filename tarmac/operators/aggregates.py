@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import ratio
-from tarmac.operators.filters import COUNTED, counted_flights
+from tarmac.operators.filters import counted_flights, is_counted
 
 TOTALS = ["total_delay", "total_distance"]
 
@@ -67,7 +67,7 @@ def flight_counts(flights: DataFrame, by: Sequence[str] = ("iata_code",)) -> Dat
         F.count(F.lit(1)).alias("flights"),
         F.count_if(F.col("cancelled")).alias("cancelled_flights"),
         F.count_if(~F.col("cancelled")).alias("operated_flights"),
-        F.count_if(COUNTED).alias("delayed_flights"),
+        F.count_if(is_counted()).alias("delayed_flights"),
     )
 
 

@@ -11,24 +11,35 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OPERATED: Column = ~F.col("cancelled")
-DELAYED: Column = F.col("arrival_delay") > 0
-COUNTED: Column = OPERATED & DELAYED
+
+def is_operated() -> Column:
+    """Not cancelled."""
+    return ~F.col("cancelled")
+
+
+def is_delayed() -> Column:
+    """Arrived with a strictly positive delay."""
+    return F.col("arrival_delay") > 0
+
+
+def is_counted() -> Column:
+    """Enters the delay KPI: operated and delayed."""
+    return is_operated() & is_delayed()
 
 
 def operated_flights(flights: DataFrame) -> DataFrame:
     """Flights that were not cancelled."""
-    return flights.where(OPERATED)
+    return flights.where(is_operated())
 
 
 def delayed_flights(flights: DataFrame) -> DataFrame:
     """Flights with a strictly positive arrival delay, cancelled or not."""
-    return flights.where(DELAYED)
+    return flights.where(is_delayed())
 
 
 def counted_flights(flights: DataFrame) -> DataFrame:
     """Flights that enter the delay KPI: operated and delayed."""
-    return flights.where(COUNTED)
+    return flights.where(is_counted())
 
 
 def flight_measures(flights: DataFrame) -> DataFrame:

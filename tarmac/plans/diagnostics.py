@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.aggregates import carrier_totals, flight_counts, kpi_from_totals
-from tarmac.operators.filters import COUNTED
+from tarmac.operators.filters import is_counted
 from tarmac.sources.airlines import exclude_keys
 
 # Letters mapped by the ASCII-only upper-casing used to compare code spellings.
@@ -44,7 +44,7 @@ def ingest_reconciliation(parsed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if(ok).alias("accepted"),
         F.count_if(~ok).alias("rejected"),
-        F.count_if(ok & COUNTED).alias("counted"),
+        F.count_if(ok & is_counted()).alias("counted"),
     )
 
 
@@ -108,7 +108,7 @@ def unmatched_flight_codes(flights: DataFrame, airlines: DataFrame) -> DataFrame
 
 def airlines_without_delays(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Airline codes with no counted flight: ``iata_code, names`` (distinct, sorted)."""
-    counted_codes = flights.where(COUNTED).select("iata_code")
+    counted_codes = flights.where(is_counted()).select("iata_code")
     return (
         exclude_keys(airlines, "iata_code")
         .join(counted_codes, "iata_code", "left_anti")

@@ -8,6 +8,8 @@ shared work area (see :mod:`tarmac.workspace`) and return what they read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac.operators import approx
@@ -17,11 +19,13 @@ from tarmac.operators.filters import delayed_flights as _delayed
 from tarmac.operators.filters import flight_measures as _measures
 from tarmac.operators.filters import operated_flights as _operated
 from tarmac.operators.joins import attach_names, attach_names_outer, collapse_names, stack_sources
-from tarmac.plans import diagnostics, ranking, stored_runs
+from tarmac.plans import diagnostics, entry, incremental, ingest, ranking, staged, stored_runs
 from tarmac.sources import airlines as air
 from tarmac.sources import flights as fl
 from tarmac.sources import kpi_lines as kl
 from tarmac.sources import tables
+from tarmac.sources.sinks import read_numbered_lines, write_kpi_table
+from tarmac.workspace import fresh_dir
 
 
 # --- shared inputs -------------------------------------------------------------------
@@ -70,6 +74,20 @@ def flight_cancel_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fl.flight_cancel_flags(tables.flight_lines(spark, tables_dir))
 
 
+def ingest_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the typed flight table and the quarantine, return the typed table."""
+    out = fresh_dir(spark, "flight_tables")
+    ingest.write_flight_tables(tables.flight_lines(spark, tables_dir), out)
+    return ingest.read_typed_flights(spark, out)
+
+
+def rejected_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the typed flight table and the quarantine, return the quarantine."""
+    out = fresh_dir(spark, "flight_tables")
+    ingest.write_flight_tables(tables.flight_lines(spark, tables_dir), out)
+    return ingest.read_quarantine(spark, out)
+
+
 def ingest_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return airlines(spark, tables_dir)
 
@@ -164,6 +182,21 @@ def airline_ranking_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.airline_ranking_sql(spark, flights(spark, tables_dir), airlines(spark, tables_dir))
 
 
+def airline_ranking_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the three stage tables and return the final ranking read back."""
+    out = fresh_dir(spark, "staged_ranking")
+    return staged.publish_staged_ranking(
+        spark, flights(spark, tables_dir), airlines_quoted(spark, tables_dir), out, run_id=uuid.uuid4().hex
+    )
+
+
+def ranking_entry_mode(spark: SparkSession, tables_dir: str, mode: str | None = None) -> DataFrame:
+    """The ranking chosen by ``mode`` over all flight lines; no mode gives the main one."""
+    return entry.rank_by_mode(
+        spark, tables.flight_lines(spark, tables_dir), tables.airline_lines(spark, tables_dir), mode
+    )
+
+
 def staged_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three-stage ranking as one plan, without publishing stage tables."""
     return ranking.staged_ranking(flights(spark, tables_dir), airlines_quoted(spark, tables_dir))
@@ -286,3 +319,23 @@ def approx_distinct_flight_codes(spark: SparkSession, tables_dir: str) -> DataFr
 
 def approx_arrival_delay_median(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_median_delay(flights(spark, tables_dir))
+
+
+# --- published tables and incremental loads -----------------------------------------
+
+
+def kpi_table_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the per-code KPI table as one TSV file and return its lines read back."""
+    out = fresh_dir(spark, "kpi_table")
+    write_kpi_table(carrier_kpi(spark, tables_dir), out, key="iata_code")
+    return read_numbered_lines(spark, out)
+
+
+def carrier_totals_upsert(spark: SparkSession, tables_dir: str, cutoff: str = "2016-01-01 00:00:00") -> DataFrame:
+    """Store the totals of files delivered before ``cutoff``, merge in the later ones."""
+    store = fresh_dir(spark, "totals_store")
+    return incremental.upsert_by_arrival(spark, tables.flight_lines(spark, tables_dir), store, cutoff)
+
+
+def pending_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return incremental.pending_files(tables.flight_lines(spark, tables_dir), tables.load_log(spark, tables_dir))

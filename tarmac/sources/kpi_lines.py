@@ -51,7 +51,9 @@ def rejected_stored_kpi_lines(lines: DataFrame) -> DataFrame:
 def read_kpi_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a published ``KEY<TAB>KPI`` text table back as ``key, kpi``.
 
-    Unreadable lines are skipped, as the consuming stage skipped them.
+    Unreadable lines are skipped, as the consuming stage skipped them. Lines end at
+    ``\n`` only, the separator the writer uses, so a carriage return stays inside a
+    line.
     """
-    lines = spark.read.text(path).select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("line"))
+    lines = spark.read.text(path, lineSep="\n").select(F.lit(None).cast("bigint").alias("line_id"), F.col("value").alias("line"))
     return parse_kpi_lines(lines).where(F.col("reason").isNull()).select("key", "kpi")

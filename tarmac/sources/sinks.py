@@ -30,18 +30,20 @@ def format_report(style: str, name: str = "airline", value: str = "kpi") -> Colu
     return F.concat(F.lit(left), F.col(name), F.lit(sep), text, F.lit(right))
 
 
-def write_kpi_table(df: DataFrame, path: str, key: str, order_by: list[Column] | None = None) -> None:
+def write_kpi_table(df: DataFrame, path: str, key: str, order_by: list[str] | None = None) -> None:
     """Write ``key<TAB>kpi`` lines as one headerless, unquoted text file, replacing
     anything at ``path``.
 
-    The table holds one row per code or airline, so a single part file is small; the
-    rows are sorted inside that one partition, which fixes their order in the file.
+    ``order_by`` names the columns of ``df`` that fix the line order (default: the
+    key). The table holds one row per code or airline, so a single part file is
+    small; the rows are sorted inside that one partition, which fixes their order in
+    the file.
     """
-    order = order_by if order_by is not None else [F.col(key).asc()]
-    lines = df.select(key, "kpi").withColumn("value", format_report("tsv", key))
+    order = list(order_by) if order_by is not None else [key]
+    lines = df.select(*dict.fromkeys([key, "kpi", *order])).withColumn("value", format_report("tsv", key))
     (
         lines.repartition(1)
-        .sortWithinPartitions(*order)
+        .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
         .select("value")
         .write.mode("overwrite")
         .text(path)

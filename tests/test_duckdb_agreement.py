@@ -57,6 +57,12 @@ CASES = {
     "stored_join_stage": q.STORED_JOIN_STAGE,
     "stored_sort_stage": q.STORED_SORT_STAGE,
     "stored_run_kpi_drift": q.STORED_RUN_KPI_DRIFT,
+    "ingest_flights": q.INGEST_FLIGHTS,
+    "rejected_flight_lines": q.REJECTED_FLIGHT_LINES,
+    "airline_ranking_outer": q.AIRLINE_RANKING_OUTER,
+    "ranking_entry_mode": q.AIRLINE_RANKING,
+    "carrier_totals_upsert": q.CARRIER_TOTALS,
+    "pending_flight_files": q.PENDING_FLIGHT_FILES,
 }
 
 TABLES = ("flight_lines", "airline_lines", "kpi_lines", "load_log")

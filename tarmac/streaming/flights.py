@@ -27,9 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarmac.operators.aggregates import carrier_totals
+from tarmac.operators.aggregates import carrier_totals, kpi_from_totals
 from tarmac.operators.joins import attach_names
-from tarmac.operators.aggregates import kpi_from_totals
 from tarmac.operators.ordering import order_by_kpi
 from tarmac.sources.flights import accepted_flights, parse_flight_lines
 from tarmac.sources.tables import FLIGHT_LINES_SCHEMA
@@ -58,14 +57,12 @@ def _start(
     publish: Callable[[DataFrame, int], None],
     checkpoint: str,
     trigger: dict | None,
-    name: str,
 ) -> StreamingQuery:
     return (
         result.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
-        .queryName(name)
         .start()
     )
 
@@ -82,7 +79,7 @@ def start_carrier_totals(
     stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep ``iata_code, total_delay, total_distance`` at ``table`` current."""
-    return _start(streaming_totals(stream), _replace_table(table), checkpoint, trigger, "carrier_totals")
+    return _start(streaming_totals(stream), _replace_table(table), checkpoint, trigger)
 
 
 def start_monthly_carrier_totals(
@@ -93,7 +90,7 @@ def start_monthly_carrier_totals(
     Flights whose month field is not a valid integer are left out.
     """
     totals = streaming_totals(stream, by=("year", "month", "iata_code"))
-    return _start(totals, _replace_table(table), checkpoint, trigger, "monthly_carrier_totals")
+    return _start(totals, _replace_table(table), checkpoint, trigger)
 
 
 def ranking_from_totals(totals: DataFrame, airlines: DataFrame) -> DataFrame:
@@ -109,7 +106,7 @@ def start_airline_ranking(
     def publish(batch: DataFrame, batch_id: int) -> None:
         ranking_from_totals(batch, airlines).coalesce(1).write.mode("overwrite").parquet(table)
 
-    return _start(streaming_totals(stream), publish, checkpoint, trigger, "airline_ranking")
+    return _start(streaming_totals(stream), publish, checkpoint, trigger)
 
 
 def start_rejected_lines(
@@ -127,7 +124,6 @@ def start_rejected_lines(
         .option("path", table)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
-        .queryName("rejected_lines")
         .start()
     )
 

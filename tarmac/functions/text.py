@@ -32,16 +32,30 @@ def split_fields(c: Column | str, sep: str = ",") -> Column:
     An empty text gives one empty field and a text made only of separators gives
     no field at all, as ``String.split`` does.
     """
-    if len(sep) != 1:
-        raise ValueError("separator must be a single character")
     c = _col(c)
     trimmed = F.rtrim(c, F.lit(sep))
-    pattern = "\\Q" + sep + "\\E"
     return F.when((trimmed == "") & (c != ""), F.array().cast("array<string>")).otherwise(
-        F.split(trimmed, pattern)
+        F.split(trimmed, split_pattern(sep))
     )
 
 
+def split_pattern(sep: str) -> str:
+    """The pattern for ``split`` at a single literal character.
+
+    A lone character that is not a pattern operator goes through the JVM's fast
+    single-character split; operators are escaped.
+    """
+    if len(sep) != 1:
+        raise ValueError("separator must be a single character")
+    return "\\" + sep if sep in ".$|()[{^?*+\\" else sep
+
+
+def split_keep_trailing(c: Column | str, sep: str = ",") -> Column:
+    """Split at every ``sep`` and keep trailing empty fields (cheaper than
+    :func:`split_fields`; the leading fields are the same)."""
+    return F.split(_col(c), split_pattern(sep))
+
+
 def strip_quotes(c: Column | str) -> Column:
     """Delete every double-quote character, wherever it is."""
     return F.translate(_col(c), '"', "")

@@ -7,9 +7,9 @@ when it has at least 25 fields and its year, distance and arrival delay are empt
 (read as 0) or plain signed 32-bit integers. Everything else is set aside with a
 reason, never dropped silently and never failing the job.
 
-The parse is one projection of built-in expressions. The split array is computed
-once per line and the typed values are derived from it, so the whole parse stays in
-one whole-stage-codegen span with the scan.
+The parse is made of built-in expressions only. The split array is computed once
+per line and the typed values once from it, so no expression runs twice per line
+and no row leaves the JVM.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import (
-    field,
     flag_to_boolean,
     int_or_null,
     split_fields,
+    split_keep_trailing,
+    strip_quotes,
     unquoted_fields,
 )
 
@@ -43,45 +44,60 @@ BAD_NUMBER = "bad_number"
 FLIGHT_COLUMNS = ["line_id", "year", "iata_code", "distance", "arrival_delay", "cancelled"]
 
 
-def _fields(lines: DataFrame) -> DataFrame:
-    """Attach the raw split (before quote removal) as ``_fields``.
+def _bind(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add computed columns through a one-row ``inline``.
 
-    The split goes through a one-element ``inline`` so that the optimizer keeps it as
-    a single computed column instead of inlining ``split`` into every predicate that
-    is later pushed below this projection.
+    The optimizer keeps a generated column as a single value; a plain projection
+    would be inlined into every predicate pushed below it, evaluating the same
+    split or number read several times per line.
     """
-    return lines.select(
-        "*",
-        F.inline(F.array(F.struct(split_fields("line", ",").alias("_fields")))),
-    )
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
 
 
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Parse every line and keep all of them, with ``reason`` NULL for accepted lines.
 
-    Output columns: the input columns, then ``field_count, year, month, iata_code,
-    origin, distance, arrival_delay, cancelled_text, cancelled, reason``. Columns a
-    query does not use are pruned by the optimizer.
+    Output columns: the input columns, then ``long_enough`` (at least 25 fields),
+    ``year, month, iata_code, origin, distance, arrival_delay, cancelled_text,
+    cancelled, reason``. Columns a query does not use are pruned by the optimizer.
+
+    The line is split once, keeping trailing empty fields, which leaves the leading
+    fields unchanged. A line whose field 24 is non-empty has at least 25 fields; only
+    the other lines need the exact count with trailing empty fields dropped.
     """
-    f = F.col("_fields")
-    count = F.size(f)
-    year = int_or_null(field(f, YEAR))
-    distance = int_or_null(field(f, DISTANCE))
-    delay = int_or_null(field(f, ARRIVAL_DELAY))
-    reason: Column = F.when(count < MIN_FIELDS, F.lit(TOO_FEW_FIELDS)).when(
-        year.isNull() | distance.isNull() | delay.isNull(), F.lit(BAD_NUMBER)
+    raw = F.col("_raw")
+    with_raw = _bind(lines, _raw=split_keep_trailing("line", ","))
+    exact_count = F.size(split_fields("line", ","))
+    long_enough = F.when(F.get(raw, CANCELLED) != "", F.lit(True)).otherwise(exact_count >= MIN_FIELDS)
+
+    def value(index: int) -> Column:
+        present = F.when(F.col("long_enough"), F.lit(True)).otherwise(F.lit(index) < exact_count)
+        return F.when(present, strip_quotes(F.get(raw, index)))
+
+    checked = _bind(with_raw, long_enough=long_enough)
+    # The three number reads decide acceptance and are also output: bind them once.
+    # Text fields and the month stay plain projections, pruned when unused.
+    typed = _bind(
+        checked,
+        year=int_or_null(value(YEAR)),
+        distance=int_or_null(value(DISTANCE)),
+        arrival_delay=int_or_null(value(ARRIVAL_DELAY)),
+    )
+    reason = F.when(~F.col("long_enough"), F.lit(TOO_FEW_FIELDS)).when(
+        F.col("year").isNull() | F.col("distance").isNull() | F.col("arrival_delay").isNull(), F.lit(BAD_NUMBER)
     )
-    return _fields(lines).select(
-        *[c for c in lines.columns],
-        count.alias("field_count"),
-        year.alias("year"),
-        int_or_null(field(f, MONTH)).alias("month"),
-        field(f, AIRLINE).alias("iata_code"),
-        field(f, ORIGIN).alias("origin"),
-        distance.alias("distance"),
-        delay.alias("arrival_delay"),
-        field(f, CANCELLED).alias("cancelled_text"),
-        flag_to_boolean(field(f, CANCELLED)).alias("cancelled"),
+    cancelled_text = value(CANCELLED)
+    return typed.select(
+        *lines.columns,
+        "long_enough",
+        "year",
+        int_or_null(value(MONTH)).alias("month"),
+        value(AIRLINE).alias("iata_code"),
+        value(ORIGIN).alias("origin"),
+        "distance",
+        "arrival_delay",
+        cancelled_text.alias("cancelled_text"),
+        flag_to_boolean(cancelled_text).alias("cancelled"),
         reason.alias("reason"),
     )
 
@@ -131,6 +147,6 @@ def flight_number_fields(lines: DataFrame) -> DataFrame:
 def flight_cancel_flags(lines: DataFrame) -> DataFrame:
     """The cancelled flag of every line with at least 25 fields: its text and its meaning."""
     parsed = parse_flight_lines(lines)
-    return parsed.where(F.col("field_count") >= MIN_FIELDS).select(
+    return parsed.where(F.col("long_enough")).select(
         "line_id", F.col("cancelled_text").alias("flag_text"), "cancelled"
     )

@@ -44,6 +44,7 @@ flight_texts AS (
          {_unq('raw_fields[2]')} AS month_text,
          {_unq('raw_fields[5]')} AS iata_code,
          {_unq('raw_fields[8]')} AS origin,
+         {_unq('raw_fields[9]')} AS dest,
          {_unq('raw_fields[18]')} AS distance_text,
          {_unq('raw_fields[23]')} AS delay_text,
          {_unq('raw_fields[25]')} AS cancelled_text
@@ -410,3 +411,24 @@ SELECT year, month, iata_code, sum(arrival_delay)::BIGINT AS total_delay, sum(di
 FROM counted WHERE month IS NOT NULL GROUP BY year, month, iata_code
 """
 )
+
+ROUTE_DELAY_KPI = _with(
+    """
+SELECT origin, dest, count(*)::BIGINT AS counted_flights,
+       CASE WHEN sum(distance) = 0 THEN 'Infinity'::DOUBLE
+            ELSE sum(arrival_delay)::DOUBLE / sum(distance)::DOUBLE END AS kpi
+FROM counted GROUP BY origin, dest
+"""
+)
+
+CARRIER_KPI_TREND = _with(
+    """
+SELECT iata_code, year, month, counted_flights, kpi,
+       lag(kpi) OVER w AS previous_kpi, kpi - lag(kpi) OVER w AS kpi_change
+FROM (SELECT iata_code, year, month, count(*)::BIGINT AS counted_flights,
+             CASE WHEN sum(distance) = 0 THEN 'Infinity'::DOUBLE
+                  ELSE sum(arrival_delay)::DOUBLE / sum(distance)::DOUBLE END AS kpi
+      FROM counted WHERE month BETWEEN 1 AND 12 AND year <> 0 GROUP BY iata_code, year, month) m
+WINDOW w AS (PARTITION BY iata_code ORDER BY year, month)
+"""
+)

@@ -285,6 +285,14 @@ def zero_distance_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.zero_distance_carriers(flights(spark, tables_dir))
 
 
+def route_delay_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.route_delay_kpi(flights(spark, tables_dir))
+
+
+def carrier_kpi_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return diagnostics.carrier_kpi_trend(flights(spark, tables_dir))
+
+
 def late_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.late_flight_lines(flights(spark, tables_dir))
 

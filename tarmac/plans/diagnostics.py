@@ -9,7 +9,7 @@ costs one row per task, not one row per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.operators.aggregates import carrier_totals, flight_counts, kpi_from_totals
@@ -138,6 +138,30 @@ def origin_airport_kpi(flights: DataFrame) -> DataFrame:
     return kpi_from_totals(totals).select("origin", "counted_flights", "kpi")
 
 
+def route_delay_kpi(flights: DataFrame) -> DataFrame:
+    """The delay KPI per route: ``origin, dest, counted_flights, kpi``."""
+    totals = carrier_totals(flights, by=("origin", "dest"), with_count=True)
+    return kpi_from_totals(totals).select("origin", "dest", "counted_flights", "kpi")
+
+
+def carrier_kpi_trend(flights: DataFrame) -> DataFrame:
+    """Per carrier code and flight month, the KPI and its change from the code's
+    previous month with counted flights.
+
+    Columns ``iata_code, year, month, counted_flights, kpi, previous_kpi,
+    kpi_change``. Months outside 1 to 12 and year 0 are left out. The window runs
+    over the monthly totals, one row per code and month, never over flights.
+    """
+    dated = flights.where(F.col("month").between(1, 12) & (F.col("year") != 0))
+    monthly = kpi_from_totals(carrier_totals(dated, by=("iata_code", "year", "month"), with_count=True))
+    w = Window.partitionBy("iata_code").orderBy("year", "month")
+    previous = F.lag("kpi").over(w)
+    return monthly.select(
+        "iata_code", "year", "month", "counted_flights", "kpi",
+        previous.alias("previous_kpi"), (F.col("kpi") - previous).alias("kpi_change"),
+    )
+
+
 def late_flight_lines(flights: DataFrame, min_months: int = 2) -> DataFrame:
     """Accepted flights delivered ``min_months`` or more calendar months after their
     flight month: ``line_id, source_file, year, month, arrived_at, months_late``."""

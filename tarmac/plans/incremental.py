@@ -97,11 +97,17 @@ def totals_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def upsert_by_arrival(spark: SparkSession, lines: DataFrame, store: str, cutoff: str) -> DataFrame:
     """Store the totals of files delivered before ``cutoff``, then merge those of files
-    delivered at or after it; returns the stored table after the merge."""
-    delivered = lines.select("source_file", "arrived_at").distinct()
-    for batch in (delivered.where(F.col("arrived_at") < F.lit(cutoff).cast("timestamp_ntz")),
-                  delivered.where(F.col("arrived_at") >= F.lit(cutoff).cast("timestamp_ntz"))):
-        merge_into_store(spark, store, totals_of_files(lines, batch), batch)
+    delivered at or after it; returns the stored table after the merge.
+
+    Every line of a file carries the file's delivery time, so each batch is a row
+    filter on ``arrived_at`` that reaches the Parquet scan; no join with a file list
+    is needed, however many files there are.
+    """
+    at = F.col("arrived_at")
+    bound = F.lit(cutoff).cast("timestamp_ntz")
+    for batch in (lines.where(at < bound), lines.where(at >= bound)):
+        totals = carrier_totals(accepted_flights(parse_flight_lines(batch)))
+        merge_into_store(spark, store, totals, batch.select("source_file").distinct())
     return read_totals(spark, store)
 
 

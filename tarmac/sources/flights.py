@@ -31,6 +31,7 @@ YEAR = 0
 MONTH = 1
 AIRLINE = 4
 ORIGIN = 7
+DEST = 8
 DISTANCE = 17
 ARRIVAL_DELAY = 22
 CANCELLED = 24
@@ -58,7 +59,7 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Parse every line and keep all of them, with ``reason`` NULL for accepted lines.
 
     Output columns: the input columns, then ``long_enough`` (at least 25 fields),
-    ``year, month, iata_code, origin, distance, arrival_delay, cancelled_text,
+    ``year, month, iata_code, origin, dest, distance, arrival_delay, cancelled_text,
     cancelled, reason``. Columns a query does not use are pruned by the optimizer.
 
     The line is split once, keeping trailing empty fields, which leaves the leading
@@ -94,6 +95,7 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
         int_or_null(value(MONTH)).alias("month"),
         value(AIRLINE).alias("iata_code"),
         value(ORIGIN).alias("origin"),
+        value(DEST).alias("dest"),
         "distance",
         "arrival_delay",
         cancelled_text.alias("cancelled_text"),

@@ -63,6 +63,8 @@ CASES = {
     "ranking_entry_mode": q.AIRLINE_RANKING,
     "carrier_totals_upsert": q.CARRIER_TOTALS,
     "pending_flight_files": q.PENDING_FLIGHT_FILES,
+    "route_delay_kpi": q.ROUTE_DELAY_KPI,
+    "carrier_kpi_trend": q.CARRIER_KPI_TREND,
 }
 
 TABLES = ("flight_lines", "airline_lines", "kpi_lines", "load_log")

@@ -81,10 +81,12 @@ def _commit(spark: SparkSession, out_dir: str, run_id: str, stage: str) -> None:
 def stage_status(spark: SparkSession, out_dir: str, run_id: str) -> dict[str, str]:
     """``complete`` or ``stale`` per stage, as a rerun of ``run_id`` would judge it."""
     committed = _committed(spark, out_dir, run_id)
+    if not committed:
+        return {stage: "stale" for stage in STAGES}
     status, upstream_ok = {}, True
     for stage in STAGES:
-        listing = _listing(spark, stage_path(out_dir, stage))
-        ok = upstream_ok and stage in committed and listing is not None and listing == committed[stage]
+        listing = _listing(spark, stage_path(out_dir, stage)) if upstream_ok and stage in committed else None
+        ok = listing is not None and listing == committed[stage]
         status[stage] = "complete" if ok else "stale"
         upstream_ok = ok
     return status

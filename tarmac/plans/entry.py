@@ -1,4 +1,4 @@
-"""Entry point that picks a ranking variant by mode, like the original command line.
+"""Entry point that picks a ranking variant by a mode argument.
 
 ``mode`` ``"0"`` is the main ranking, ``"1"`` the SQL form and ``"2"`` the published
 three-stage ranking; a missing mode or any other text (including ``" 1"`` or

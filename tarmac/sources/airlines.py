@@ -1,4 +1,4 @@
-"""Parser for the airline reference file (``CODE,NAME`` lines).
+"""Parser for the airline file (``CODE,NAME`` lines).
 
 Lines are split at every comma with no quoting rules and trailing empty fields are
 dropped; a line needs two fields. Field 0 is the code and field 1 the name, both kept

@@ -7,7 +7,7 @@ never leaves the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A plain signed decimal integer: optional sign, ASCII digits only, nothing else.
@@ -26,6 +26,16 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def bind_columns(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add computed columns through a one-row ``inline``, evaluated once per row.
+
+    The optimizer keeps a generated column as a single value. A plain projection
+    would be inlined into every predicate pushed below it, so the same split or
+    number read would run several times per row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def split_fields(c: Column | str, sep: str = ",") -> Column:
     """Split at every ``sep`` with no quoting rules and drop trailing empty fields.
 

@@ -2,15 +2,15 @@
 
 The store is a folder of immutable versions plus a commit log::
 
-    <store>/v00000001/totals/   per-code totals after version 1 (Parquet)
-    <store>/v00000001/files/    the source files loaded by version 1 (Parquet)
-    <store>/_commits/           one row per committed version (Parquet, append-only)
+    <store>/v00000001-<attempt>/totals/   per-code totals after version 1 (Parquet)
+    <store>/v00000001-<attempt>/files/    the source files loaded by version 1
+    <store>/_commits/                     one row per committed version (append-only)
 
 A merge reads the latest committed version, adds the new totals (codes present in
 both get both sums added, new codes are inserted, the others keep their row), writes
-the next version and only then appends its commit row. A crash before the commit
-leaves an uncommitted folder that readers ignore and the next attempt overwrites, so
-a version is either fully there or absent. Because each version also records the
+the next version into a folder of its own and only then appends a commit row naming
+that folder. A crash before the commit leaves a folder no commit names; readers never
+see it and nothing overwrites it, so a version is either fully there or absent. Because each version also records the
 files it loaded, a file is never loaded twice, even if the load journal missed a
 commit entry.
 
@@ -23,6 +23,8 @@ rerun finds nothing to do.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,56 +34,63 @@ from tarmac.sources.flights import accepted_flights, parse_flight_lines
 from tarmac.sources.tables import LOAD_LOG_SCHEMA
 
 TOTALS_SCHEMA = "iata_code STRING, total_delay BIGINT, total_distance BIGINT"
-COMMITS_SCHEMA = "version BIGINT, committed_at TIMESTAMP"
+COMMITS_SCHEMA = "version BIGINT, folder STRING, committed_at TIMESTAMP"
 FILES_SCHEMA = "source_file STRING"
 COMMITTED = "committed"
 STARTED = "started"
 
 
-def _version_dir(store: str, version: int) -> str:
-    return f"{store.rstrip('/')}/v{version:08d}"
+def _commits(spark: SparkSession, store: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(COMMITS_SCHEMA).parquet(f"{store.rstrip('/')}/_commits")
+    except AnalysisException:
+        return None
+
+
+def _committed_folders(spark: SparkSession, store: str) -> list[tuple[int, str]]:
+    """``(version, folder)`` of every committed version, oldest first (one per merge)."""
+    commits = _commits(spark, store)
+    if commits is None:
+        return []
+    return sorted((int(r["version"]), r["folder"]) for r in commits.select("version", "folder").collect())
 
 
 def latest_version(spark: SparkSession, store: str) -> int:
     """The highest committed version of the store, 0 when nothing is committed."""
-    try:
-        commits = spark.read.schema(COMMITS_SCHEMA).parquet(f"{store.rstrip('/')}/_commits")
-    except AnalysisException:
-        return 0
-    row = commits.agg(F.max("version").alias("v")).first()
-    return int(row["v"]) if row and row["v"] is not None else 0
+    folders = _committed_folders(spark, store)
+    return folders[-1][0] if folders else 0
 
 
 def read_totals(spark: SparkSession, store: str) -> DataFrame:
     """The stored totals of the latest committed version (empty before the first)."""
-    version = latest_version(spark, store)
-    if version == 0:
+    folders = _committed_folders(spark, store)
+    if not folders:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{_version_dir(store, version)}/totals")
+    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{folders[-1][1]}/totals")
 
 
 def loaded_files(spark: SparkSession, store: str) -> DataFrame:
     """Source files loaded by any committed version: ``source_file``."""
-    version = latest_version(spark, store)
-    if version == 0:
+    folders = _committed_folders(spark, store)
+    if not folders:
         return spark.createDataFrame([], FILES_SCHEMA)
-    paths = [f"{_version_dir(store, v)}/files" for v in range(1, version + 1)]
-    return spark.read.schema(FILES_SCHEMA).parquet(*paths)
+    return spark.read.schema(FILES_SCHEMA).parquet(*[f"{folder}/files" for _, folder in folders])
 
 
 def merge_into_store(spark: SparkSession, store: str, new_totals: DataFrame, files: DataFrame) -> int:
     """Merge per-code totals into the store as a new version; returns that version.
 
     ``files`` lists the source files the new totals cover. The merged table is
-    written before the commit row, so a reader never sees a half-merged version.
+    written to a new folder before the commit row, so a reader never sees a
+    half-merged version.
     """
     current = latest_version(spark, store)
     merged = merge_totals(read_totals(spark, store), new_totals)
-    target = _version_dir(store, current + 1)
-    merged.write.mode("overwrite").parquet(f"{target}/totals")
-    files.select("source_file").distinct().write.mode("overwrite").parquet(f"{target}/files")
+    target = f"{store.rstrip('/')}/v{current + 1:08d}-{uuid.uuid4().hex}"
+    merged.write.parquet(f"{target}/totals")
+    files.select("source_file").distinct().write.parquet(f"{target}/files")
     (
-        spark.createDataFrame([(current + 1,)], "version BIGINT")
+        spark.createDataFrame([(current + 1, target)], "version BIGINT, folder STRING")
         .withColumn("committed_at", F.current_timestamp())
         .write.mode("append")
         .parquet(f"{store.rstrip('/')}/_commits")

@@ -18,7 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.text import field, split_fields
+from tarmac.functions.text import bind_columns, field, split_fields
 
 # The code of the airline file's header line, excluded by value in the staged ranking.
 HEADER_CODES = ("IATA_CODE",)
@@ -28,8 +28,9 @@ TOO_FEW_FIELDS = "too_few_fields"
 
 def parse_airline_lines(lines: DataFrame, strip_quotes: bool = True) -> DataFrame:
     """All airline lines with ``iata_code, airline`` and ``reason`` (NULL when parsed)."""
-    f = split_fields("line", ",")
-    return lines.select(
+    split = bind_columns(lines.select("line_id", "line"), _fields=split_fields("line", ","))
+    f = F.col("_fields")
+    return split.select(
         "line_id",
         "line",
         field(f, 0, unquote=strip_quotes).alias("iata_code"),

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import (
+    bind_columns,
     flag_to_boolean,
     int_or_null,
     split_fields,
@@ -45,16 +46,6 @@ BAD_NUMBER = "bad_number"
 FLIGHT_COLUMNS = ["line_id", "year", "iata_code", "distance", "arrival_delay", "cancelled"]
 
 
-def _bind(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add computed columns through a one-row ``inline``.
-
-    The optimizer keeps a generated column as a single value; a plain projection
-    would be inlined into every predicate pushed below it, evaluating the same
-    split or number read several times per line.
-    """
-    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
-
-
 def parse_flight_lines(lines: DataFrame) -> DataFrame:
     """Parse every line and keep all of them, with ``reason`` NULL for accepted lines.
 
@@ -67,7 +58,7 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     the other lines need the exact count with trailing empty fields dropped.
     """
     raw = F.col("_raw")
-    with_raw = _bind(lines, _raw=split_keep_trailing("line", ","))
+    with_raw = bind_columns(lines, _raw=split_keep_trailing("line", ","))
     exact_count = F.size(split_fields("line", ","))
     long_enough = F.when(F.get(raw, CANCELLED) != "", F.lit(True)).otherwise(exact_count >= MIN_FIELDS)
 
@@ -75,10 +66,10 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
         present = F.when(F.col("long_enough"), F.lit(True)).otherwise(F.lit(index) < exact_count)
         return F.when(present, strip_quotes(F.get(raw, index)))
 
-    checked = _bind(with_raw, long_enough=long_enough)
+    checked = bind_columns(with_raw, long_enough=long_enough)
     # The three number reads decide acceptance and are also output: bind them once.
     # Text fields and the month stay plain projections, pruned when unused.
-    typed = _bind(
+    typed = bind_columns(
         checked,
         year=int_or_null(value(YEAR)),
         distance=int_or_null(value(DISTANCE)),

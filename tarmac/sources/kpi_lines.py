@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.text import double_or_null, field, split_fields
+from tarmac.functions.text import bind_columns, double_or_null, field, split_fields
 
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_NUMBER = "bad_number"
@@ -20,14 +20,11 @@ BAD_NUMBER = "bad_number"
 
 def parse_kpi_lines(lines: DataFrame) -> DataFrame:
     """Every line with ``key, kpi`` and ``reason`` (NULL when readable)."""
-    f = split_fields("line", "\t")
-    kpi = double_or_null(field(f, 1, unquote=False))
-    return lines.select(
-        "*",
-        field(f, 0, unquote=False).alias("key"),
-        kpi.alias("kpi"),
-        F.when(F.size(f) < 2, F.lit(TOO_FEW_FIELDS)).when(kpi.isNull(), F.lit(BAD_NUMBER)).alias("reason"),
-    )
+    split = bind_columns(lines, _fields=split_fields("line", "\t"))
+    f = F.col("_fields")
+    read = bind_columns(split, key=field(f, 0, unquote=False), kpi=double_or_null(field(f, 1, unquote=False)))
+    reason = F.when(F.size(f) < 2, F.lit(TOO_FEW_FIELDS)).when(F.col("kpi").isNull(), F.lit(BAD_NUMBER))
+    return read.select(*lines.columns, "key", "kpi", reason.alias("reason"))
 
 
 def stored_kpi_values(lines: DataFrame) -> DataFrame:

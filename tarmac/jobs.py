@@ -59,18 +59,22 @@ def _stored_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flight_line_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight line split into positional fields, quotes untouched: ``line_id, fields, field_count``."""
     return fl.flight_line_fields(tables.flight_lines(spark, tables_dir))
 
 
 def flight_line_fields_unquoted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every flight line split into fields with double quotes deleted inside each field."""
     return fl.flight_line_fields_unquoted(tables.flight_lines(spark, tables_dir))
 
 
 def flight_number_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Year, distance and arrival delay of every flight line as 32-bit integers, NULL when invalid."""
     return fl.flight_number_fields(tables.flight_lines(spark, tables_dir))
 
 
 def flight_cancel_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cancelled flag text and meaning of every flight line with at least 25 fields."""
     return fl.flight_cancel_flags(tables.flight_lines(spark, tables_dir))
 
 
@@ -89,22 +93,27 @@ def rejected_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_airlines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airlines parsed with quotes removed, header row kept: ``line_id, iata_code, airline``."""
     return airlines(spark, tables_dir)
 
 
 def ingest_airlines_quoted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airlines parsed with quotes kept and the header code excluded."""
     return airlines_quoted(spark, tables_dir)
 
 
 def rejected_airline_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airline lines with fewer than two fields, with the reason."""
     return air.rejected_airline_lines(tables.airline_lines(spark, tables_dir))
 
 
 def stored_kpi_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readable stored ``KEY<TAB>KPI`` lines: ``line_id, run_id, stage, key, kpi``."""
     return _stored_values(spark, tables_dir)
 
 
 def rejected_stored_kpi_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored KPI lines that cannot be read back, with the reason."""
     return kl.rejected_stored_kpi_lines(tables.kpi_lines(spark, tables_dir))
 
 
@@ -112,42 +121,52 @@ def rejected_stored_kpi_lines(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def operated_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted flights that were not cancelled."""
     return _operated(flights(spark, tables_dir)).select(*fl.FLIGHT_COLUMNS)
 
 
 def delayed_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted flights with a strictly positive arrival delay, cancelled or not."""
     return _delayed(flights(spark, tables_dir)).select(*fl.FLIGHT_COLUMNS)
 
 
 def flight_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code, delay and distance of the flights that enter the KPI."""
     return _measures(flights(spark, tables_dir))
 
 
 def carrier_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exact code, summed delay and distance of counted flights (64-bit)."""
     return _carrier_totals(flights(spark, tables_dir))
 
 
 def carrier_totals_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file and code, the partial totals that merge into ``carrier_totals``."""
     return _carrier_totals(flights(spark, tables_dir), by=("source_file", "iata_code"))
 
 
 def carrier_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exact code, delay minutes per unit of distance; a zero distance sum gives +Infinity."""
     return _carrier_kpi(flights(spark, tables_dir), "infinity")
 
 
 def carrier_kpi_null_on_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exact code, the KPI with NULL for a zero distance sum."""
     return _carrier_kpi(flights(spark, tables_dir), "null")
 
 
 def carrier_flight_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code, accepted, cancelled, operated and delayed flights."""
     return diagnostics.carrier_flight_counts(flights(spark, tables_dir))
 
 
 def overall_delay_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: counted flights, totals and the KPI over all carriers together."""
     return diagnostics.overall_delay_kpi(flights(spark, tables_dir))
 
 
 def origin_airport_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI per origin airport."""
     return diagnostics.origin_airport_kpi(flights(spark, tables_dir))
 
 
@@ -155,18 +174,22 @@ def origin_airport_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def attach_airline_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-code KPIs inner-joined with airline names; duplicate codes fan out."""
     return attach_names(carrier_kpi(spark, tables_dir), airlines(spark, tables_dir))
 
 
 def airline_names_collapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One name per airline code (greatest non-empty name, else empty)."""
     return collapse_names(airlines_quoted(spark, tables_dir))
 
 
 def attach_airline_names_outer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full outer join of per-code KPIs and one name per code."""
     return attach_names_outer(carrier_kpi(spark, tables_dir), airline_names_collapsed(spark, tables_dir))
 
 
 def stacked_code_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-code KPIs and airline rows stacked into one padded table."""
     return stack_sources(carrier_kpi(spark, tables_dir), airlines_quoted(spark, tables_dir))
 
 
@@ -179,6 +202,7 @@ def airline_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def airline_ranking_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ranking joined in SQL, with a NULL KPI (ranked first) for a zero distance sum."""
     return ranking.airline_ranking_sql(spark, flights(spark, tables_dir), airlines(spark, tables_dir))
 
 
@@ -203,37 +227,45 @@ def staged_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def airline_ranking_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main ranking with a shared rank number for equal KPIs."""
     return ranking.airline_ranking_positions(airline_ranking(spark, tables_dir))
 
 
 def airline_ranking_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten best rows of the main ranking, numbered."""
     return ranking.airline_ranking_top(airline_ranking(spark, tables_dir), 10)
 
 
 def kpi_ties_collapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main ranking reduced to one airline (least name) per distinct KPI."""
     return ranking.kpi_ties_collapsed(airline_ranking(spark, tables_dir))
 
 
 def airline_ranking_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main ranking computed separately per flight year."""
     return ranking.rank_airlines(flights(spark, tables_dir), airlines(spark, tables_dir), by=("year",))
 
 
 def airline_ranking_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main ranking computed per flight year and month (invalid months left out)."""
     dated = flights(spark, tables_dir).where("month IS NOT NULL")
     return ranking.rank_airlines(dated, airlines(spark, tables_dir), by=("year", "month"))
 
 
 def airline_ranking_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main ranking computed separately per delivered file."""
     return ranking.rank_airlines(flights(spark, tables_dir), airlines(spark, tables_dir), by=("source_file",))
 
 
 def ranking_mode_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airline name, rows and least KPI in each of the three ranking variants."""
     return ranking.ranking_mode_comparison(
         [airline_ranking(spark, tables_dir), airline_ranking_sql(spark, tables_dir), staged_ranking(spark, tables_dir)]
     )
 
 
 def ranking_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three rankings rendered as the lines each variant prints or writes."""
     return ranking.report_lines(
         {
             "tuple": airline_ranking(spark, tables_dir),
@@ -254,46 +286,57 @@ def sampled_airline_ranking(spark: SparkSession, tables_dir: str, fraction: floa
 
 
 def rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected flight lines per delivered file and reason, with distinct texts."""
     return diagnostics.rejection_summary(fl.rejected_flight_lines(tables.flight_lines(spark, tables_dir)))
 
 
 def ingest_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file: lines, accepted, rejected and counted flights."""
     return diagnostics.ingest_reconciliation(parsed_flight_lines(spark, tables_dir))
 
 
 def duplicate_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line texts delivered more than once, with copies, files and first line id."""
     return diagnostics.duplicate_flight_lines(tables.flight_lines(spark, tables_dir))
 
 
 def duplicate_airline_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airline codes listed more than once, with their names."""
     return diagnostics.duplicate_airline_codes(airlines(spark, tables_dir))
 
 
 def code_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes written in several spellings (case, surrounding spaces)."""
     return diagnostics.code_spelling_variants(flights(spark, tables_dir))
 
 
 def unmatched_flight_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes with counted flights but no airline row, which inner joins drop."""
     return diagnostics.unmatched_flight_codes(flights(spark, tables_dir), airlines(spark, tables_dir))
 
 
 def airlines_without_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airline codes without any counted flight."""
     return diagnostics.airlines_without_delays(flights(spark, tables_dir), airlines(spark, tables_dir))
 
 
 def zero_distance_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes whose counted flights sum to zero or negative distance."""
     return diagnostics.zero_distance_carriers(flights(spark, tables_dir))
 
 
 def route_delay_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI per route (origin, destination)."""
     return diagnostics.route_delay_kpi(flights(spark, tables_dir))
 
 
 def carrier_kpi_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code and flight month, the KPI and its change from the code's previous month."""
     return diagnostics.carrier_kpi_trend(flights(spark, tables_dir))
 
 
 def late_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted flights delivered two or more calendar months after their flight month."""
     return diagnostics.late_flight_lines(flights(spark, tables_dir))
 
 
@@ -301,16 +344,19 @@ def late_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_join_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The join stage rerun on each stored run's ``CODE<TAB>KPI`` lines."""
     return stored_runs.stored_join_stage(
         _stored_values(spark, tables_dir), airlines_quoted(spark, tables_dir), tables.kpi_lines(spark, tables_dir)
     )
 
 
 def stored_sort_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final sort stage rerun on each stored run's ``NAME<TAB>KPI`` lines."""
     return stored_runs.stored_sort_stage(_stored_values(spark, tables_dir))
 
 
 def stored_run_kpi_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code, runs with a stored KPI and the finite KPI range across them."""
     return stored_runs.stored_run_kpi_drift(_stored_values(spark, tables_dir))
 
 
@@ -318,14 +364,17 @@ def stored_run_kpi_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_carrier_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-code KPI estimate (computed exactly)."""
     return approx.approx_carrier_kpi(flights(spark, tables_dir))
 
 
 def approx_distinct_flight_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct codes among accepted flights (HyperLogLog++)."""
     return approx.approx_distinct_codes(flights(spark, tables_dir))
 
 
 def approx_arrival_delay_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code, counted flights and an approximate median positive delay."""
     return approx.approx_median_delay(flights(spark, tables_dir))
 
 
@@ -346,4 +395,5 @@ def carrier_totals_upsert(spark: SparkSession, tables_dir: str, cutoff: str = "2
 
 
 def pending_flight_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered files with no committed load, with line and start counts."""
     return incremental.pending_files(tables.flight_lines(spark, tables_dir), tables.load_log(spark, tables_dir))

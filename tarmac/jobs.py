@@ -226,19 +226,23 @@ def staged_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.staged_ranking(flights(spark, tables_dir), airlines_quoted(spark, tables_dir))
 
 
+def _unordered_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ranking.airline_ranking(flights(spark, tables_dir), airlines(spark, tables_dir), ordered=False)
+
+
 def airline_ranking_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main ranking with a shared rank number for equal KPIs."""
-    return ranking.airline_ranking_positions(airline_ranking(spark, tables_dir))
+    return ranking.airline_ranking_positions(_unordered_ranking(spark, tables_dir))
 
 
 def airline_ranking_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten best rows of the main ranking, numbered."""
-    return ranking.airline_ranking_top(airline_ranking(spark, tables_dir), 10)
+    return ranking.airline_ranking_top(_unordered_ranking(spark, tables_dir), 10)
 
 
 def kpi_ties_collapsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main ranking reduced to one airline (least name) per distinct KPI."""
-    return ranking.kpi_ties_collapsed(airline_ranking(spark, tables_dir))
+    return ranking.kpi_ties_collapsed(_unordered_ranking(spark, tables_dir))
 
 
 def airline_ranking_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,18 +263,24 @@ def airline_ranking_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ranking_mode_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per airline name, rows and least KPI in each of the three ranking variants."""
+    f, a = flights(spark, tables_dir), airlines(spark, tables_dir)
     return ranking.ranking_mode_comparison(
-        [airline_ranking(spark, tables_dir), airline_ranking_sql(spark, tables_dir), staged_ranking(spark, tables_dir)]
+        [
+            ranking.airline_ranking(f, a, ordered=False),
+            ranking.airline_ranking_sql(spark, f, a, ordered=False),
+            ranking.staged_ranking(f, airlines_quoted(spark, tables_dir), ordered=False),
+        ]
     )
 
 
 def ranking_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three rankings rendered as the lines each variant prints or writes."""
+    f, a = flights(spark, tables_dir), airlines(spark, tables_dir)
     return ranking.report_lines(
         {
-            "tuple": airline_ranking(spark, tables_dir),
-            "bracket": airline_ranking_sql(spark, tables_dir),
-            "tsv": staged_ranking(spark, tables_dir),
+            "tuple": ranking.airline_ranking(f, a, ordered=False),
+            "bracket": ranking.airline_ranking_sql(spark, f, a, ordered=False),
+            "tsv": ranking.staged_ranking(f, airlines_quoted(spark, tables_dir), ordered=False),
         }
     )
 

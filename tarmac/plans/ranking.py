@@ -30,13 +30,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.operators.aggregates import carrier_kpi, collapse_ties
-from tarmac.operators.joins import (
-    attach_names,
-    attach_names_outer,
-    attach_names_sql,
-    collapse_names,
-)
-from tarmac.operators.ordering import order_by_kpi, with_position, with_rank, top_k
+from tarmac.operators.joins import attach_names_outer, attach_names_sql, collapse_names
+from tarmac.operators.ordering import order_by_kpi, top_k, with_position, with_rank
+from tarmac.sources.sinks import format_report
 
 
 def rank_airlines(
@@ -48,6 +44,7 @@ def rank_airlines(
     duplicates: str = "keep",
     ties: str = "keep",
     by: Sequence[str] = (),
+    ordered: bool = True,
 ) -> DataFrame:
     """Rank airlines by delay per distance: ``[*by,] airline, kpi`` in ranking order.
 
@@ -59,6 +56,8 @@ def rank_airlines(
     * ``ties``: ``"keep"`` or ``"collapse"`` (one airline, the least name, per KPI).
     * ``by``: extra grouping columns of ``flights`` (file, year, month); the
       ranking is computed separately within each group.
+    * ``ordered``: sort the result; consumers that group, number or cut the rows
+      themselves skip the global sort.
     """
     kpis = carrier_kpi(flights, on_zero, by=(*by, "iata_code"))
     names = collapse_names(airlines) if duplicates == "collapse" else airlines.select("iata_code", "airline")
@@ -72,21 +71,24 @@ def rank_airlines(
         raise ValueError(f"unmatched must be 'drop' or 'keep', not {unmatched!r}")
     if ties == "collapse":
         joined = collapse_ties(joined.select(*by, "airline", "kpi"), by=by)
-    return order_by_kpi(joined, prefix=by)
+    result = joined.select(*by, "airline", "kpi")
+    return order_by_kpi(result, prefix=by) if ordered else result
 
 
-def airline_ranking(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+def airline_ranking(flights: DataFrame, airlines: DataFrame, ordered: bool = True) -> DataFrame:
     """The main ranking: inner join, +Infinity for a zero distance, all rows kept."""
-    return rank_airlines(flights, airlines)
+    return rank_airlines(flights, airlines, ordered=ordered)
 
 
-def airline_ranking_sql(spark: SparkSession, flights: DataFrame, airlines: DataFrame) -> DataFrame:
+def airline_ranking_sql(
+    spark: SparkSession, flights: DataFrame, airlines: DataFrame, ordered: bool = True
+) -> DataFrame:
     """The SQL form: per-code KPIs (NULL on a zero distance) joined in SQL to airlines."""
     kpis = carrier_kpi(flights, on_zero="null")
-    return attach_names_sql(spark, kpis, airlines)
+    return attach_names_sql(spark, kpis, airlines, ordered=ordered)
 
 
-def staged_ranking(flights: DataFrame, airlines_quoted: DataFrame) -> DataFrame:
+def staged_ranking(flights: DataFrame, airlines_quoted: DataFrame, ordered: bool = True) -> DataFrame:
     """The three-stage ranking computed in one plan.
 
     Stage 1 gives the KPI per code, stage 2 a full outer join with one name per
@@ -97,7 +99,8 @@ def staged_ranking(flights: DataFrame, airlines_quoted: DataFrame) -> DataFrame:
     kpis = carrier_kpi(flights, "infinity")
     joined = attach_names_outer(kpis, collapse_names(airlines_quoted))
     readable = joined.where(~F.col("airline").contains("\t"))
-    return order_by_kpi(collapse_ties(readable.select("airline", "kpi")))
+    collapsed = collapse_ties(readable.select("airline", "kpi"))
+    return order_by_kpi(collapsed) if ordered else collapsed
 
 
 def airline_ranking_positions(ranking: DataFrame) -> DataFrame:
@@ -138,8 +141,6 @@ def report_lines(rankings: dict[str, DataFrame]) -> DataFrame:
     ``tuple`` gives ``(name,kpi)``, ``bracket`` ``[name,kpi]`` and ``tsv``
     ``name<TAB>kpi``; see :func:`tarmac.sources.sinks.format_report`.
     """
-    from tarmac.sources.sinks import format_report
-
     out = None
     for style, ranking in rankings.items():
         lines = with_position(ranking).select(

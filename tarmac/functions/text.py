@@ -162,3 +162,20 @@ def java_double_text(c: Column | str) -> Column:
         .when(special, x.cast("string"))
         .otherwise(F.concat(F.when(x < 0, F.lit("-")).otherwise(F.lit("")), body))
     )
+
+
+def utc_instant(c: Column | str) -> Column:
+    """A timestamp without time zone holding UTC wall-clock time, as that instant.
+
+    Built from the epoch microseconds of the wall clock, so the result does not
+    depend on the session time zone and has no daylight-saving ambiguity.
+    """
+    ts = _col(c)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    micros = (
+        days * F.lit(86_400_000_000)
+        + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+        + F.minute(ts).cast("bigint") * F.lit(60_000_000)
+        + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
+    )
+    return F.timestamp_micros(micros)

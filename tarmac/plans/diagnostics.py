@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarmac.functions.text import utc_instant
 from tarmac.operators.aggregates import carrier_totals, flight_counts, kpi_from_totals
 from tarmac.operators.filters import is_counted
 from tarmac.sources.airlines import exclude_keys
@@ -164,10 +165,21 @@ def carrier_kpi_trend(flights: DataFrame) -> DataFrame:
 
 def late_flight_lines(flights: DataFrame, min_months: int = 2) -> DataFrame:
     """Accepted flights delivered ``min_months`` or more calendar months after their
-    flight month: ``line_id, source_file, year, month, arrived_at, months_late``."""
+    flight month: ``line_id, source_file, year, month, arrived_at, months_late``.
+
+    ``arrived_at`` is stored as UTC wall-clock time; calendar months are taken from
+    that wall clock, and the output carries it as a timestamp instant.
+    """
     months_late = (F.year("arrived_at") * 12 + F.month("arrived_at")) - (F.col("year") * 12 + F.col("month"))
     return (
         flights.where(F.col("month").between(1, 12) & (F.col("year") != 0))
-        .select("line_id", "source_file", "year", "month", "arrived_at", months_late.cast("int").alias("months_late"))
+        .select(
+            "line_id",
+            "source_file",
+            "year",
+            "month",
+            utc_instant("arrived_at").alias("arrived_at"),
+            months_late.cast("int").alias("months_late"),
+        )
         .where(F.col("months_late") >= min_months)
     )

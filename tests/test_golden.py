@@ -151,3 +151,22 @@ def test_number_and_flag_rules(spark):
     short = fx.flight_lines(spark, ["2015,1,1"])
     (row,) = fl.flight_number_fields(short).collect()
     assert (row["year"], row["distance"], row["arrival_delay"]) == (2015, None, None)
+
+
+def test_utc_instant_ignores_session_time_zone(spark):
+    from datetime import datetime, timezone
+
+    from tarmac.functions.text import utc_instant
+
+    df = spark.createDataFrame(
+        [(datetime(2016, 3, 27, 1, 30, 0, 123456),), (datetime(1969, 12, 31, 23, 59, 59),)], "t TIMESTAMP_NTZ"
+    )
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        micros = [r[0] for r in df.select(F.unix_micros(utc_instant("t"))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    want = [int(datetime(2016, 3, 27, 1, 30, 0, 123456, tzinfo=timezone.utc).timestamp() * 1_000_000),
+            -1_000_000]
+    assert micros == want

@@ -60,10 +60,15 @@ def split_pattern(sep: str) -> str:
     return "\\" + sep if sep in ".$|()[{^?*+\\" else sep
 
 
-def split_keep_trailing(c: Column | str, sep: str = ",") -> Column:
-    """Split at every ``sep`` and keep trailing empty fields (cheaper than
-    :func:`split_fields`; the leading fields are the same)."""
-    return F.split(_col(c), split_pattern(sep))
+def split_keep_trailing(c: Column | str, sep: str = ",", pieces: int = -1) -> Column:
+    """Split at ``sep`` and keep trailing empty fields (cheaper than
+    :func:`split_fields`; the leading fields are the same).
+
+    With ``pieces > 0`` at most that many elements are made and the last one holds
+    the rest of the text, so a reader of the first ``pieces - 1`` fields does not pay
+    for cutting up a long tail.
+    """
+    return F.split(_col(c), split_pattern(sep), pieces)
 
 
 def strip_quotes(c: Column | str) -> Column:

@@ -53,12 +53,13 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
     ``year, month, iata_code, origin, dest, distance, arrival_delay, cancelled_text,
     cancelled, reason``. Columns a query does not use are pruned by the optimizer.
 
-    The line is split once, keeping trailing empty fields, which leaves the leading
-    fields unchanged. A line whose field 24 is non-empty has at least 25 fields; only
-    the other lines need the exact count with trailing empty fields dropped.
+    The line is split once into at most 26 pieces, keeping trailing empty fields,
+    which leaves fields 0 to 24 unchanged. A line whose field 24 is non-empty has at
+    least 25 fields; only the other lines need the exact count with trailing empty
+    fields dropped.
     """
     raw = F.col("_raw")
-    with_raw = bind_columns(lines, _raw=split_keep_trailing("line", ","))
+    with_raw = bind_columns(lines, _raw=split_keep_trailing("line", ",", pieces=MIN_FIELDS + 1))
     exact_count = F.size(split_fields("line", ","))
     long_enough = F.when(F.get(raw, CANCELLED) != "", F.lit(True)).otherwise(exact_count >= MIN_FIELDS)
 

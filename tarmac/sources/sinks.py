@@ -30,6 +30,19 @@ def format_report(style: str, name: str = "airline", value: str = "kpi") -> Colu
     return F.concat(F.lit(left), F.col(name), F.lit(sep), text, F.lit(right))
 
 
+def print_report(df: DataFrame, style: str, out=None) -> int:
+    """Print a ranking's report lines in order; returns the number of lines.
+
+    Lines are fetched one partition at a time, so the driver never holds more than
+    one partition of the (already small) ranking.
+    """
+    count = 0
+    for row in df.select(format_report(style).alias("line")).toLocalIterator():
+        print(row["line"], file=out)
+        count += 1
+    return count
+
+
 def write_kpi_table(df: DataFrame, path: str, key: str, order_by: list[str] | None = None) -> None:
     """Write ``key<TAB>kpi`` lines as one headerless, unquoted text file, replacing
     anything at ``path``.

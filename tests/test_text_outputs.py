@@ -71,3 +71,13 @@ def test_mode_dispatch_for_one_file(spark):
     got = [tuple(r) for r in entry.rank_by_mode(spark, lines, airline_lines, None, flight_file=first).collect()]
     by_file = [(r["airline"], r["kpi"]) for r in jobs.airline_ranking_by_file(spark, d).collect() if r["source_file"] == first]
     assert got == by_file
+
+
+def test_command_line_prints_the_ranking_in_order(spark, capsys):
+    from tarmac.__main__ import main
+
+    d = data_dir("sf0.001")
+    assert main([d]) == 0
+    printed = capsys.readouterr().out.splitlines()
+    ranking = jobs.airline_ranking(spark, d).collect()
+    assert printed == [f"({r['airline']},{jvm_text(r['kpi'])})" for r in ranking]

@@ -286,10 +286,12 @@ def ranking_report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_airline_ranking(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
-    """A quick preview of the ranking from a Bernoulli sample of flight lines."""
+    """A quick preview of the ranking from a Bernoulli sample of flight lines:
+    ``airline, kpi, counted_flights`` where the count is the sampled flights behind
+    each KPI, a measure of how far the preview can be trusted."""
     lines = approx.sample_lines(tables.flight_lines(spark, tables_dir), fraction, seed)
     sampled = fl.accepted_flights(fl.parse_flight_lines(lines))
-    return ranking.airline_ranking(sampled, airlines(spark, tables_dir))
+    return ranking.ranking_with_counts(sampled, airlines(spark, tables_dir))
 
 
 # --- diagnostics ----------------------------------------------------------------------

@@ -20,9 +20,9 @@ def kpi_order(prefix: Sequence[str] = ()) -> list[Column]:
     return [*[F.col(c).asc() for c in prefix], F.col("kpi").asc_nulls_first(), F.col("airline").asc()]
 
 
-def order_by_kpi(df: DataFrame, prefix: Sequence[str] = ()) -> DataFrame:
-    """Drop the code and sort by KPI then airline: ``[*prefix,] airline, kpi``."""
-    return df.select(*prefix, "airline", "kpi").orderBy(*kpi_order(prefix))
+def order_by_kpi(df: DataFrame, prefix: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+    """Drop the code and sort by KPI then airline: ``[*prefix,] airline, kpi[, *keep]``."""
+    return df.select(*prefix, "airline", "kpi", *keep).orderBy(*kpi_order(prefix))
 
 
 def with_rank(ranking: DataFrame, name: str = "rank") -> DataFrame:

@@ -29,7 +29,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.operators.aggregates import carrier_kpi, collapse_ties
+from tarmac.operators.aggregates import carrier_kpi, carrier_totals, collapse_ties, kpi_from_totals
 from tarmac.operators.joins import attach_names_outer, attach_names_sql, collapse_names
 from tarmac.operators.ordering import order_by_kpi, top_k, with_position, with_rank
 from tarmac.sources.sinks import format_report
@@ -103,6 +103,15 @@ def staged_ranking(flights: DataFrame, airlines_quoted: DataFrame, ordered: bool
     return order_by_kpi(collapsed) if ordered else collapsed
 
 
+def ranking_with_counts(flights: DataFrame, airlines: DataFrame) -> DataFrame:
+    """The main ranking plus the counted flights behind each KPI:
+    ``airline, kpi, counted_flights``, in ranking order."""
+    totals = carrier_totals(flights, with_count=True)
+    kpis = kpi_from_totals(totals, "infinity").select("iata_code", "kpi", "counted_flights")
+    joined = kpis.join(airlines.select("iata_code", "airline"), "iata_code", "inner")
+    return order_by_kpi(joined, keep=("counted_flights",))
+
+
 def airline_ranking_positions(ranking: DataFrame) -> DataFrame:
     """The ranking with a shared rank number for equal KPIs."""
     return with_rank(ranking).select("airline", "kpi", "rank")

@@ -95,6 +95,8 @@ def test_sampled_ranking_is_a_ranking_of_known_airlines(spark):
     d = data_dir("sf0.01")
     sample = [tuple(r) for r in jobs.sampled_airline_ranking(spark, d).collect()]
     names = {r["airline"] for r in jobs.airlines(spark, d).collect()}
-    assert sample and all(a in names for a, _ in sample)
-    keys = [(k, a) for a, k in sample]
+    assert sample and all(a in names and n > 0 for a, _, n in sample)
+    keys = [(k, a) for a, k, _ in sample]
     assert keys == sorted(keys)
+    full = {r["iata_code"]: r["delayed_flights"] for r in jobs.carrier_flight_counts(spark, d).collect()}
+    assert sum(n for _, _, n in sample) < sum(full.values())

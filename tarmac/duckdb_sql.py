@@ -432,3 +432,33 @@ FROM (SELECT iata_code, year, month, count(*)::BIGINT AS counted_flights,
 WINDOW w AS (PARTITION BY iata_code ORDER BY year, month)
 """
 )
+
+CANCELLATION_REASONS = _with(
+    """
+SELECT iata_code, coalesce(replace(raw_fields[26], '"', ''), '') AS cancel_reason,
+       count(*)::BIGINT AS cancelled_flights
+FROM flights WHERE cancelled GROUP BY ALL
+"""
+)
+
+DELAY_CAUSE_MINUTES = _with(
+    f"""
+SELECT iata_code, count(*)::BIGINT AS late_flights,
+       sum({_int(_unq('raw_fields[27]'))})::BIGINT AS system_delay,
+       sum({_int(_unq('raw_fields[28]'))})::BIGINT AS security_delay,
+       sum({_int(_unq('raw_fields[29]'))})::BIGINT AS carrier_delay,
+       sum({_int(_unq('raw_fields[30]'))})::BIGINT AS late_aircraft_delay,
+       sum({_int(_unq('raw_fields[31]'))})::BIGINT AS weather_delay
+FROM flights WHERE NOT cancelled AND arrival_delay >= 15 GROUP BY iata_code
+"""
+)
+
+AIRLINE_RANKING_BY_ORIGIN = _with(
+    """
+SELECT t.origin, a.airline,
+       CASE WHEN t.d = 0 THEN 'Infinity'::DOUBLE ELSE t.s::DOUBLE / t.d::DOUBLE END AS kpi
+FROM (SELECT origin, iata_code, sum(arrival_delay) AS s, sum(distance) AS d FROM counted GROUP BY origin, iata_code) t
+JOIN airlines a ON a.iata_code = t.iata_code
+ORDER BY t.origin, kpi, a.airline
+"""
+)

@@ -347,6 +347,21 @@ def carrier_kpi_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.carrier_kpi_trend(flights(spark, tables_dir))
 
 
+def cancellation_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cancelled flights per code and cancellation reason."""
+    return diagnostics.cancellation_reasons(flights(spark, tables_dir))
+
+
+def delay_cause_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code, flights delayed 15 minutes or more and their delay minutes by cause."""
+    return diagnostics.delay_cause_minutes(flights(spark, tables_dir))
+
+
+def airline_ranking_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main ranking computed separately per origin airport."""
+    return ranking.rank_airlines(flights(spark, tables_dir), airlines(spark, tables_dir), by=("origin",))
+
+
 def late_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted flights delivered two or more calendar months after their flight month."""
     return diagnostics.late_flight_lines(flights(spark, tables_dir))

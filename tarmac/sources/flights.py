@@ -36,6 +36,15 @@ DEST = 8
 DISTANCE = 17
 ARRIVAL_DELAY = 22
 CANCELLED = 24
+CANCEL_REASON = 25
+# Delay minutes by cause, filled when the arrival delay is 15 minutes or more.
+DELAY_CAUSES = {
+    "system_delay": 26,
+    "security_delay": 27,
+    "carrier_delay": 28,
+    "late_aircraft_delay": 29,
+    "weather_delay": 30,
+}
 
 # A flight line needs this many fields once trailing empty ones are dropped.
 MIN_FIELDS = 25
@@ -144,3 +153,17 @@ def flight_cancel_flags(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("long_enough")).select(
         "line_id", F.col("cancelled_text").alias("flag_text"), "cancelled"
     )
+
+
+def with_cause_fields(flights: DataFrame) -> DataFrame:
+    """Add ``cancel_reason`` (field 25, ``""`` when absent) and the five delay-cause
+    minutes (fields 26 to 30, read by the integer rule, NULL when absent or invalid).
+
+    These fields lie past the part of the line the parser splits, so the line is
+    split again here; only jobs that need the causes pay for it.
+    """
+    f = F.col("_all")
+    split = bind_columns(flights, _all=split_fields("line", ","))
+    causes = [int_or_null(strip_quotes(F.get(f, i))).alias(name) for name, i in DELAY_CAUSES.items()]
+    reason = F.coalesce(strip_quotes(F.get(f, CANCEL_REASON)), F.lit("")).alias("cancel_reason")
+    return split.select(*flights.columns, reason, *causes)

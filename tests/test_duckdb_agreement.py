@@ -65,6 +65,9 @@ CASES = {
     "pending_flight_files": q.PENDING_FLIGHT_FILES,
     "route_delay_kpi": q.ROUTE_DELAY_KPI,
     "carrier_kpi_trend": q.CARRIER_KPI_TREND,
+    "cancellation_reasons": q.CANCELLATION_REASONS,
+    "delay_cause_minutes": q.DELAY_CAUSE_MINUTES,
+    "airline_ranking_by_origin": q.AIRLINE_RANKING_BY_ORIGIN,
 }
 
 TABLES = ("flight_lines", "airline_lines", "kpi_lines", "load_log")

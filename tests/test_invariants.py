@@ -100,3 +100,24 @@ def test_sampled_ranking_is_a_ranking_of_known_airlines(spark):
     assert keys == sorted(keys)
     full = {r["iata_code"]: r["delayed_flights"] for r in jobs.carrier_flight_counts(spark, d).collect()}
     assert sum(n for _, _, n in sample) < sum(full.values())
+
+
+def test_jobs_on_the_written_typed_table_match_jobs_on_raw_lines(spark):
+    import tempfile
+
+    from tarmac.operators.aggregates import carrier_kpi
+    from tarmac.plans import ingest
+
+    d = data_dir("odd")
+    out = tempfile.mkdtemp(prefix="tarmac-typed-") + "/flights"
+    ingest.write_flight_tables(tables.flight_lines(spark, d), out)
+    typed = ingest.read_typed_flights(spark, out, all_columns=True)
+    raw = jobs.flights(spark, d)
+    assert as_multiset(carrier_kpi(typed).collect()) == as_multiset(carrier_kpi(raw).collect())
+    names = jobs.airlines(spark, d)
+    assert [tuple(r) for r in ranking.airline_ranking(typed, names).collect()] == [
+        tuple(r) for r in ranking.airline_ranking(raw, names).collect()
+    ]
+    assert as_multiset(ingest.read_quarantine(spark, out).collect()) == as_multiset(
+        fl.rejected_flight_lines(tables.flight_lines(spark, d)).collect()
+    )

@@ -184,3 +184,9 @@ def utc_instant(c: Column | str) -> Column:
         + (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
     )
     return F.timestamp_micros(micros)
+
+
+def utc_wall_clock(c: Column | str) -> Column:
+    """A timestamp instant as UTC wall-clock time without time zone (the way the
+    raw tables store times), whatever the session time zone."""
+    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(c).cast("timestamp_ntz"))

@@ -29,6 +29,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.text import utc_wall_clock
 from tarmac.operators.aggregates import carrier_totals, merge_totals
 from tarmac.sources.flights import accepted_flights, parse_flight_lines
 from tarmac.sources.tables import LOAD_LOG_SCHEMA
@@ -134,7 +135,11 @@ def pending_files(lines: DataFrame, journal: DataFrame) -> DataFrame:
     return (
         files.join(committed, "source_file", "left_anti")
         .join(started, "source_file", "left")
-        .select("source_file", "line_count", F.coalesce("started_count", F.lit(0)).cast("bigint").alias("started_count"))
+        .select(
+            "source_file",
+            "line_count",
+            F.coalesce("started_count", F.lit(0)).cast("bigint").alias("started_count"),
+        )
     )
 
 
@@ -156,7 +161,7 @@ def append_commits(spark: SparkSession, journal_path: str, files: DataFrame) ->
         run_id.alias("run_id"),
         "source_file",
         F.lit(COMMITTED).alias("status"),
-        F.current_timestamp().cast("timestamp_ntz").alias("logged_at"),
+        utc_wall_clock(F.current_timestamp()).alias("logged_at"),
     )
     entries.checkpoint(eager=True).write.mode("append").parquet(journal_path)
 

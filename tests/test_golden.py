@@ -170,3 +170,18 @@ def test_utc_instant_ignores_session_time_zone(spark):
     want = [int(datetime(2016, 3, 27, 1, 30, 0, 123456, tzinfo=timezone.utc).timestamp() * 1_000_000),
             -1_000_000]
     assert micros == want
+
+
+def test_utc_wall_clock_round_trips_with_utc_instant(spark):
+    from datetime import datetime
+
+    from tarmac.functions.text import utc_instant, utc_wall_clock
+
+    df = spark.createDataFrame([(datetime(2016, 7, 1, 12, 0, 0),)], "t TIMESTAMP_NTZ")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        (row,) = df.select(utc_wall_clock(utc_instant("t")).alias("w")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["w"] == datetime(2016, 7, 1, 12, 0, 0)

@@ -29,24 +29,29 @@ def attach_names(kpis: DataFrame, airlines: DataFrame) -> DataFrame:
     )
 
 
+# Names of the temporary views the SQL ranking registers; specific enough not to
+# replace views a user keeps in the same session.
+KPI_VIEW = "delay_ranking_carrier_kpi"
+AIRLINE_VIEW = "delay_ranking_airlines"
+
 # Joins the per-code KPI view with the airline view in comma form, as the SQL
 # variant of the ranking does; NULL KPIs sort first.
-RANKING_JOIN_SQL = """
+RANKING_JOIN_SQL = f"""
 SELECT a.airline, k.kpi
-FROM carrier_kpi AS k, airlines AS a
+FROM {KPI_VIEW} AS k, {AIRLINE_VIEW} AS a
 WHERE a.iata_code = k.iata_code
 ORDER BY k.kpi ASC NULLS FIRST, a.airline ASC
 """
 
 
 def attach_names_sql(spark: SparkSession, kpis: DataFrame, airlines: DataFrame, ordered: bool = True) -> DataFrame:
-    """Register ``carrier_kpi`` and ``airlines`` as temporary views and join them in SQL.
+    """Register the KPIs and the airlines as temporary views and join them in SQL.
 
     Returns ``airline, kpi``, ordered by KPI (NULL first) then airline unless
     ``ordered`` is false.
     """
-    kpis.createOrReplaceTempView("carrier_kpi")
-    airlines.select("iata_code", "airline").createOrReplaceTempView("airlines")
+    kpis.createOrReplaceTempView(KPI_VIEW)
+    airlines.select("iata_code", "airline").createOrReplaceTempView(AIRLINE_VIEW)
     sql = RANKING_JOIN_SQL if ordered else RANKING_JOIN_SQL.split("ORDER BY")[0]
     return spark.sql(sql)
 

@@ -68,11 +68,21 @@ def _committed(spark: SparkSession, out_dir: str, run_id: str) -> dict[str, list
 
 
 def _commit(spark: SparkSession, out_dir: str, run_id: str, stage: str) -> None:
-    files = _listing(spark, stage_path(out_dir, stage)) or []
-    row = [(run_id, stage, [{"path": p, "size": s} for p, s in files])]
+    """Append the manifest row of a finished stage: its run and its files.
+
+    The listing is aggregated and written in one job; it never reaches the driver.
+    """
+    files = spark.read.format("binaryFile").load(stage_path(out_dir, stage)).select(
+        F.struct(F.col("path"), F.col("length").alias("size")).alias("file")
+    )
     (
-        spark.createDataFrame(row, "run_id STRING, stage STRING, files ARRAY<STRUCT<path: STRING, size: BIGINT>>")
-        .withColumn("committed_at", F.current_timestamp())
+        files.agg(F.sort_array(F.collect_list("file")).alias("files"))
+        .select(
+            F.lit(run_id).alias("run_id"),
+            F.lit(stage).alias("stage"),
+            "files",
+            F.current_timestamp().alias("committed_at"),
+        )
         .write.mode("append")
         .parquet(f"{out_dir.rstrip('/')}/{MANIFEST}")
     )

@@ -32,3 +32,17 @@ def test_no_python_evaluation_in_any_batch_job(spark):
                  "late_flight_lines", "duplicate_flight_lines", "airline_ranking_by_month"]:
         plan = plan_text(getattr(jobs, name)(spark, d))
         assert "EvalPython" not in plan and "CartesianProduct" not in plan, name
+
+
+def test_arrival_batches_push_their_filter_into_the_scan(spark):
+    from pyspark.sql import functions as F
+
+    from tarmac.operators.aggregates import carrier_totals
+    from tarmac.sources import flights as fl
+    from tarmac.sources import tables
+
+    lines = tables.flight_lines(spark, data_dir("sf0.01"))
+    bound = F.lit("2016-01-01 00:00:00").cast("timestamp_ntz")
+    plan = plan_text(carrier_totals(fl.accepted_flights(fl.parse_flight_lines(lines.where(F.col("arrived_at") < bound)))))
+    scan = [line for line in plan.splitlines() if "PushedFilters" in line]
+    assert any("LessThan(arrived_at" in line for line in scan), scan

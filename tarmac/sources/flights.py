@@ -7,9 +7,9 @@ when it has at least 25 fields and its year, distance and arrival delay are empt
 (read as 0) or plain signed 32-bit integers. Everything else is set aside with a
 reason, never dropped silently and never failing the job.
 
-The parse is made of built-in expressions only. The split array is computed once
-per line and the typed values once from it, so no expression runs twice per line
-and no row leaves the JVM.
+The parse is made of built-in expressions only, so no row leaves the JVM. The split
+and the three number reads that decide acceptance are bound once per line; the
+cheap text fields are plain projections that the optimizer prunes when unused.
 """
 
 from __future__ import annotations

@@ -1,0 +1 @@
+"""Column expressions: positional splits, strict number reads, JVM double printing."""

@@ -1,0 +1 @@
+"""DataFrame operators: flight filters, aggregates, joins, orderings and estimates."""

@@ -1,0 +1 @@
+"""End-to-end plans: rankings, diagnostics, ingest, staged publishing, incremental loads."""

@@ -1,0 +1 @@
+"""Readers and parsers for raw line tables, and text sinks."""

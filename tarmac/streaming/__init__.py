@@ -1,0 +1 @@
+"""Structured Streaming versions of the totals, ranking and quarantine jobs."""

@@ -106,8 +106,13 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_flights(parsed: DataFrame) -> DataFrame:
-    """Accepted lines of :func:`parse_flight_lines`, with every parsed column kept."""
-    return parsed.where(F.col("reason").isNull())
+    """Accepted lines of :func:`parse_flight_lines`, with every parsed column kept.
+
+    An accepted line has at least 25 fields, so its code is never NULL; saying so
+    lets every plan over accepted flights start with the same filter, and Spark
+    then reuses one shuffle where a job combines several rankings.
+    """
+    return parsed.where(F.col("reason").isNull() & F.col("iata_code").isNotNull())
 
 
 def ingest_flights(lines: DataFrame) -> DataFrame:

@@ -462,3 +462,62 @@ JOIN airlines a ON a.iata_code = t.iata_code
 ORDER BY t.origin, kpi, a.airline
 """
 )
+
+
+def _jvm_text_views(source: str, prefix: str) -> str:
+    """CTEs that add ``jvm_text`` to every row of ``source`` (column ``x``): the double
+    as the JVM prints it, from DuckDB's shortest round-trip digits."""
+    p = prefix
+    return f"""
+{p}1 AS (SELECT *, CAST(abs(x) AS VARCHAR) AS t_s FROM {source}),
+{p}2 AS (SELECT *, split_part(t_s, 'e', 1) AS t_m,
+              CASE WHEN contains(t_s, 'e') THEN CAST(split_part(t_s, 'e', 2) AS INTEGER) ELSE 0 END AS t_e FROM {p}1),
+{p}3 AS (SELECT *, split_part(t_m, '.', 1) AS t_i, split_part(t_m, '.', 2) AS t_f FROM {p}2),
+{p}4 AS (SELECT *,
+              CASE WHEN ltrim(t_i, '0') <> '' THEN length(ltrim(t_i, '0')) - 1 + t_e
+                   ELSE -(length(t_f) - length(ltrim(t_f, '0'))) - 1 + t_e END AS t_x,
+              coalesce(nullif(rtrim(ltrim(t_i || t_f, '0'), '0'), ''), '0') AS t_d FROM {p}3),
+{p}5 AS (SELECT *, rpad(t_d, CAST(greatest(t_x + 1, length(t_d)) AS INTEGER), '0') AS t_p FROM {p}4),
+{p} AS (SELECT *,
+              CASE WHEN x IS NULL THEN 'null'
+                   WHEN isnan(x) THEN 'NaN'
+                   WHEN isinf(x) THEN CASE WHEN x > 0 THEN 'Infinity' ELSE '-Infinity' END
+                   WHEN x = 0 THEN CAST(x AS VARCHAR)
+                   ELSE (CASE WHEN x < 0 THEN '-' ELSE '' END) ||
+                        CASE WHEN t_x >= 0 AND t_x < 7
+                               THEN left(t_p, t_x + 1) || '.' ||
+                                    coalesce(nullif(substr(t_p, t_x + 2), ''), '0')
+                             WHEN t_x < 0 AND t_x >= -3
+                               THEN '0.' || repeat('0', CAST(greatest(-t_x - 1, 0) AS BIGINT)) || t_d
+                             ELSE left(t_d, 1) || '.' || coalesce(nullif(substr(t_d, 2), ''), '0') || 'E' || t_x
+                        END
+              END AS jvm_text FROM {p}5)"""
+
+
+KPI_TABLE_EXPORT = _with(
+    ", kpi_rows AS (SELECT iata_code, kpi AS x FROM kpis),"
+    + _jvm_text_views("kpi_rows", "kpi_text")
+    + """
+SELECT (row_number() OVER (ORDER BY iata_code))::INT AS line_no, iata_code || chr(9) || jvm_text AS line
+FROM kpi_text
+"""
+)
+
+RANKING_REPORT_LINES = _with(
+    """, report_rows AS (
+  SELECT 'tuple' AS style, airline, kpi AS x, row_number() OVER (ORDER BY kpi NULLS FIRST, airline) AS position
+  FROM ranking
+  UNION ALL
+  SELECT 'bracket', airline, kpi, row_number() OVER (ORDER BY kpi NULLS FIRST, airline) FROM ranking_sql
+  UNION ALL
+  SELECT 'tsv', airline, kpi, row_number() OVER (ORDER BY kpi NULLS FIRST, airline) FROM ranking_outer
+),"""
+    + _jvm_text_views("report_rows", "report_text")
+    + """
+SELECT style, position::INT AS position,
+       CASE style WHEN 'tuple' THEN '(' || airline || ',' || jvm_text || ')'
+                  WHEN 'bracket' THEN '[' || airline || ',' || jvm_text || ']'
+                  ELSE airline || chr(9) || jvm_text END AS line
+FROM report_text
+"""
+)

@@ -64,3 +64,19 @@ def test_random_ratios_match_model(spark):
     assert all(float(got[i]) == values[i] for i in range(ratio_part, len(values)))
     differing = sum(got[i] != jvm_text(values[i]) for i in range(ratio_part, len(values)))
     assert differing <= 3
+
+
+def test_duckdb_statement_prints_like_the_model():
+    import duckdb
+
+    from tarmac.duckdb_sql import _jvm_text_views
+
+    rng = random.Random(12)
+    values = [v for v, _ in FIXED if not math.isnan(v)] + [rng.randint(1, 10**6) / rng.randint(1, 10**7) for _ in range(2000)]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE src (i INTEGER, x DOUBLE)")
+    con.executemany("INSERT INTO src VALUES (?, ?)", list(enumerate(values)))
+    con.execute("INSERT INTO src VALUES (-1, 'NaN'::DOUBLE)")
+    got = dict(con.sql("WITH " + _jvm_text_views("src", "txt").strip() + " SELECT i, jvm_text FROM txt").fetchall())
+    assert got[-1] == "NaN"
+    assert all(got[i] == jvm_text(v) for i, v in enumerate(values))

@@ -65,3 +65,13 @@ def test_rerun_after_stop_replaces_partial_and_stale_stages(spark):
         assert folder_lines(f"{out}/{stage}") == folder_lines(f"{clean}/{stage}")
         assert len(glob.glob(f"{out}/{stage}/part-*")) == 1
     assert staged.stage_status(spark, out, "now") == {s: "complete" for s in staged.STAGES}
+
+
+def test_publishing_with_no_flights(spark):
+    flights = fl.ingest_flights(fx.flight_lines(spark, ["YEAR,MONTH"]))
+    quoted = air.ingest_airlines_quoted(fx.airline_lines(spark))
+    out = tempfile.mkdtemp(prefix="tarmac-staged-")
+    final = [tuple(r) for r in staged.publish_staged_ranking(spark, flights, quoted, out, "empty").collect()]
+    assert final == [("Alpha Air", 0.0)]
+    assert folder_lines(f"{out}/kpi") == []
+    assert staged.stage_status(spark, out, "empty") == {s: "complete" for s in staged.STAGES}

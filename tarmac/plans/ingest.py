@@ -16,6 +16,14 @@ from tarmac.sources.flights import FLIGHT_COLUMNS, parse_flight_lines
 ACCEPTED = "accepted"
 REJECTED = "rejected"
 
+# The written table, partition column last; reading with it needs no schema inference,
+# so an input without lines reads back as an empty table.
+TABLE_SCHEMA = (
+    "line_id BIGINT, source_file STRING, arrived_at TIMESTAMP_NTZ, year INT, month INT, iata_code STRING, "
+    "origin STRING, dest STRING, distance INT, arrival_delay INT, cancelled BOOLEAN, line STRING, reason STRING, "
+    "outcome STRING"
+)
+
 
 def write_flight_tables(lines: DataFrame, out_dir: str) -> None:
     """Parse ``flight_lines``-shaped rows and write them under ``out_dir`` by outcome."""
@@ -30,6 +38,7 @@ def write_flight_tables(lines: DataFrame, out_dir: str) -> None:
             "month",
             "iata_code",
             "origin",
+            "dest",
             "distance",
             "arrival_delay",
             "cancelled",
@@ -47,9 +56,9 @@ def read_typed_flights(spark: SparkSession, out_dir: str, all_columns: bool = Fa
     """The typed flight table written by :func:`write_flight_tables`.
 
     By default ``line_id, year, iata_code, distance, arrival_delay, cancelled``;
-    ``all_columns`` also keeps ``source_file, arrived_at, month, origin``.
+    ``all_columns`` also keeps ``source_file, arrived_at, month, origin, dest``.
     """
-    table = spark.read.parquet(out_dir).where(F.col("outcome") == ACCEPTED)
+    table = spark.read.schema(TABLE_SCHEMA).parquet(out_dir).where(F.col("outcome") == ACCEPTED)
     if all_columns:
         return table.drop("line", "reason", "outcome")
     return table.select(*FLIGHT_COLUMNS)
@@ -57,5 +66,5 @@ def read_typed_flights(spark: SparkSession, out_dir: str, all_columns: bool = Fa
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     """The quarantined lines: ``line_id, source_file, line, reason``."""
-    table = spark.read.parquet(out_dir).where(F.col("outcome") == REJECTED)
+    table = spark.read.schema(TABLE_SCHEMA).parquet(out_dir).where(F.col("outcome") == REJECTED)
     return table.select("line_id", "source_file", "line", "reason")

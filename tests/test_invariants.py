@@ -121,3 +121,21 @@ def test_jobs_on_the_written_typed_table_match_jobs_on_raw_lines(spark):
     assert as_multiset(ingest.read_quarantine(spark, out).collect()) == as_multiset(
         fl.rejected_flight_lines(tables.flight_lines(spark, d)).collect()
     )
+
+
+def test_every_job_runs_on_empty_tables(spark):
+    import inspect
+    import tempfile
+
+    from tarmac.sources.tables import AIRLINE_LINES_SCHEMA, FLIGHT_LINES_SCHEMA, KPI_LINES_SCHEMA, LOAD_LOG_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="tarmac-empty-")
+    for name, schema in [("flight_lines", FLIGHT_LINES_SCHEMA), ("airline_lines", AIRLINE_LINES_SCHEMA),
+                         ("kpi_lines", KPI_LINES_SCHEMA), ("load_log", LOAD_LOG_SCHEMA)]:
+        spark.createDataFrame([], schema).write.parquet(f"{folder}/{name}.parquet")
+    for name, job in inspect.getmembers(jobs, inspect.isfunction):
+        if job.__module__ != "tarmac.jobs" or name.startswith("_"):
+            continue
+        rows = [tuple(r) for r in job(spark, folder).collect()]
+        one_row = {"overall_delay_kpi": [(0, None, None, None)], "approx_distinct_flight_codes": [(0.0,)]}
+        assert rows == one_row.get(name, []), name

@@ -120,6 +120,7 @@ def test_no_flights_gives_empty_inner_rankings_and_one_outer_row(spark):
 
 
 def test_stored_kpi_text(spark):
+    # Stored lines made up for the test, with unreadable values and a tab in a name.
     rows = [(1, "kpi", "AA\t1.0E-4"), (1, "kpi", "BB\tInfinity"), (1, "kpi", "CC\tabc"), (1, "kpi", "DD\t inf"),
             (1, "kpi", "EE\t 0.25"), (1, "kpi", "FF"), (1, "kpi", "\t0.5"), (1, "joined", "Tab\tName\t0.1")]
     lines = fx.kpi_lines(spark, rows)

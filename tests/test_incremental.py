@@ -16,6 +16,7 @@ from . import fixtures as fx
 
 
 def delivered(spark):
+    # Three invented deliveries of two flights each, made up for the test.
     rows = []
     files = [("f1.csv", datetime(2015, 1, 5)), ("f2.csv", datetime(2015, 6, 5)), ("f3.csv", datetime(2016, 2, 5))]
     codes = [("AA", "100", "10"), ("BB", "50", "5"), ("AA", "30", "3"), ("CC", "0", "4")]
@@ -43,6 +44,7 @@ def test_resume_loads_each_file_once_and_rerun_changes_nothing(spark):
     lines = delivered(spark)
     work = tempfile.mkdtemp(prefix="tarmac-resume-")
     journal, store = f"{work}/journal", f"{work}/store"
+    # An invented load journal: a double commit, a start without commit, a ghost file.
     log = spark.createDataFrame(
         [(1, 1, "f1.csv", "started", None), (2, 1, "f1.csv", "committed", datetime(2015, 1, 6)),
          (3, 2, "f1.csv", "committed", datetime(2015, 1, 7)), (4, 3, "f2.csv", "started", datetime(2015, 6, 6)),

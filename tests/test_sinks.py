@@ -17,6 +17,7 @@ from . import fixtures as fx
 
 
 def test_kpi_table_round_trip_and_order(spark):
+    # Invented codes, including an empty one and one with a trailing space.
     lines = fx.flight_lines(spark, [fx.flight_line(c, d, "7") for c, d in
                                     [("ZZ", "0"), ("AA", "3"), ("", "9"), ("Mm ", "70000"), ("NE", "-3")]])
     kpis = carrier_kpi(fl.ingest_flights(lines), "infinity")

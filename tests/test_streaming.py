@@ -39,6 +39,7 @@ def test_totals_and_quarantine_across_a_restart(spark):
 
 
 def test_ranking_and_monthly_totals(spark):
+    # Flight lines made up for the test, one with an invalid month.
     texts = [fx.flight_line(c, d, t) for c, d, t in [("AA", "100", "5"), ("BB", "10", "1"), ("AA", "0", "2"), ("ZZ", "0", "3")]]
     texts.append("2015,x," + ",".join([""] * 2) + ",AA," + ",".join([""] * 12) + ",10,,,,,4,,0")
     lines = fx.flight_lines(spark, texts)

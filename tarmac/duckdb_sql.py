@@ -463,6 +463,17 @@ ORDER BY t.origin, kpi, a.airline
 """
 )
 
+CARRIER_DELAY_DISTRIBUTION = _with(
+    """
+SELECT iata_code, count(*)::BIGINT AS counted_flights,
+       count(*) FILTER (WHERE arrival_delay BETWEEN 1 AND 14)::BIGINT AS delay_1_14,
+       count(*) FILTER (WHERE arrival_delay BETWEEN 15 AND 59)::BIGINT AS delay_15_59,
+       count(*) FILTER (WHERE arrival_delay BETWEEN 60 AND 179)::BIGINT AS delay_60_179,
+       count(*) FILTER (WHERE arrival_delay >= 180)::BIGINT AS delay_180_plus
+FROM counted GROUP BY iata_code
+"""
+)
+
 
 def _jvm_text_views(source: str, prefix: str) -> str:
     """CTEs that add ``jvm_text`` to every row of ``source`` (column ``x``): the double

@@ -357,6 +357,11 @@ def delay_cause_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.delay_cause_minutes(flights(spark, tables_dir))
 
 
+def carrier_delay_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code, counted flights in arrival-delay bands."""
+    return diagnostics.carrier_delay_distribution(flights(spark, tables_dir))
+
+
 def airline_ranking_by_origin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main ranking computed separately per origin airport."""
     return ranking.rank_airlines(flights(spark, tables_dir), airlines(spark, tables_dir), by=("origin",))

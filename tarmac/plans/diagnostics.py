@@ -184,6 +184,23 @@ def delay_cause_minutes(flights: DataFrame, threshold: int = 15) -> DataFrame:
     )
 
 
+# Upper bounds (exclusive) of the arrival-delay bands, in minutes; the last band is open.
+DELAY_BANDS = (("delay_1_14", 15), ("delay_15_59", 60), ("delay_60_179", 180))
+
+
+def carrier_delay_distribution(flights: DataFrame) -> DataFrame:
+    """Per code, counted flights by arrival-delay band: ``iata_code, counted_flights,
+    delay_1_14, delay_15_59, delay_60_179, delay_180_plus``. Shows whether a KPI comes
+    from many small delays or a few long ones."""
+    delay = F.col("arrival_delay")
+    bands, low = [], 1
+    for name, high in DELAY_BANDS:
+        bands.append(F.count_if((delay >= low) & (delay < high)).alias(name))
+        low = high
+    bands.append(F.count_if(delay >= low).alias("delay_180_plus"))
+    return flights.where(is_counted()).groupBy("iata_code").agg(F.count(F.lit(1)).alias("counted_flights"), *bands)
+
+
 def late_flight_lines(flights: DataFrame, min_months: int = 2) -> DataFrame:
     """Accepted flights delivered ``min_months`` or more calendar months after their
     flight month: ``line_id, source_file, year, month, arrived_at, months_late``.

@@ -68,6 +68,7 @@ CASES = {
     "cancellation_reasons": q.CANCELLATION_REASONS,
     "delay_cause_minutes": q.DELAY_CAUSE_MINUTES,
     "airline_ranking_by_origin": q.AIRLINE_RANKING_BY_ORIGIN,
+    "carrier_delay_distribution": q.CARRIER_DELAY_DISTRIBUTION,
     "kpi_table_export": q.KPI_TABLE_EXPORT,
     "ranking_report_lines": q.RANKING_REPORT_LINES,
 }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -52,3 +53,17 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def byte_level_vocabulary(tokenizer_json: str) -> dict[bytes, int]:
+    """The entries of a byte-level vocabulary as bytes, with their ids.
+
+    Such files write each byte as one printable character: printable Latin-1 bytes as
+    themselves, and the others, in order, as the characters from U+0100 onwards.
+    """
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in set(plain)]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    entries = json.loads(tokenizer_json)["model"]["vocab"]
+    special = {token["content"] for token in json.loads(tokenizer_json)["added_tokens"]}
+    return {bytes(byte_of[c] for c in e): i for e, i in entries.items() if e not in special}

@@ -14,7 +14,9 @@ filled, far below a thousandth of its sequences.
 
 from __future__ import annotations
 
-import os
+import json
+import re
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -24,43 +26,60 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import slices, text_or_empty
+from tarmac.llm.common import byte_level_vocabulary, slices, text_or_empty
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 GROUP_ROWS = 20_000
-#: White-space separated strings whose ids a worker remembers.
-CACHED_CHUNKS = 300_000
-
+_CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
-class ChunkEncoder:
-    """Token ids of whole texts for tokenizers that never join across ASCII white space.
+def character_kinds() -> np.ndarray:
+    """For each code point: 0 white space, 1 letter, 2 number, 3 anything else."""
+    kinds = {"L": 1, "N": 2}
+    table = np.array([kinds.get(unicodedata.category(chr(c))[0], 3) for c in range(0x110000)], np.uint8)
+    table[[*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]] = 0
+    return table
+
 
-    The tokenizer drops white space before it splits a text, so a text's ids are those of
-    its white-space separated chunks in turn. Chunks repeat, so their ids are remembered.
+class TextEncoder:
+    """Token ids of whole texts as ``tokenizers`` gives them, in a fraction of the time.
+
+    It serves vocabularies that mark word ends (``</w>``) and split lower-case text into
+    runs of letters, single digits, runs of other marks and English contractions. Numpy
+    finds where those end in a whole text at once and puts a zero byte there, and
+    ``tiktoken`` merges the runs by the vocabulary's ranks, in which the zero byte stands
+    for the word end. The few texts that this can't be sure of, and all texts for other
+    vocabularies, go through ``tokenizers``.
     """
 
-    def __init__(self, tokenizer_json: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    def __init__(self, tokenizer_json: str, kinds: np.ndarray):
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[bytes, bytes] = {}
-
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """For each text its ids as little-endian unsigned 32-bit integers."""
-        split = [text.encode().split() for text in texts]
-        missing = set().union(*split).difference(self.known)
-        if len(self.known) + len(missing) > CACHED_CHUNKS:
-            self.known = {}
-            missing = set().union(*split)
-        missing = list(missing)
-        encoded = self.tokenizer.encode_batch([c.decode() for c in missing], add_special_tokens=False)
-        self.known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(missing, encoded))
-        for chunks in split:
-            yield b"".join(map(self.known.__getitem__, chunks))
+        self.tokenizer, self.kinds = Tokenizer.from_str(tokenizer_json), kinds
+        self.merges = None
+        if json.loads(tokenizer_json)["model"].get("end_of_word_suffix") == "</w>":
+            ranks = {e.replace(b"</w>", b"\0"): i for e, i in byte_level_vocabulary(tokenizer_json).items()}
+            self.merges = tiktoken.Encoding("words", pat_str=r"[^ \x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> np.ndarray:
+        # "<|" may open a special token, and a capital sigma's lower case depends on its place.
+        if self.merges is None or "\0" in text or "<|" in text or "\u03a3" in text:
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        text = unicodedata.normalize("NFC", text).lower()
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        kind = np.append(self.kinds[points], np.uint8(0))
+        last = (kind[:-1] != 0) & ((kind[:-1] != kind[1:]) | (kind[:-1] == 2))
+        if "'" in text:
+            for m in _CONTRACTION.finditer(text):
+                # Within a longer run of marks the apostrophe is one of them.
+                if m.start() == 0 or kind[m.start() - 1] != 3 or last[m.start() - 1]:
+                    last[m.start() : m.end()] = False
+                    last[m.end() - 1] = True
+        marked = np.insert(np.where(kind[:-1] == 0, np.uint32(32), points), np.flatnonzero(last) + 1, 0)
+        return np.array(self.merges.encode_ordinary(marked.astype("<u4").tobytes().decode("utf-32-le")), "<u4")
 
 
 def tokenized_pieces(
@@ -72,23 +91,23 @@ def tokenized_pieces(
     its ids as little-endian unsigned 32-bit integers. ``keep_ids`` adds them as ``ids``.
     """
     schema = PIECES + (", ids array<int>" if keep_ids else "")
-    step, end = 4 * sequence_tokens, np.array([END_OF_TEXT], "<u4").tobytes()
+    kinds = character_kinds()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_json)
+        encoder = TextEncoder(tokenizer_json, kinds)
         for batch in slices(batches):
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
-                ids += end
-                for i, at in enumerate(range(0, len(ids), step)):
-                    part = ids[at : at + step]
-                    row = (doc_id, i, at // 4, len(part) // 4, zlib.crc32(part))
-                    rows.append((*row, np.frombuffer(part, "<u4").astype("i4")) if keep_ids else row)
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = np.append(encoder.encode(text), END_OF_TEXT).astype("<u4")
+                for i, start in enumerate(range(0, len(ids), sequence_tokens)):
+                    part = ids[start : start + sequence_tokens]
+                    row = (doc_id, i, start, len(part), zlib.crc32(part))
+                    rows.append((*row, part.astype("i4")) if keep_ids else row)
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int32())]
             names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
             if rows:
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)], names[: len(rows[0])]
+                    [pa.array(list(c), k) for c, k in zip(zip(*rows), types)], names[: len(rows[0])]
                 )
 
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(pieces, schema)

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import exact_dedup, mixing, packing, quality, toxicity, wordpiece
+from tarmac.llm import exact_dedup, mixing, packing, quality, simhash, toxicity, wordpiece
 from tarmac.llm.common import documents, labels
 from tarmac.llm.training import held_out, labelled_sample
 
@@ -22,6 +22,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to; fingerprints in hex."""
+    groups = simhash.near_duplicate_groups(documents(spark, tables_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact_dedup.duplicate_groups(documents(spark, tables_dir))

@@ -9,31 +9,17 @@ are added up; no piece is ever built.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tarmac.llm.common import slices, text_or_empty
+from tarmac.llm.common import byte_level_vocabulary, slices, text_or_empty
 
 #: Words whose counts a worker remembers.
 CACHED_WORDS = 500_000
 
 
-def byte_level_vocabulary(tokenizer_json: str) -> list[bytes]:
-    """The entries of a byte-level vocabulary as bytes; word starts begin with a space.
-
-    Such files write each byte as one printable character: printable Latin-1 bytes as
-    themselves, and the others, in order, as the characters from U+0100 onwards.
-    """
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in set(plain)]
-    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-    entries = json.loads(tokenizer_json)["model"]["vocab"]
-    return [bytes(byte_of[c] for c in e) for e in entries if all(c in byte_of for c in e)]
-
-
 class LongestMatchCounter:
     """Counts greedy longest-match tokens of a word with a trie and failure links.
 
@@ -101,7 +87,7 @@ def token_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     word starts are written. Empty and NULL texts have no tokens. One row per row of
     ``docs``, whatever their ids; other columns are ignored.
     """
-    counter = LongestMatchCounter(byte_level_vocabulary(tokenizer_json))
+    counter = LongestMatchCounter(list(byte_level_vocabulary(tokenizer_json)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import exact_dedup, mixing, packing, quality, simhash, toxicity, wordpiece
+from tarmac.llm import exact_dedup, mixing, packing, quality, simhash, sketches, toxicity, wordpiece
 from tarmac.llm.common import documents, labels
 from tarmac.llm.training import held_out, labelled_sample
 
@@ -38,6 +38,19 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packing.pack_documents(documents(spark, tables_dir), tokenizer_file("word_bpe_49k.json"))
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint, and its likeness to an edited text and to the next."""
+    return sketches.edit_likeness(documents(spark, tables_dir)).select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited_text", 256).alias("edited_sha256"),
+        sketches.to_text(F.col("hashes")).alias("fingerprint"),
+        sketches.to_text(F.col("edited_hashes")).alias("edited_fingerprint"),
+        "near_edited",
+        "near_next",
+    )
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document; a fifth of the ids is never learned from."""
     docs, known = documents(spark, tables_dir), labels(spark, tables_dir)

@@ -9,10 +9,10 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import exact_dedup, mixing, packing, quality, simhash, sketches, toxicity, wordpiece
+from tarmac.llm import exact_dedup, mixing, packing, quality, secret_scan, simhash, sketches, toxicity, wordpiece
 from tarmac.llm.common import documents, labels
 from tarmac.llm.training import held_out, labelled_sample
 
@@ -51,6 +51,28 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets of every document: how many of each known shape, and where all of them are.
+
+    Places are written ``kind:start:end`` and joined by commas.
+    """
+    found = secret_scan.scan_secrets(documents(spark, tables_dir))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.GUESSED)
+    return found.select(
+        "doc_id",
+        *map(of_kind, secret_scan.PATTERNS),
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document; a fifth of the ids is never learned from."""
     docs, known = documents(spark, tables_dir), labels(spark, tables_dir)

@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import exact_dedup, mixing, packing, quality, secret_scan, simhash, sketches, toxicity, wordpiece
+from tarmac.llm import exact_dedup, mixing, packing, quality, secret_scan, simhash, sketches, suffix_dedup, toxicity, wordpiece
 from tarmac.llm.common import documents, labels
 from tarmac.llm.training import held_out, labelled_sample
 
@@ -73,6 +73,18 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document an earlier one has, and the hash of what is left."""
+    removed = F.zip_with("starts", "ends", lambda start, end: end - start)
+    return suffix_dedup.remove_repeated_passages(documents(spark, tables_dir)).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(removed, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        "kept_sha256",
+    )
+
+
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document; a fifth of the ids is never learned from."""
     docs, known = documents(spark, tables_dir), labels(spark, tables_dir)

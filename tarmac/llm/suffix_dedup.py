@@ -26,16 +26,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import materialise, shuffle_partitions, slices, text_or_empty
+from tarmac.llm.common import shuffle_partitions, slices, text_or_empty
 from tarmac.llm.suffix_merge import decode_run, front_code, merge_runs
 
 WINDOW = 50
 ANCHOR = 20
 #: Anchors that a task gathers before it passes their hashes on.
-GATHERED = 1 << 20
+GATHERED = 1 << 19
 _ODD, _MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,11 +82,20 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
 
 
 def _packed(*columns: np.ndarray) -> list[bytes]:
-    return [c.tobytes() for c in columns]
+    """Integers with their first bytes together, then their second ones, and so on.
 
+    Ids and places have few distinct high bytes, which then compress to nearly nothing.
+    """
+    return [np.ascontiguousarray(c).view(np.uint8).reshape(-1, c.itemsize).T.tobytes() for c in columns]
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
-def _unpacked(table: pa.Table | pa.RecordBatch, column: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(column).to_pylist()), kind)
+
+def _column(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(_unpacked(x, kind) for x in table.column(name).to_pylist())])
 
 
 def _by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -97,87 +106,93 @@ def _by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 
 
 class _Parts:
-    """Deals anchors and documents into ``2 ** bits`` parts by hash."""
+    """Deals anchors and documents into ``2 ** bits`` parts by hash.
+
+    Anchors are told apart by 32 bits more than that. Those that are confused only cost a
+    comparison.
+    """
 
     def __init__(self, bits: int):
         self.bits = bits
 
-    def of_anchor(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+    def name(self, hashes: np.ndarray) -> np.ndarray:
+        return hashes >> np.uint64(32 - self.bits)
+
+    def of_anchor(self, names: np.ndarray) -> np.ndarray:
+        return (names >> np.uint64(32)).astype(np.int64)
 
     def of_document(self, ids: np.ndarray) -> np.ndarray:
-        return self.of_anchor(_mixed(ids.astype(np.int64).view(np.uint64)))
+        return self.of_anchor(self.name(_mixed(ids.astype(np.int64).view(np.uint64))))
 
 
 def _rows(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(list(c), f.type) for c, f in zip(zip(*rows), schema)] if rows else [pa.array([], f.type) for f in schema], schema=schema)
 
 
-ANCHORS = pa.schema([("part", pa.int64()), ("hashes", pa.binary()), ("ids", pa.binary()), ("known", pa.bool_())])
+ANCHORS = pa.schema([("part", pa.int64()), ("names", pa.binary()), ("ids", pa.binary()), ("found", pa.bool_())])
+
+
+def _found(names: np.ndarray, ids: np.ndarray, parts: _Parts) -> list[tuple]:
+    """Recurring anchors as rows of :data:`ANCHORS`, dealt by document."""
+    return [(part, *_packed(names[at], ids[at]), True) for part, at in _by_part(parts.of_document(ids))]
 
 
 def _gather_anchors(parts: _Parts):
-    """Passes on each anchor's hash once for a task, with its document if it is the only one.
+    """Passes on each anchor once for a task, with its document if it is the only one.
 
-    Anchors in several documents of the task are known to recur; they go to the documents
-    right away (``known``), and only their presence is passed on.
+    Anchors in several documents of the task are known to recur. They are found already,
+    and only their presence is passed on.
     """
 
-    def emit(hashes: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort((ids, hashes))
-        hashes, ids = hashes[order], ids[order]
-        new = np.append(True, hashes[1:] != hashes[:-1])
-        group = np.cumsum(new) - 1
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(hashes)) - 1
-        several = ids[first] != ids[last]
-        rows = []
-        for known, h, i in ((False, hashes[first], np.where(several, -1, np.arange(len(first)))), (True, hashes[several[group]], ids[several[group]])):
-            if not known:
-                lone, i = i >= 0, ids[first]
-                # The document of a lone anchor comes along; others are marked by a zero flag.
-                for part, at in _by_part(parts.of_anchor(h)):
-                    lone_at, shared_at = at[lone[at]], at[~lone[at]]
-                    rows.append((part, *_packed(np.concatenate([h[lone_at], h[shared_at]]), i[lone_at]), False))
-            else:
-                for part, at in _by_part(parts.of_document(i)):
-                    rows.append((part, *_packed(h[at], i[at]), True))
+    def emit(names: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+        order = np.lexsort((ids, names))
+        names, ids = names[order], ids[order]
+        first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        sizes = np.diff(np.append(first, len(names)))
+        several = ids[first] != ids[first + sizes - 1]
+        recur = np.repeat(several, sizes)
+        rows = _found(names[recur], ids[recur], parts)
+        names, ids = names[first], ids[first]
+        for part, at in _by_part(parts.of_anchor(names)):
+            # Anchors without an id of their own stand behind those with one.
+            at = np.concatenate([at[~several[at]], at[several[at]]])
+            rows.append((part, *_packed(names[at].astype(np.uint32), ids[at[~several[at]]]), False))
         return _rows(rows, ANCHORS)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, ids, size = [], [], 0
+        names, ids, size = [], [], 0
         for batch in slices(batches):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = np.unique(anchors(text.encode())[0])
-                hashes.append(found)
+                found = np.unique(parts.name(anchors(text.encode())[0]))
+                names.append(found)
                 ids.append(np.full(len(found), doc_id, np.int64))
                 size += len(found)
             if size > GATHERED:
-                yield emit(np.concatenate(hashes), np.concatenate(ids))
-                hashes, ids, size = [], [], 0
+                yield emit(np.concatenate(names), np.concatenate(ids))
+                names, ids, size = [], [], 0
         if size:
-            yield emit(np.concatenate(hashes), np.concatenate(ids))
+            yield emit(np.concatenate(names), np.concatenate(ids))
 
     return gather
 
 
 def _match_anchors(parts: _Parts):
-    """Of one part's anchors those that several tasks passed on, dealt by document."""
-
-    def match(table: pa.Table) -> pa.Table:
-        hashes, ids = [], []
-        for h, i in zip(table.column("hashes").to_pylist(), table.column("ids").to_pylist()):
-            h, i = np.frombuffer(h, np.uint64), np.frombuffer(i, np.int64)
-            hashes += [h[: len(i)], h[len(i) :]]
-            ids.append((i, len(h) - len(i)))
-        lone = np.concatenate([np.append(np.ones(len(i), bool), np.zeros(n, bool)) for i, n in ids])
-        owner = np.concatenate([np.append(i, np.zeros(n, np.int64)) for i, n in ids])
-        hashes = np.concatenate(hashes)
-        _, group, count = np.unique(hashes, return_inverse=True, return_counts=True)
-        found = (count[group] > 1) & lone
-        hashes, owner = hashes[found], owner[found]
-        rows = [(part, *_packed(hashes[at], owner[at]), True) for part, at in _by_part(parts.of_document(owner))]
-        return pa.Table.from_batches([_rows(rows, ANCHORS)])
+    """Of one part's anchors those that were passed on more than once, dealt by document."""
+
+    def match(key: tuple, table: pa.Table) -> pa.Table:
+        if key[1].as_py():
+            return table
+        names, ids, own = [], [], []
+        for n, i in zip(table.column("names").to_pylist(), table.column("ids").to_pylist()):
+            n, i = _unpacked(n, np.uint32), _unpacked(i, np.int64)
+            names.append(n)
+            ids.append(np.append(i, np.zeros(len(n) - len(i), np.int64)))
+            own.append(np.arange(len(n)) < len(i))
+        names, ids = np.concatenate(names), np.concatenate(ids)
+        _, group, count = np.unique(names, return_inverse=True, return_counts=True)
+        recur = (count[group] > 1) & np.concatenate(own)
+        names = names[recur].astype(np.uint64) | np.uint64(key[0].as_py() << 32)
+        return pa.Table.from_batches([_rows(_found(names, ids[recur], parts), ANCHORS)])
 
     return match
 
@@ -197,17 +212,18 @@ def _sort_blocks(parts: _Parts):
     """
 
     def blocks(docs: pa.Table, recurring: pa.Table) -> pa.Table:
-        known = _mixed(_unpacked(recurring, "hashes", np.uint64) ^ _mixed(_unpacked(recurring, "ids", np.int64).view(np.uint64)))
-        known = np.unique(known)
+        ids = _column(recurring, "ids", np.int64).view(np.uint64)
+        known = np.unique(_mixed(_column(recurring, "names", np.uint64) ^ _mixed(ids)))
         least: dict[bytes, list] = {}
         gone = []
         for doc_id, packed in sorted((i, z) for i, z in zip(docs.column("doc_id").to_pylist(), docs.column("packed").to_pylist()) if i is not None):
             text = zstandard.decompress(packed)
             hashes, starts, first, last = anchors(text)
-            own = _mixed(hashes ^ _mixed(np.array([doc_id], np.int64).view(np.uint64)))
+            names = parts.name(hashes)
+            own = _mixed(names ^ _mixed(np.array([doc_id], np.int64).view(np.uint64)))
             at = np.searchsorted(known, own)
             hit = np.flatnonzero(known[np.minimum(at, len(known) - 1)] == own) if len(known) else []
-            part = parts.of_anchor(hashes)
+            part = parts.of_anchor(names)
             for p, a, lo, hi in zip(part[hit].tolist(), starts[hit].tolist(), first[hit].tolist(), last[hit].tolist()):
                 key = text[a : hi + WINDOW] + text[lo:a] + bytes((hi + WINDOW - a, a - lo))
                 entry = least.setdefault(key, [p, doc_id])
@@ -263,11 +279,16 @@ def _earlier_windows(blocks: list[tuple[bytes, list[tuple[int, int]]]]) -> Itera
 
 
 def _merge_blocks(parts: _Parts):
-    """Merges the runs of one part and returns the byte ranges that go."""
+    """Merges the runs of one part and returns the byte ranges that go.
+
+    Negative parts hold ranges already, which pass through.
+    """
 
-    def merge(table: pa.Table) -> pa.Table:
+    def merge(key: tuple, table: pa.Table) -> pa.Table:
+        if key[0].as_py() < 0:
+            return table
         columns = [table.column(c).to_pylist() for c in ("shared", "lengths", "rests", "ids", "starts")]
-        places = [iter(zip(np.frombuffer(i, np.int64).tolist(), np.frombuffer(s, np.int64).tolist())) for i, s in zip(*columns[3:])]
+        places = [iter(zip(_unpacked(i, np.int64).tolist(), _unpacked(s, np.int64).tolist())) for i, s in zip(*columns[3:])]
         gone, group = [], []
         for key, shared, run in merge_runs([decode_run(*r) for r in zip(*columns[:3])]):
             if shared < ANCHOR:
@@ -286,7 +307,7 @@ REMAINING = "doc_id long, n_bytes long, starts array<long>, ends array<long>, ke
 
 
 def _cut(docs: pa.Table, ranges: pa.Table, keep_bytes: bool) -> pa.Table:
-    ids, starts, ends = (_unpacked(ranges, c, np.int64) for c in ("ids", "starts", "ends"))
+    ids, starts, ends = (_column(ranges, c, np.int64) for c in ("ids", "starts", "ends"))
     order = np.lexsort((starts, ids))
     ids, starts, ends = ids[order], starts[order], ends[order]
     rows = []
@@ -326,16 +347,15 @@ def remove_repeated_passages(docs: DataFrame, keep_bytes: bool = False) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(part), batch.column(0), pa.array(packed)], ["part", "doc_id", "packed"])
 
     texts = docs.select("doc_id", text_or_empty().alias("text"))
-    packed = texts.mapInArrow(pack, "part long, doc_id long, packed binary")
-    found = materialise(texts.where("doc_id IS NOT NULL").mapInArrow(_gather_anchors(parts), _ddl(ANCHORS)), "anchors")
-    matched = found.where("NOT known").groupBy("part").applyInArrow(_match_anchors(parts), _ddl(ANCHORS))
-    recurring = found.where("known").unionByName(matched)
-    runs = packed.groupBy("part").cogroup(recurring.groupBy("part")).applyInArrow(_sort_blocks(parts), _ddl(RUNS))
-    runs = materialise(runs, "suffix_runs")
-    merged = runs.where("part >= 0").groupBy("part").applyInArrow(_merge_blocks(parts), _ddl(RUNS))
-    ranges = runs.where("part < 0").unionByName(merged).select((-1 - F.col("part")).alias("part"), "ids", "starts", "ends")
+    # Both cogroups below read this one exchange of the texts.
+    packed = texts.mapInArrow(pack, "part long, doc_id long, packed binary").groupBy("part")
+    found = texts.where("doc_id IS NOT NULL").mapInArrow(_gather_anchors(parts), _ddl(ANCHORS))
+    recurring = found.groupBy("part", "found").applyInArrow(_match_anchors(parts), _ddl(ANCHORS))
+    runs = packed.cogroup(recurring.groupBy("part")).applyInArrow(_sort_blocks(parts), _ddl(RUNS))
+    ranges = runs.groupBy("part").applyInArrow(_merge_blocks(parts), _ddl(RUNS))
+    ranges = ranges.select((-1 - F.col("part")).alias("part"), "ids", "starts", "ends")
     schema = REMAINING + (", kept binary" if keep_bytes else "")
-    return packed.groupBy("part").cogroup(ranges.groupBy("part")).applyInArrow(lambda left, right: _cut(left, right, keep_bytes), schema)
+    return packed.cogroup(ranges.groupBy("part")).applyInArrow(lambda left, right: _cut(left, right, keep_bytes), schema)
 
 
 def _ddl(schema: pa.Schema) -> str:

@@ -1,4 +1,4 @@
-"""Connected components of a table of links, by label propagation with shortcuts."""
+"""Connected components of a table of links, by contraction."""
 
 from __future__ import annotations
 
@@ -8,31 +8,34 @@ from pyspark.sql import functions as F
 from tarmac.llm.common import materialise
 
 
+def _ordered(links: DataFrame) -> DataFrame:
+    """Links between different nodes, once each, with the lesser node first."""
+    ends = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return materialise(ends.where("a != b").distinct(), "links")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The least node that each node can reach over ``links``, rows ``(a, b)``.
 
-    Returns ``(node, component)`` for every node that has a link. Each round gives a node
-    the least label among its neighbours and then the label of that label, so chains
-    halve in length instead of shrinking by one. Rounds are written to the shared folder
-    and stop when no label changes. Self-links and repeated links do no harm.
+    Returns ``(node, component)`` for every node that has a link to another. In each round
+    every node gives way to its least neighbour, or to that one's, if that is less than
+    itself. Links within what has grown together are gone after that, so a dense group
+    costs one look at its links, and chains shrink by more than half. Rounds are written
+    to the shared folder.
     """
-    both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = materialise(both.distinct(), "links")
-    labels = materialise(
-        both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("component")),
-        "component_labels",
-    )
-    while True:
-        near = both.join(labels, F.col("b") == F.col("node")).groupBy(F.col("a").alias("_node")).agg(F.min("component").alias("_near"))
-        lowered = labels.join(near, F.col("node") == F.col("_node")).select(
-            "node", F.least("component", "_near").alias("_low"), F.col("component").alias("_old")
-        )
-        lowered = materialise(lowered, "component_labels")
-        of_label = lowered.select(F.col("node").alias("_label"), F.col("_low").alias("_next"))
-        jumped = lowered.join(of_label, F.col("_low") == F.col("_label")).select(
-            "node", F.least("_low", "_next").alias("component"), "_old"
-        )
-        jumped = materialise(jumped, "component_labels")
-        labels = jumped.select("node", "component")
-        if jumped.where("component != _old").isEmpty():
-            return labels
+    links, labels = _ordered(links), None
+    while labels is None or not links.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
+        near = materialise(least.select("node", F.least("node", "near").alias("near")), "nearest_nodes")
+        further = near.select(F.col("node").alias("_near"), F.col("near").alias("_further"))
+        to = near.join(further, F.col("near") == F.col("_near")).select(F.col("node").alias("_from"), F.col("_further").alias("_to"))
+        to = materialise(to, "contracted_nodes")
+        if labels is None:
+            labels = to.select(F.col("_from").alias("node"), F.col("_to").alias("component"))
+        else:
+            moved = labels.join(to, F.col("component") == F.col("_from"), "left")
+            labels = materialise(moved.select("node", F.coalesce("_to", "component").alias("component")), "component_labels")
+        first = links.join(to, F.col("a") == F.col("_from")).select(F.col("_to").alias("a"), "b")
+        links = _ordered(first.join(to, F.col("b") == F.col("_from")).select("a", F.col("_to").alias("b")))
+    return labels

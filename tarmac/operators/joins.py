@@ -34,14 +34,8 @@ def attach_names(kpis: DataFrame, airlines: DataFrame) -> DataFrame:
 KPI_VIEW = "delay_ranking_carrier_kpi"
 AIRLINE_VIEW = "delay_ranking_airlines"
 
-# Joins the per-code KPI view with the airline view in comma form, as the SQL
-# variant of the ranking does; NULL KPIs sort first.
-RANKING_JOIN_SQL = f"""
-SELECT a.airline, k.kpi
-FROM {KPI_VIEW} AS k, {AIRLINE_VIEW} AS a
-WHERE a.iata_code = k.iata_code
-ORDER BY k.kpi ASC NULLS FIRST, a.airline ASC
-"""
+RANKING_JOIN_SQL = f"SELECT airline, kpi FROM {KPI_VIEW} JOIN {AIRLINE_VIEW} USING (iata_code)"
+RANKING_ORDER_SQL = "ORDER BY kpi NULLS FIRST, airline"
 
 
 def attach_names_sql(spark: SparkSession, kpis: DataFrame, airlines: DataFrame, ordered: bool = True) -> DataFrame:
@@ -52,8 +46,7 @@ def attach_names_sql(spark: SparkSession, kpis: DataFrame, airlines: DataFrame,
     """
     kpis.createOrReplaceTempView(KPI_VIEW)
     airlines.select("iata_code", "airline").createOrReplaceTempView(AIRLINE_VIEW)
-    sql = RANKING_JOIN_SQL if ordered else RANKING_JOIN_SQL.split("ORDER BY")[0]
-    return spark.sql(sql)
+    return spark.sql(f"{RANKING_JOIN_SQL} {RANKING_ORDER_SQL}" if ordered else RANKING_JOIN_SQL)
 
 
 def stack_sources(kpis: DataFrame, airlines: DataFrame) -> DataFrame:

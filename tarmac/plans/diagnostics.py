@@ -110,7 +110,8 @@ def unmatched_flight_codes(flights: DataFrame, airlines: DataFrame) -> DataFrame
 
 def airlines_without_delays(flights: DataFrame, airlines: DataFrame) -> DataFrame:
     """Airline codes with no counted flight: ``iata_code, names`` (distinct, sorted)."""
-    counted_codes = flights.where(is_counted()).select("iata_code")
+    # One row per code before the join, so that the busiest carrier doesn't fill a task.
+    counted_codes = flights.where(is_counted()).groupBy("iata_code").agg(F.count("*").alias("counted_flights"))
     return (
         exclude_keys(airlines, "iata_code")
         .join(counted_codes, "iata_code", "left_anti")
@@ -208,7 +209,9 @@ def late_flight_lines(flights: DataFrame, min_months: int = 2) -> DataFrame:
     ``arrived_at`` is stored as UTC wall-clock time; calendar months are taken from
     that wall clock, and the output carries it as a timestamp instant.
     """
-    months_late = (F.year("arrived_at") * 12 + F.month("arrived_at")) - (F.col("year") * 12 + F.col("month"))
+    # Years are any 32-bit integers, so months are counted in 64 bits.
+    flight_month = F.col("year").cast("bigint") * 12 + F.col("month")
+    months_late = F.year("arrived_at") * 12 + F.month("arrived_at") - flight_month
     return (
         flights.where(F.col("month").between(1, 12) & (F.col("year") != 0))
         .select(
@@ -217,7 +220,8 @@ def late_flight_lines(flights: DataFrame, min_months: int = 2) -> DataFrame:
             "year",
             "month",
             utc_instant("arrived_at").alias("arrived_at"),
-            months_late.cast("int").alias("months_late"),
+            months_late.alias("months_late"),
         )
         .where(F.col("months_late") >= min_months)
+        .withColumn("months_late", F.col("months_late").try_cast("int"))
     )

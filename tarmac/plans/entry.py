@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from tarmac.plans import ranking, staged
 from tarmac.sources.airlines import ingest_airlines, ingest_airlines_quoted
 from tarmac.sources.flights import accepted_flights, parse_flight_lines
+from tarmac.sources.tables import scan_lines
 from tarmac.workspace import fresh_dir
 
 MODES = ("0", "1", "2")
+FLIGHTS_CSV, AIRLINES_CSV = "flights.csv", "airlines.csv"
 
 
 def rank_by_mode(
@@ -42,3 +44,20 @@ def rank_by_mode(
             spark, flights, ingest_airlines_quoted(airline_lines), target, run_id=uuid.uuid4().hex
         )
     return ranking.airline_ranking(flights, ingest_airlines(airline_lines))
+
+
+def rank_csv(
+    spark: SparkSession,
+    folder: str,
+    mode: str | None = None,
+    flights_file: str = FLIGHTS_CSV,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Run the ranking variant named by ``mode`` straight from CSV files.
+
+    ``folder`` holds the flights file and ``airlines.csv``; each is a text file or a folder
+    of them.
+    """
+    base = folder.rstrip("/")
+    flights = scan_lines(spark, f"{base}/{flights_file}")
+    return rank_by_mode(spark, flights, scan_lines(spark, f"{base}/{AIRLINES_CSV}"), mode, out_dir=out_dir)

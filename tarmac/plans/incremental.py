@@ -83,7 +83,8 @@ def merge_into_store(spark: SparkSession, store: str, new_totals: DataFrame, fil
 
     ``files`` lists the source files the new totals cover. The merged table is
     written to a new folder before the commit row, so a reader never sees a
-    half-merged version.
+    half-merged version. Each version has a commit folder of its own that is never
+    overwritten: of two merges at once the later one fails and can be run again.
     """
     current = latest_version(spark, store)
     merged = merge_totals(read_totals(spark, store), new_totals)
@@ -91,10 +92,10 @@ def merge_into_store(spark: SparkSession, store: str, new_totals: DataFrame, fil
     merged.write.parquet(f"{target}/totals")
     files.select("source_file").distinct().write.parquet(f"{target}/files")
     (
-        spark.createDataFrame([(current + 1, target)], "version BIGINT, folder STRING")
+        spark.createDataFrame([(target,)], "folder STRING")
         .withColumn("committed_at", F.current_timestamp())
-        .write.mode("append")
-        .parquet(f"{store.rstrip('/')}/_commits")
+        .write.mode("error")
+        .parquet(f"{store.rstrip('/')}/_commits/version={current + 1}")
     )
     return current + 1
 
@@ -109,13 +110,18 @@ def upsert_by_arrival(spark: SparkSession, lines: DataFrame, store: str, cutoff:
     """Store the totals of files delivered before ``cutoff``, then merge those of files
     delivered at or after it; returns the stored table after the merge.
 
+    Files that the store holds already are left out, so a second call, or one after a
+    stop between the two merges, counts every file once.
+
     Every line of a file carries the file's delivery time, so each batch is a row
-    filter on ``arrived_at`` that reaches the Parquet scan; no join with a file list
-    is needed, however many files there are.
+    filter on ``arrived_at`` that reaches the Parquet scan. A fresh store needs no join
+    with a file list.
     """
     at = F.col("arrived_at")
     bound = F.lit(cutoff).cast("timestamp_ntz")
     for batch in (lines.where(at < bound), lines.where(at >= bound)):
+        if latest_version(spark, store):
+            batch = batch.join(loaded_files(spark, store).distinct(), "source_file", "left_anti")
         totals = carrier_totals(accepted_flights(parse_flight_lines(batch)))
         merge_into_store(spark, store, totals, batch.select("source_file").distinct())
     return read_totals(spark, store)

@@ -102,6 +102,11 @@ def stage_status(spark: SparkSession, out_dir: str, run_id: str) -> dict[str, st
     return status
 
 
+def _empty_stage(spark: SparkSession, out_dir: str, stage: str) -> None:
+    """Publish a stage without rows, so that no earlier run's table is read for this one's."""
+    spark.createDataFrame([], "value STRING").write.mode("overwrite").text(stage_path(out_dir, stage))
+
+
 def write_kpi_stage(flights: DataFrame, out_dir: str) -> None:
     """Stage 1: KPI per exact code (+Infinity on a zero distance), in code order."""
     write_kpi_table(carrier_kpi(flights, "infinity"), stage_path(out_dir, "kpi"), key="iata_code")
@@ -132,7 +137,9 @@ def publish_staged_ranking(
     """Publish (or finish publishing) the stages up to ``until``; return the final ranking.
 
     Complete stages of the same ``run_id`` are kept; stale or partial ones are
-    rewritten, and every stage after a rewritten one is rewritten too. The result is
+    rewritten, and every stage after a rewritten one is rewritten too. Those are emptied
+    first, so that a stop in between leaves no older ranking behind. A ``run_id`` stands for
+    one set of inputs: with others, use another. The result is
     ``airline, kpi`` read back from the published final table, in KPI order (or None
     when ``until`` stops before the final stage).
     """
@@ -142,6 +149,9 @@ def publish_staged_ranking(
         "final": lambda: write_final_stage(spark, out_dir),
     }
     status = stage_status(spark, out_dir, run_id)
+    first_stale = next((i for i, stage in enumerate(STAGES) if status[stage] != "complete"), len(STAGES))
+    for stage in STAGES[first_stale + 1 :]:
+        _empty_stage(spark, out_dir, stage)
     for stage in STAGES[: STAGES.index(until) + 1]:
         if status[stage] != "complete":
             writers[stage]()

@@ -48,12 +48,13 @@ def load_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a text file, folder or glob as one row per line: ``source_file, line``.
+    """Read a text file, folder or glob as one row per line: ``line_id, source_file, line``.
 
-    This is the entry for raw CSV deliveries that have not been loaded into a table.
-    Lines carry no position, so a caller that needs one should load the files into a
-    ``flight_lines``-shaped table at delivery time.
+    This is the entry for raw CSV files that have not been loaded into a table. Every
+    parser takes its rows. Lines carry no position, so ``line_id`` is NULL.
     """
     return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line")
+        F.lit(None).cast("bigint").alias("line_id"),
+        F.col("_metadata.file_name").alias("source_file"),
+        F.col("value").alias("line"),
     )

@@ -35,12 +35,18 @@ from tarmac.sources.tables import FLIGHT_LINES_SCHEMA
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# Spark skips landing files that are older than the newest one by more than this. Copied
+# files keep old dates, so the limit lies beyond any of them.
+MAX_FILE_AGE = "36500d"
+
 
 def read_flight_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream ``flight_lines``-shaped Parquet files from a landing folder, oldest first."""
+    """Stream ``flight_lines``-shaped Parquet files from a landing folder, oldest first,
+    whatever their dates."""
     return (
         spark.readStream.schema(FLIGHT_LINES_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", MAX_FILE_AGE)
         .parquet(landing_dir)
     )
 

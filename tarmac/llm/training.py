@@ -26,5 +26,5 @@ def labelled_sample(
     known = known.select(F.col("doc_id").alias("_labelled"), F.col(label).cast("int").alias("label"))
     share = max_rows / max(max_rows, known.count())
     drawn = known.where(F.pmod(F.xxhash64("_labelled"), F.lit(1_000_000)) < int(share * 1_000_000))
-    joined = docs.join(F.broadcast(drawn), docs["doc_id"] == F.col("_labelled"))
-    return joined.select(F.coalesce(docs["text"], F.lit("")).alias("text"), "label")
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("_labelled")).select("text", "label")

@@ -75,75 +75,75 @@ def source_targets(
     )
 
 
-def mix_documents(
-    docs: DataFrame,
-    weights: tuple[int, ...] = WEIGHTS,
-    total_share: float = TOTAL_SHARE,
-    max_epochs: int = MAX_EPOCHS,
-) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted.
+def _key_range(doc_id: Column) -> Column:
+    """The range of the random key of a document."""
+    return F.pmod(F.shiftright(F.xxhash64(doc_id), 40), F.lit(RANGES))
 
-    Returns one row per row of ``docs``: ``doc_id, source, size, source_size, target,
-    taken``. ``taken`` sums up to the rounded ``target`` over a source; at most one
-    document of a source is taken in part. NULL texts have size 0, and a NULL source is a
-    source of its own. Rows with the same ``doc_id`` and size are taken alike up to the
-    cut and in any order at it. Other columns are ignored.
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    size = word_count(F.col("text")).alias("size")
+    sized = docs.select("doc_id", "source", size, _key_range(F.col("doc_id")).alias("_range"))
+    return materialise(sized, "document_sizes")
+
+
+def _source_cuts(sized: DataFrame, **options) -> DataFrame:
+    """For each source its whole passes, and the range in which the rest is used up.
+
+    ``_rest`` words are left for the last pass, of which the ranges before take ``_before``.
     """
-    sized = materialise(
-        docs.select(
-            "doc_id",
-            "source",
-            word_count(F.col("text")).alias("size"),
-            F.xxhash64("doc_id").alias("_key"),
-        ).withColumn("_range", F.pmod(F.shiftright("_key", 40), F.lit(RANGES))),
-        "document_sizes",
-    )
     ranges = sized.groupBy("source", "_range").agg(F.sum("size").alias("_range_size"))
     in_source = Window.partitionBy("source").orderBy("_range")
-    ranges = ranges.withColumn(
-        "_before", F.sum("_range_size").over(in_source) - F.col("_range_size")
-    )
-    ranges = materialise(ranges, "range_sizes")
-    targets = source_targets(
-        ranges.groupBy("source").agg(F.sum("_range_size").alias("source_size")),
-        weights,
-        total_share,
-        max_epochs,
-    )
+    before = F.sum("_range_size").over(in_source) - F.col("_range_size")
+    ranges = materialise(ranges.withColumn("_before", before), "range_sizes")
+    sources = ranges.groupBy("source").agg(F.sum("_range_size").alias("source_size"))
     budget = F.round("target").cast("long")
     targets = (
-        targets.withColumn("_epochs", F.coalesce(F.try_divide(budget, F.col("source_size")).cast("long"), F.lit(0)))
+        source_targets(sources, **options)
+        .withColumn("_epochs", F.coalesce(F.try_divide(budget, F.col("source_size")).cast("long"), F.lit(0)))
         .withColumn("_rest", budget - F.col("_epochs") * F.col("source_size"))
     )
-    # The range in which the budget of a source is used up; every source has one.
     cuts = (
         ranges.withColumnRenamed("source", "_source")
         .join(targets, F.col("_source").eqNullSafe(F.col("source")))
         .where("_before <= _rest")
-        .groupBy("source", "source_size", "target", "_epochs", "_rest")
+        .groupBy("_source", "source_size", "target", "_epochs", "_rest")
         .agg(F.max(F.struct("_range", "_before")).alias("_cut"))
-        .select(
-            F.col("source").alias("_source"), "source_size", "target", "_epochs", "_rest",
-            F.col("_cut._range").alias("_cut_range"), F.col("_cut._before").alias("_before"),
-        )
     )
-    cuts = materialise(cuts, "source_cuts")
-    rows = sized.join(cuts, F.col("source").eqNullSafe(F.col("_source")))
-    output = ["doc_id", "source", "size", "source_size", "target"]
-    whole = rows.where("_range != _cut_range").select(
-        *output,
-        (F.col("size") * (F.col("_epochs") + (F.col("_range") < F.col("_cut_range")).cast("long"))).alias("taken"),
-    )
-    order = Window.partitionBy("source").orderBy("_key", "doc_id", "size")
-    running = F.col("_before") + F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
-    cut = rows.where("_range = _cut_range").withColumn("_until", running).select(
-        *output,
-        (
-            F.col("size") * F.col("_epochs")
-            + F.greatest(F.lit(0), F.least("size", F.col("_rest") - F.col("_until") + F.col("size")))
-        ).alias("taken"),
+    cuts = cuts.select(
+        "_source", "source_size", "target", "_epochs", "_rest", F.col("_cut._range").alias("_cut_range"), "_cut._before"
     )
-    return whole.unionByName(cut)
+    return materialise(cuts, "source_cuts")
+
+
+def _passes() -> Column:
+    """How often a document outside the range of the cut is taken."""
+    return F.col("_epochs") + (F.col("_range") < F.col("_cut_range")).cast("long")
+
+
+def _taken_at_cut(rows: DataFrame) -> DataFrame:
+    """The rows in the range of their source's cut with the words ``taken`` of each."""
+    order = Window.partitionBy("source").orderBy(F.xxhash64("doc_id"), "doc_id", "size")
+    until = F.col("_before") + F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    last_pass = F.greatest(F.lit(0), F.least("size", F.col("_rest") - F.col("_until") + F.col("size")))
+    cut = rows.where("_range = _cut_range").withColumn("_until", until)
+    return cut.withColumn("taken", F.col("size") * F.col("_epochs") + last_pass)
+
+
+def mix_documents(docs: DataFrame, **options) -> DataFrame:
+    """How many words of each document the mix takes, repeats counted.
+
+    Returns one row per row of ``docs``: ``doc_id, source, size, source_size, target,
+    taken``. ``taken`` sums up to the rounded ``target`` over a source; at most one
+    document of a source is taken in part. NULL texts have size 0, and a NULL source is a
+    source of its own. Rows with the same ``doc_id`` and size are taken alike up to the
+    cut and in any order at it. ``options`` are those of :func:`source_targets`. Other
+    columns are ignored.
+    """
+    sized = _sizes(docs)
+    rows = sized.join(_source_cuts(sized, **options), F.col("source").eqNullSafe(F.col("_source")))
+    output = ["doc_id", "source", "size", "source_size", "target"]
+    whole = rows.where("_range != _cut_range").select(*output, (F.col("size") * _passes()).alias("taken"))
+    return whole.unionByName(_taken_at_cut(rows).select(*output, "taken"))
 
 
 def repeat_to_mix(docs: DataFrame, **options) -> DataFrame:
@@ -151,16 +151,28 @@ def repeat_to_mix(docs: DataFrame, **options) -> DataFrame:
 
     Documents stay whole: one that is taken in part counts if at least half of it is.
     Documents without words can't fill a budget and stay once. Rows that share a
-    ``doc_id`` are repeated alike. A row without a ``doc_id`` stays once. All columns are
-    kept, whatever their names.
+    ``doc_id`` are repeated alike at the cut. A row without a ``doc_id`` stays once. All
+    columns are kept, whatever their names.
+
+    A document's source and key say how often it is taken, except in the one range where
+    its source is cut. Texts therefore only meet the short tables of cuts and of the
+    documents in those ranges.
     """
-    times = F.when(F.col("size") == 0, 1).otherwise(F.round(F.col("taken") / F.col("size")))
-    mix = mix_documents(docs, **options).where("doc_id IS NOT NULL")
-    mix = materialise(
-        mix.groupBy(F.col("doc_id").alias("_mix_id")).agg(F.max(times.cast("int")).alias("_times")).where("_times != 1"),
-        "mix_repeats",
+    sized = _sizes(docs)
+    cuts = _source_cuts(sized, **options)
+    at_cut = _taken_at_cut(sized.join(cuts, F.col("source").eqNullSafe(F.col("_source")))).where("size > 0")
+    at_cut = at_cut.groupBy(F.col("doc_id").alias("_cut_id")).agg(F.max(F.round(F.col("taken") / F.col("size"))).alias("_cut_times"))
+    at_cut = materialise(at_cut, "documents_at_cuts")
+    rows = docs.select(
+        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"),
+        _key_range(docs["doc_id"]).alias("_range"),
+    )
+    rows = rows.join(cuts, F.col("_row.source").eqNullSafe(F.col("_source")))
+    rows = rows.join(at_cut, F.col("_row.doc_id") == F.col("_cut_id"), "left")
+    no_words = F.coalesce(~F.col("_row.text").rlike(WORD), F.lit(True))
+    times = (
+        F.when(F.col("_row.doc_id").isNull() | no_words, 1)
+        .when(F.col("_range") != F.col("_cut_range"), _passes())
+        .otherwise(F.coalesce("_cut_times", F.lit(0)))
     )
-    packed = docs.select(F.col("doc_id").alias("_mix_key"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"))
-    joined = packed.join(mix, F.col("_mix_key") == F.col("_mix_id"), "left")
-    copies = F.array_repeat("_row", F.coalesce("_times", F.lit(1)))
-    return joined.select(F.explode(copies).alias("_row")).select("_row.*")
+    return rows.select(F.explode(F.array_repeat("_row", times.cast("int"))).alias("_row")).select("_row.*")

@@ -86,9 +86,9 @@ def ingest_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the typed flight table and the quarantine, return the quarantine."""
-    out = fresh_dir(spark, "flight_tables")
-    ingest.write_flight_tables(tables.flight_lines(spark, tables_dir), out)
+    """Write the quarantined flight lines with their reason and return them."""
+    out = fresh_dir(spark, "flight_quarantine")
+    ingest.write_flight_tables(tables.flight_lines(spark, tables_dir), out, rejected_only=True)
     return ingest.read_quarantine(spark, out)
 
 

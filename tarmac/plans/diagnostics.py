@@ -177,7 +177,7 @@ def delay_cause_minutes(flights: DataFrame, threshold: int = 15) -> DataFrame:
     summed delay minutes by cause over them (64-bit): ``iata_code,
     late_flights, system_delay, security_delay, carrier_delay,
     late_aircraft_delay, weather_delay``. Invalid cause fields are left out of
-    the sums."""
+    the sums; a cause that no flight of a code states is NULL."""
     late = with_cause_fields(flights.where(~F.col("cancelled") & (F.col("arrival_delay") >= threshold)))
     return late.groupBy("iata_code").agg(
         F.count(F.lit(1)).alias("late_flights"),

@@ -25,9 +25,14 @@ TABLE_SCHEMA = (
 )
 
 
-def write_flight_tables(lines: DataFrame, out_dir: str) -> None:
-    """Parse ``flight_lines``-shaped rows and write them under ``out_dir`` by outcome."""
+def write_flight_tables(lines: DataFrame, out_dir: str, rejected_only: bool = False) -> None:
+    """Parse ``flight_lines``-shaped rows and write them under ``out_dir`` by outcome.
+
+    ``rejected_only`` writes the quarantine alone.
+    """
     parsed = parse_flight_lines(lines)
+    if rejected_only:
+        parsed = parsed.where(F.col("reason").isNotNull())
     rejected = F.col("reason").isNotNull()
     (
         parsed.select(

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import slices, text_or_empty
+from tarmac.llm.common import materialise, slices, text_or_empty
 
 #: Kinds of findings in the order in which they are listed at one place: pattern, the group
 #: that is measured, and its least length. Shorter matches are dropped.
@@ -79,7 +79,15 @@ def word_ranks(docs: DataFrame, words: int = WORDS) -> dict[str, int]:
 
     counted = docs.select(text_or_empty().alias("text")).mapInArrow(count, "word string, n long")
     counted = counted.where(F.col("word").rlike(rf"^\p{{L}}{{{WORD_LETTERS},}}$")).groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(words).select("word")
+    # Sorting for the top rows takes that many from every task. Few words are frequent, so
+    # the sizes of frequency classes first tell which words can be among them.
+    counted = materialise(counted.withColumn("frequency", F.floor(4 * F.log2("n")).cast("int")), "word_counts")
+    least, so_far = 0, 0
+    for row in counted.groupBy("frequency").count().orderBy(F.desc("frequency")).collect():
+        least, so_far = row["frequency"], so_far + row["count"]
+        if so_far >= words:
+            break
+    top = counted.where(F.col("frequency") >= least).orderBy(F.desc("n"), "word").limit(words).select("word")
     return {row["word"]: rank for rank, row in enumerate(top.collect(), 1)}
 
 

@@ -134,8 +134,9 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame) -> ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with a column ``toxicity`` from 0 to 1, higher for texts likelier toxic.
 
-    ``keep`` names the columns to return, all by default. The score reads whole texts and nothing else. Empty and NULL texts get the score of a text
-    without any marked word. An existing column ``toxicity`` is replaced.
+    ``keep`` names the columns to return, all by default. The score reads whole texts and
+    nothing else. Empty and NULL texts get the score of a text without any marked word. An
+    existing column ``toxicity`` is replaced.
     """
     columns = [c for c in keep or docs.columns if c.lower() != "toxicity"]
     row = F.struct(*[docs[f"`{c}`"] for c in columns])

@@ -13,6 +13,8 @@ and every line is counted once:
   flights.
 * After each micro-batch the complete result replaces the published table. Replaying
   a batch after a failure writes the same table again, so nothing is counted twice.
+  The table has two folders that are written in turn, so that :func:`read_published`
+  finds a complete table at any moment, also during a write or after a stop in one.
 * The ranking recomputes KPI, airline join and order from the complete totals after
   each batch, so the published ranking always matches the flights seen so far.
 * Rejected lines are appended through the file sink, whose commit log makes each
@@ -23,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +38,10 @@ from tarmac.sources.tables import FLIGHT_LINES_SCHEMA
 
 AVAILABLE_NOW = {"availableNow": True}
 
+TOTALS_SCHEMA = "iata_code STRING, total_delay BIGINT, total_distance BIGINT"
+MONTHLY_TOTALS_SCHEMA = f"year INT, month INT, {TOTALS_SCHEMA}"
+RANKING_SCHEMA = "airline STRING, kpi DOUBLE"
+
 # Spark skips landing files that are older than the newest one by more than this. Copied
 # files keep old dates, so the limit lies beyond any of them.
 MAX_FILE_AGE = "36500d"
@@ -51,22 +58,55 @@ def read_flight_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     )
 
 
-def _replace_table(path: str) -> Callable[[DataFrame, int], None]:
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _published_version(spark: SparkSession, table: str) -> int:
+    """The newest complete version of a published table, 0 before the first."""
+    try:
+        # A commit that is being replaced is an old one, so it may be missing.
+        commits = spark.read.schema("id BIGINT").option("recursiveFileLookup", True).option("ignoreMissingFiles", True)
+        return commits.parquet(f"{table}/commits").select(F.max("id")).first()[0] or 0
+    except AnalysisException:
+        return 0
+
+
+def _version_folder(table: str, version: int) -> str:
+    return f"{table}/version_{version % 2}"
+
+
+def publish(result: DataFrame, table: str) -> None:
+    """Replace the published table at ``table``, which has one writer at a time.
+
+    The result goes to the folder that readers don't use, and a commit then points them
+    to it.
+    """
+    spark = result.sparkSession
+    version = _published_version(spark, table) + 1
+    result.write.mode("overwrite").parquet(_version_folder(table, version))
+    commit = spark.range(version, version + 1, 1, 1)
+    commit.write.mode("overwrite").parquet(f"{table}/commits/{version % 2}")
 
-    return publish
+
+def read_published(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest complete table at ``table``; an empty one before the first batch.
+
+    Read it before two more batches are published, or call this again.
+    """
+    version = _published_version(spark, table)
+    if not version:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(_version_folder(table, version))
 
 
 def _start(
     result: DataFrame,
-    publish: Callable[[DataFrame, int], None],
+    table: str,
     checkpoint: str,
     trigger: dict | None,
+    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> StreamingQuery:
+    """Publish ``finish(result)`` after each micro-batch."""
     return (
         result.writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        .foreachBatch(lambda batch, _: publish(finish(batch), table))
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or AVAILABLE_NOW))
         .start()
@@ -85,7 +125,7 @@ def start_carrier_totals(
     stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep ``iata_code, total_delay, total_distance`` at ``table`` current."""
-    return _start(streaming_totals(stream), _replace_table(table), checkpoint, trigger)
+    return _start(streaming_totals(stream), table, checkpoint, trigger)
 
 
 def start_monthly_carrier_totals(
@@ -96,7 +136,7 @@ def start_monthly_carrier_totals(
     Flights whose month field is not a valid integer are left out.
     """
     totals = streaming_totals(stream, by=("year", "month", "iata_code"))
-    return _start(totals, _replace_table(table), checkpoint, trigger)
+    return _start(totals, table, checkpoint, trigger)
 
 
 def ranking_from_totals(totals: DataFrame, airlines: DataFrame) -> DataFrame:
@@ -108,11 +148,9 @@ def start_airline_ranking(
     stream: DataFrame, airlines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the main ranking at ``table`` current; ``airlines`` is a static table."""
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        ranking_from_totals(batch, airlines).coalesce(1).write.mode("overwrite").parquet(table)
-
-    return _start(streaming_totals(stream), publish, checkpoint, trigger)
+    return _start(
+        streaming_totals(stream), table, checkpoint, trigger, lambda totals: ranking_from_totals(totals, airlines).coalesce(1)
+    )
 
 
 def start_rejected_lines(
@@ -136,4 +174,4 @@ def start_rejected_lines(
 
 def read_ranking(spark: SparkSession, table: str) -> DataFrame:
     """The published ranking in ranking order."""
-    return order_by_kpi(spark.read.parquet(table))
+    return order_by_kpi(read_published(spark, table, RANKING_SCHEMA))

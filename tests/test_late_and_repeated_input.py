@@ -36,7 +36,7 @@ def test_landing_files_with_old_dates_count(spark):
     load(range(1, 12), 0)
     load(range(12, 24), 30)
     want = carrier_totals(fl.ingest_flights(lines)).collect()
-    assert as_multiset(spark.read.parquet(f"{work}/totals").collect()) == as_multiset(want)
+    assert as_multiset(st.read_published(spark, f"{work}/totals", st.TOTALS_SCHEMA).collect()) == as_multiset(want)
 
 
 def test_second_merge_changes_nothing(spark):

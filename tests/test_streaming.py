@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from tarmac.operators.aggregates import carrier_totals
 from tarmac.plans import ranking
 from tarmac.sources import airlines as air
@@ -33,7 +36,7 @@ def test_totals_and_quarantine_across_a_restart(spark):
     run_both()
     run_both()
     want = carrier_totals(fl.ingest_flights(lines)).collect()
-    assert as_multiset(spark.read.parquet(f"{work}/totals").collect()) == as_multiset(want)
+    assert as_multiset(st.read_published(spark, f"{work}/totals", st.TOTALS_SCHEMA).collect()) == as_multiset(want)
     quarantined = spark.read.parquet(f"{work}/quarantine").collect()
     assert as_multiset(quarantined) == as_multiset(fl.rejected_flight_lines(lines).collect())
 
@@ -56,6 +59,20 @@ def test_ranking_and_monthly_totals(spark):
     st.start_monthly_carrier_totals(
         st.read_flight_stream(spark, f"{work}/landing"), f"{work}/monthly", f"{work}/cp_m"
     ).awaitTermination()
-    monthly = as_multiset(spark.read.parquet(f"{work}/monthly").collect())
+    monthly = as_multiset(st.read_published(spark, f"{work}/monthly", st.MONTHLY_TOTALS_SCHEMA).collect())
     # The line with month "x" is accepted but has no valid month, so it is left out.
     assert monthly == as_multiset([(2015, 0, "AA", 7, 100), (2015, 0, "BB", 1, 10), (2015, 0, "ZZ", 3, 0)])
+
+
+def test_readers_find_a_complete_table_when_a_write_stops(spark):
+    table = tempfile.mkdtemp(prefix="tarmac-published-")
+    made = lambda n: spark.createDataFrame([("Alpha", float(n))], st.RANKING_SCHEMA)
+    read = lambda: [tuple(r) for r in st.read_ranking(spark, table).collect()]
+    assert read() == []
+    for n in (1, 2, 3):
+        st.publish(made(n), table)
+        assert read() == [("Alpha", n)]
+        stopped = made(n).select("airline", F.raise_error(F.lit("stopped")).cast("double").alias("kpi"))
+        with pytest.raises(Exception, match="stopped"):
+            st.publish(stopped, table)
+        assert read() == [("Alpha", n)]

@@ -53,11 +53,15 @@ def ingest_reconciliation(parsed: DataFrame) -> DataFrame:
 def duplicate_flight_lines(lines: DataFrame) -> DataFrame:
     """Line texts delivered more than once: ``line, copies, files, first_line_id``.
 
-    Texts are compared exactly. The grouping is by the full text; a header repeated
-    in every file is pre-aggregated in each task before the shuffle.
+    Texts are compared exactly. Nearly every line is unique, so hashes are counted first
+    and only lines with a repeated hash are grouped by their text. A header repeated in
+    every file is pre-aggregated in each task before the shuffle.
     """
+    hashed = lines.withColumn("_hash", F.xxhash64("line"))
+    repeated = hashed.groupBy("_hash").count().where("count > 1").select("_hash")
     return (
-        lines.groupBy("line")
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy("line")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("source_file").alias("files"),

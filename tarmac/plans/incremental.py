@@ -10,9 +10,9 @@ A merge reads the latest committed version, adds the new totals (codes present i
 both get both sums added, new codes are inserted, the others keep their row), writes
 the next version into a folder of its own and only then appends a commit row naming
 that folder. A crash before the commit leaves a folder no commit names; readers never
-see it and nothing overwrites it, so a version is either fully there or absent. Because each version also records the
-files it loaded, a file is never loaded twice, even if the load journal missed a
-commit entry.
+see it and nothing overwrites it, so a version is either fully there or absent. Because
+each version also records the files it loaded, a file is never loaded twice, even if the
+load journal missed a commit entry.
 
 The load journal (``load_log``-shaped: ``entry_id, run_id, source_file, status,
 logged_at``) records ``started``/``failed``/``committed`` per file. A resumed load

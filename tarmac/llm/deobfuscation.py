@@ -5,6 +5,9 @@ spacing (``s t u p i d``). Each sign of such a string stands for one or more let
 for nothing, which makes a lattice of readings. A character language model, counted over
 the whole corpus, says how likely each reading is, and the Viterbi algorithm finds the
 best one.
+
+A space between spelt-out letters stands for nothing or for the end of a word. Three
+letters of context don't always tell which, so all words of likely readings are taken.
 """
 
 from __future__ import annotations
@@ -25,6 +28,12 @@ LOOKALIKES = {
 }
 #: Log-probabilities of the channel: a sign for a letter, and a letter written twice.
 DISGUISED, DOUBLED = -1.0, -1.0
+#: How far, as a log-probability, a way to cut spelt-out letters into words may lie behind
+#: the best one, and the most letters of a word in it.
+CUT_MARGIN, CUT_LETTERS = 4.0, 64
+#: Look-alikes, other than digits, that can end a word, and marks that stand for no letter.
+ENDING_SIGNS = tuple("$@!|+*")
+CLOSING = ".,;:?&%#\"')"
 
 # Character classes of the language model: 0 ends words, then a to z, then the Latin-1
 # letters from U+00DF, and one class for all other letters.
@@ -112,11 +121,55 @@ class Restorer:
 
     def restore_word(self, word: str) -> str | None:
         """The restored form of a lower-case word, or None if it isn't disguised."""
-        core = word.rstrip("!$*+|.,;:?&%#\"')")
+        core = word.rstrip("!$*+|" + CLOSING)
         if _DISGUISED.search(core) or _STRETCHED.search(core):
             return self.restore(core)
         return None
 
-    def restore_spaced(self, text: str) -> list[str]:
+    def restore_ending(self, word: str) -> str | None:
+        """A lower-case word with the signs at its end read as letters, or None without any.
+
+        An exclamation mark counts as a letter only if no other sign stands before it.
+        """
+        for core in (word.rstrip("!" + CLOSING), word.rstrip(CLOSING)):
+            if core[-1:] in ENDING_SIGNS and re.search(_LETTER, core):
+                return self.restore(core)
+        return None
+
+    def cut(self, letters: str) -> set[str]:
+        """The words of all likely ways to cut ``letters`` into words."""
+        c, n = character_classes(letters), len(letters)
+        # What each letter costs after two others, and what the end of a word costs there.
+        inner = np.concatenate([[0.0, 0.0], self.log_p[c[:-2], c[1:-1], c[2:]]])[:n].cumsum()
+        ending = np.concatenate([self.log_p[0, c[:1], 0], self.log_p[c[:-1], c[1:], 0]])
+
+        def words_from(i: int) -> np.ndarray:
+            """The log-probabilities of the words of 1, 2, ... letters that start at ``i``."""
+            p = ending[i : i + CUT_LETTERS].copy()
+            p[0] = self.log_p[0, c[i], 0]
+            p += self.log_p[c[i - 1] if i else 0, 0, c[i]]
+            if len(p) > 1:
+                p[1:] += self.log_p[0, c[i], c[i + 1]] + inner[i + 1 : i + len(p)] - inner[i + 1]
+            return p
+
+        before, after = np.full(n + 1, -np.inf), np.zeros(n + 1)
+        before[0] = 0.0
+        for i in range(n):
+            p = words_from(i)
+            reached = before[i + 1 : i + 1 + len(p)]
+            np.maximum(reached, before[i] + p, out=reached)
+        found = set()
+        for i in reversed(range(n)):
+            p = words_from(i) + after[i + 1 : i + 1 + CUT_LETTERS]
+            after[i] = p.max()
+            found |= {letters[i : i + k + 1] for k in np.flatnonzero(before[i] + p >= before[n] - CUT_MARGIN).tolist()}
+        return found
+
+    def restore_spaced(self, text: str) -> set[str]:
         """The words that are spelt out letter by letter in a lower-case text."""
-        return [self.restore(m[0]) for m in _SPACED.finditer(text)]
+        words = set()
+        for m in _SPACED.finditer(text):
+            # Every other character is a space or a mark that stands for one.
+            if letters := self.restore(" ".join(m[0][::2])):
+                words |= {letters, *self.cut(letters)}
+        return words

@@ -49,8 +49,7 @@ class ToxicityModel:
 def word_features(word: str, restorer: Restorer) -> set[str]:
     """The beginnings of a word as written and as restored; ``$`` closes a whole word."""
     readings = _WORDS.findall(word)
-    if restored := restorer.restore_word(word):
-        readings.append(restored)
+    readings += filter(None, (restorer.restore_word(word), restorer.restore_ending(word)))
     return {f"{r}$"[:n] for r in readings for n in BEGINNINGS if n <= len(r) + 1}
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 
@@ -36,12 +37,16 @@ PATTERNS = {
     "access": (re.compile(r"AKIA[A-Z0-9]+"), 0, 18),
     "hex": (re.compile(r"[0-9a-f]{16,}"), 0, 16),
 }
-#: A value in a place where credentials stand; the value is group 1.
+#: Names of credentials, also as a part of longer names. The short ones are no part of a
+#: longer word: ``DB_PASS`` counts, ``compass`` doesn't.
 CREDENTIAL = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|pin|login|credentials?|auth|secret|token|api[_-]?key)\b"""
-    r"""["']?\x20*[:=]\x20*["']?([^\s"'<>]{6,128})""",
-    re.ASCII | re.IGNORECASE,
+    r"password|passwd|passphrase|passcode|pwd|login|credential|secret|token|(?:api|auth|pass)[_-]?key"
+    r"|(?<![^\W\d_])(?:pass|pin|auth)(?![^\W\d_])",
+    re.IGNORECASE,
 )
+_ASSIGNED = re.compile("[:=]")
+_NOT_IN_NAMES = re.compile(r"[^\w-]")
+_VALUE = re.compile(r"""\x20*["']?([^\s"'<>]{6,})""")
 GUESSED = "guessed"
 #: Guesses, as a power of ten, from which a value counts as a secret.
 SECRET_COST = 8.0
@@ -91,16 +96,38 @@ def word_ranks(docs: DataFrame, words: int = WORDS) -> dict[str, int]:
     return {row["word"]: rank for rank, row in enumerate(top.collect(), 1)}
 
 
+def credentials(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each value that a name of credentials is given in a text."""
+    at = 0
+    for sign in _ASSIGNED.finditer(text):
+        if sign.start() < at:
+            continue
+        before = text[at : sign.start()].rstrip(" ")
+        before = before[:-1] if before.endswith(("'", '"')) else before
+        at = sign.end()
+        name = _NOT_IN_NAMES.split((before.rsplit(None, 1) or [""])[-1])[-1]
+        if CREDENTIAL.search(name) and (value := _VALUE.match(text, at)):
+            at = value.end()
+            yield value.span(1)
+
+
 def guess_cost(value: str, ranks: dict[str, int]) -> float:
-    """The power of ten of the guesses that the cheapest segmentation of ``value`` takes."""
+    """The power of ten of the guesses that the cheapest segmentation of ``value`` takes.
+
+    Segmentations that take :data:`SECRET_COST` or more aren't followed to their end, so
+    the result can then be infinite.
+    """
     lower, n = value.lower(), len(value)
     best = [0.0] + [math.inf] * n
     longest = max(map(len, ranks), default=0)
     for start in range(n):
+        if best[start] >= SECRET_COST:
+            continue
         so_far = best[start] + (PIECE_COST if start else 0.0)
 
-        def piece(end: int, cost: float, so_far: float = so_far) -> None:
+        def piece(end: int, cost: float, so_far: float = so_far) -> bool:
             best[end] = min(best[end], so_far + cost)
+            return so_far + cost < SECRET_COST
 
         best[start + 1] = min(best[start + 1], best[start] + CHARACTER_COST)
         for end in range(start + WORD_LETTERS, min(n, start + longest) + 1):
@@ -115,12 +142,13 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
             end = start + unit
             while end + unit <= n and value[end : end + unit] == value[start : start + unit]:
                 end += unit
-                piece(end, unit * CHARACTER_COST + math.log10((end - start) // unit))
+                if not piece(end, unit * CHARACTER_COST + math.log10((end - start) // unit)):
+                    break
         end = start + 1
         while end < n and (frozenset(lower[end - 1 : end + 1]) in _BESIDE or abs(ord(lower[end]) - ord(lower[end - 1])) == 1):
             end += 1
-            if end - start >= 3:
-                piece(end, WALK_COST + math.log10(2 * (end - start)))
+            if end - start >= 3 and not piece(end, WALK_COST + math.log10(2 * (end - start))):
+                break
     return best[n]
 
 
@@ -128,8 +156,8 @@ def find_secrets(text: str, ranks: dict[str, int]) -> list[tuple[str, int, int]]
     """``(kind, start, end)`` of all secrets of a text in code points, end exclusive.
 
     Sorted by start, then in the order of :data:`PATTERNS`, with guessed passwords last.
-    Within one kind findings don't overlap. A password is left out where a known shape
-    covers it.
+    Within one kind findings don't overlap. A password is left out where known shapes
+    cover all of it.
     """
     found = [
         (m.start(), i, m.end(), kind)
@@ -137,10 +165,17 @@ def find_secrets(text: str, ranks: dict[str, int]) -> list[tuple[str, int, int]]
         for m in pattern.finditer(text)
         if m.end(group) - m.start(group) >= least
     ]
-    for m in CREDENTIAL.finditer(text) if ":" in text or "=" in text else ():
-        value = m[1].rstrip(".,;)")
-        start, end = m.start(1), m.start(1) + len(value)
-        if not any(a < end and start < b for a, _, b, _ in found) and guess_cost(value, ranks) >= SECRET_COST:
+    starts, ends = [], []
+    for start, _, end, _ in sorted(found):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start)
+            ends.append(end)
+    for start, end in credentials(text):
+        value = text[start:end].rstrip(".,;)")
+        end, known = start + len(value), bisect_right(starts, start)
+        if not (known and end <= ends[known - 1]) and guess_cost(value, ranks) >= SECRET_COST:
             found.append((start, len(PATTERNS), end, GUESSED))
     return [(kind, start, end) for start, _, end, kind in sorted(found)]
 

@@ -6,7 +6,9 @@ apart is how many guesses it takes. A dynamic program finds the cheapest way to
 together from frequent words, dates, repeats, keyboard walks and brute force, as an attacker
 would. A value that stays expensive is a secret; ``secret: yes`` is not.
 
-Words are ranked by how often the corpus uses them.
+Words are ranked by how often the corpus uses them. Tasks hold only the most frequent ones.
+Any other word alone takes so many guesses that a cheap value has one of them at most, so
+the few places where one would make a value cheap are looked up in the table of all words.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from heapq import heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,7 +53,8 @@ _VALUE = re.compile(r"""\x20*["']?([^\s"'<>]{6,})""")
 GUESSED = "guessed"
 #: Guesses, as a power of ten, from which a value counts as a secret.
 SECRET_COST = 8.0
-#: Ranked words, and the least length of one.
+#: Ranked words that every task holds, and the least length of one. Two words beyond them must
+#: take more guesses than :data:`SECRET_COST`.
 WORDS, WORD_LETTERS = 20_000, 3
 #: Distinct words that a task counts before it passes them on.
 COUNTED_WORDS = 500_000
@@ -66,8 +70,12 @@ DATE_COST, WALK_COST, CHARACTER_COST = math.log10(365 * 120), math.log10(47), 1.
 PIECE_COST = math.log10(2)
 
 
-def word_ranks(docs: DataFrame, words: int = WORDS) -> dict[str, int]:
-    """The most frequent words of all texts, lower-case, with their rank from 1 on."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """``word`` and ``n``, how often all texts have it, for every lower-case word.
+
+    Where a word is the value of a credential it doesn't count, or else each password
+    made of letters would make itself an ordinary word.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def counted() -> pa.RecordBatch:
@@ -77,6 +85,9 @@ def word_ranks(docs: DataFrame, words: int = WORDS) -> dict[str, int]:
         for batch in slices(batches):
             for text in batch.column(0).to_pylist():
                 found.update(text.lower().split())
+                for start, end in credentials(text):
+                    if not text[start - 1 : start].strip() and not text[end : end + 1].strip():
+                        found[text[start:end].lower()] -= 1
             if len(found) > COUNTED_WORDS:
                 yield counted()
                 found = Counter()
@@ -84,9 +95,19 @@ def word_ranks(docs: DataFrame, words: int = WORDS) -> dict[str, int]:
 
     counted = docs.select(text_or_empty().alias("text")).mapInArrow(count, "word string, n long")
     counted = counted.where(F.col("word").rlike(rf"^\p{{L}}{{{WORD_LETTERS},}}$")).groupBy("word").agg(F.sum("n").alias("n"))
+    counted = counted.where("n > 0").withColumn("frequency", F.floor(4 * F.log2("n")).cast("int"))
+    return materialise(counted, "word_counts")
+
+
+def word_ranks(docs: DataFrame, words: int = WORDS) -> dict[str, int]:
+    """The most frequent words of all texts, lower-case, with their rank from 1 on."""
+    return most_frequent(word_counts(docs), words)
+
+
+def most_frequent(counted: DataFrame, words: int) -> dict[str, int]:
+    """The first ``words`` words of :func:`word_counts` with their rank from 1 on."""
     # Sorting for the top rows takes that many from every task. Few words are frequent, so
     # the sizes of frequency classes first tell which words can be among them.
-    counted = materialise(counted.withColumn("frequency", F.floor(4 * F.log2("n")).cast("int")), "word_counts")
     least, so_far = 0, 0
     for row in counted.groupBy("frequency").count().orderBy(F.desc("frequency")).collect():
         least, so_far = row["frequency"], so_far + row["count"]
@@ -111,29 +132,28 @@ def credentials(text: str) -> Iterator[tuple[int, int]]:
             yield value.span(1)
 
 
-def guess_cost(value: str, ranks: dict[str, int]) -> float:
-    """The power of ten of the guesses that the cheapest segmentation of ``value`` takes.
-
-    Segmentations that take :data:`SECRET_COST` or more aren't followed to their end, so
-    the result can then be infinite.
-    """
-    lower, n = value.lower(), len(value)
-    best = [0.0] + [math.inf] * n
-    longest = max(map(len, ranks), default=0)
-    for start in range(n):
-        if best[start] >= SECRET_COST:
-            continue
+def _costs(value: str, ranks: dict[str, int], begin: int, most: float, longest: int) -> dict[int, float]:
+    """The least cost of each place that pieces from ``begin`` on reach for less than ``most``."""
+    n = len(value)
+    best, ahead = {begin: 0.0}, [begin]
+    while ahead:
+        start = heappop(ahead)
         so_far = best[start] + (PIECE_COST if start else 0.0)
 
         def piece(end: int, cost: float, so_far: float = so_far) -> bool:
-            best[end] = min(best[end], so_far + cost)
-            return so_far + cost < SECRET_COST
+            if so_far + cost >= most:
+                return False
+            if end not in best:
+                heappush(ahead, end)
+            best[end] = min(best.get(end, math.inf), so_far + cost)
+            return True
 
-        best[start + 1] = min(best[start + 1], best[start] + CHARACTER_COST)
+        if start < n:
+            piece(start + 1, CHARACTER_COST, best[start])
         for end in range(start + WORD_LETTERS, min(n, start + longest) + 1):
-            if rank := ranks.get(lower[start:end]):
-                capitals = value[start:end] != lower[start:end]
-                piece(end, math.log10(rank + 1) + capitals * PIECE_COST)
+            word = value[start:end].lower()
+            if rank := ranks.get(word):
+                piece(end, math.log10(rank + 1) + (value[start:end] != word) * PIECE_COST)
         for end in range(start + 4, min(n, start + _LONGEST_DATE) + 1):
             if _DATE.fullmatch(value, start, end):
                 piece(end, DATE_COST)
@@ -145,11 +165,45 @@ def guess_cost(value: str, ranks: dict[str, int]) -> float:
                 if not piece(end, unit * CHARACTER_COST + math.log10((end - start) // unit)):
                     break
         end = start + 1
-        while end < n and (frozenset(lower[end - 1 : end + 1]) in _BESIDE or abs(ord(lower[end]) - ord(lower[end - 1])) == 1):
+        while end < n and _walks(value[end - 1 : end + 1].lower()):
             end += 1
             if end - start >= 3 and not piece(end, WALK_COST + math.log10(2 * (end - start))):
                 break
-    return best[n]
+    return best
+
+
+def _walks(pair: str) -> bool:
+    """Whether two characters are side by side on the keyboard or in the alphabet."""
+    return frozenset(pair) in _BESIDE or abs(ord(pair[-1]) - ord(pair[0])) == 1
+
+
+def guess_cost(value: str, ranks: dict[str, int]) -> float:
+    """The power of ten of the guesses that the cheapest segmentation of ``value`` takes.
+
+    It is infinite from :data:`SECRET_COST` on.
+    """
+    return _costs(value, ranks, 0, SECRET_COST, max(map(len, ranks), default=0)).get(len(value), math.inf)
+
+
+def rare_words(value: str, ranks: dict[str, int]) -> dict[str, float]:
+    """Words outside ``ranks`` that could make ``value`` cheap, and what the rest of it costs."""
+    n, longest = len(value), max(map(len, ranks), default=0)
+    left = SECRET_COST - math.log10(WORDS + 1)
+    after: dict[int, float] = {}
+    found: dict[str, float] = {}
+    for start, before in _costs(value, ranks, 0, left, longest).items():
+        end = start
+        while end < n and value[end].isalpha():
+            end += 1
+            if end - start < WORD_LETTERS:
+                continue
+            if end not in after:
+                after[end] = _costs(value, ranks, end, left, longest).get(n, math.inf)
+            if before + after[end] < left:
+                word = value[start:end].lower()
+                rest = before + after[end] + ((start > 0) + (value[start:end] != word)) * PIECE_COST
+                found[word] = min(found.get(word, math.inf), rest)
+    return found
 
 
 def find_secrets(text: str, ranks: dict[str, int]) -> list[tuple[str, int, int]]:
@@ -183,16 +237,56 @@ def find_secrets(text: str, ranks: dict[str, int]) -> list[tuple[str, int, int]]
 def scan_secrets(docs: DataFrame, ranks: dict[str, int] | None = None) -> DataFrame:
     """``doc_id`` and ``secrets``, an array of ``(kind, start, end)``, for every document.
 
-    Whole texts are read; NULL counts as the empty text and has none. ``ranks`` are counted
-    over ``docs`` by default. Other columns are ignored.
+    Whole texts are read; NULL counts as the empty text and has none. Words are ranked by
+    all texts of ``docs``, or by ``ranks`` alone if given. Other columns are ignored.
     """
-    ranks = word_ranks(docs) if ranks is None else ranks
+    counted = word_counts(docs) if ranks is None else None
+    ranks = most_frequent(counted, WORDS) if ranks is None else ranks
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+    rare = pa.struct([("start", pa.int64()), ("word", pa.string()), ("rest", pa.float64())])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = [[dict(zip(("kind", "start", "end"), s)) for s in find_secrets(t, ranks)] for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(span))], ["doc_id", "secrets"])
+            texts = batch.column(1).to_pylist()
+            found = [find_secrets(t, ranks) for t in texts]
+            spans = [[dict(zip(("kind", "start", "end"), s)) for s in secrets] for secrets in found]
+            words = [
+                [
+                    {"start": start, "word": word, "rest": rest}
+                    for kind, start, end in secrets
+                    if kind == GUESSED
+                    for word, rest in rare_words(text[start:end], ranks).items()
+                ]
+                for text, secrets in zip(texts, found)
+            ]
+            columns = [batch.column(0), pa.array(spans, pa.list_(span)), pa.array(words, pa.list_(rare))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "secrets", "rare"])
+
+    schema = (
+        "doc_id long, secrets array<struct<kind: string, start: long, end: long>>, "
+        "rare array<struct<start: long, word: string, rest: double>>"
+    )
+    found = docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(scan, schema)
+    return found.drop("rare") if counted is None else _without_rare_words(found, counted)
+
 
-    schema = "doc_id long, secrets array<struct<kind: string, start: long, end: long>>"
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(scan, schema)
+def _without_rare_words(found: DataFrame, counted: DataFrame) -> DataFrame:
+    """``found`` without the guessed passwords that a word of the whole table makes cheap."""
+    found = materialise(found.withColumn("row", F.monotonically_increasing_id()), "secrets")
+    # A word ranks behind all that are as frequent. There are few different frequencies.
+    ranked, rank = [], 0
+    for n, words in sorted(map(tuple, counted.groupBy("n").count().collect()), reverse=True):
+        rank += words
+        ranked.append((n, math.log10(rank + 1)))
+    costs = found.sparkSession.createDataFrame(ranked, "n long, cost double")
+    cheap = (
+        found.select("row", F.inline("rare"))
+        .join(counted.select("word", "n"), "word")
+        .join(F.broadcast(costs), "n")
+        .where(F.col("rest") + F.col("cost") < SECRET_COST)
+        .groupBy("row")
+        .agg(F.collect_set("start").alias("cheap"))
+    )
+    is_cheap = lambda s: (s["kind"] == GUESSED) & F.array_contains("cheap", s["start"])
+    secrets = F.when(F.col("cheap").isNull(), F.col("secrets")).otherwise(F.filter("secrets", lambda s: ~is_cheap(s)))
+    return found.join(cheap, "row", "left").select("doc_id", secrets.alias("secrets"))

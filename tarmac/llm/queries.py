@@ -6,14 +6,15 @@ Every function takes a session and the folder that holds ``documents.parquet`` (
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import exact_dedup, mixing, packing, quality, secret_scan, simhash, sketches, suffix_dedup, toxicity, wordpiece
-from tarmac.llm.common import documents, labels
+from tarmac.llm import clustering, exact_dedup, language_model, mixing, packing, quality, secret_scan, simhash, sketches, suffix_dedup, toxicity, wordpiece
+from tarmac.llm.common import documents, labels, materialise
 from tarmac.llm.training import held_out, labelled_sample
 
 
@@ -119,3 +120,35 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight k-means clusters of the embeddings, with how tight each of them is."""
+    embeddings = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    vectors = embeddings.select("vec_id", clustering.to_integers(F.col("embedding"), 64, 1024).alias("vector"))
+    found, centroids = clustering.cluster_vectors(vectors, 8, 10, seed="3:")
+    found = materialise(found, "vector_clusters")
+    inertia = {row[0]: row[1] for row in found.groupBy("cluster").agg(F.sum("distance")).collect()}
+    of_cluster = [
+        (number, inertia.get(number, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+        for number, centroid in enumerate(centroids)
+    ]
+    schema = "_cluster int, cluster_inertia long, inertia long, centroid_sha256 string"
+    named = F.broadcast(spark.createDataFrame(of_cluster, schema))
+    return found.join(named, F.col("cluster") == F.col("_cluster")).drop("_cluster")
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 probability of every document; a fifth of the ids is never learned from."""
+    docs = documents(spark, tables_dir)
+    held = held_out(F.col("doc_id"), 5, 1)
+    model = language_model.fit_language_model(docs.where(~held))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        F.col("word_log10").alias("base_score"),
+        F.col("log10").alias("score"),
+    )

@@ -532,3 +532,113 @@ SELECT style, position::INT AS position,
 FROM report_text
 """
 )
+
+AIRLINE_RANKING_HISTORY = _with(
+    """, months AS (
+  SELECT DISTINCT date_trunc('month', arrived_at)::DATE AS as_of_month FROM flight_lines
+), standings AS (
+  SELECT m.as_of_month, f.iata_code, sum(f.arrival_delay)::DOUBLE AS delay, sum(f.distance)::DOUBLE AS distance
+  FROM months m JOIN counted f ON date_trunc('month', f.arrived_at)::DATE <= m.as_of_month
+  GROUP BY ALL
+), named AS (
+  SELECT as_of_month, airline, CASE WHEN distance = 0 THEN 'Infinity'::DOUBLE ELSE delay / distance END AS kpi
+  FROM standings JOIN airlines USING (iata_code)
+)
+SELECT as_of_month, airline, kpi, rank() OVER (PARTITION BY as_of_month ORDER BY kpi)::INT AS rank FROM named
+"""
+)
+
+ROUTE_ADJUSTED_AIRLINE_RANKING = _with(
+    """, norms AS (SELECT *, avg(arrival_delay) OVER (PARTITION BY origin, dest) AS norm FROM counted),
+scores AS (
+  SELECT iata_code, sum(arrival_delay)::BIGINT AS total_delay, sum(norm) AS expected_delay FROM norms GROUP BY iata_code
+)
+SELECT iata_code, airline, total_delay, expected_delay, total_delay / expected_delay AS score
+FROM scores JOIN airlines USING (iata_code) ORDER BY score, airline, iata_code
+"""
+)
+
+
+def _number(field: int) -> str:
+    """The integer in a field of a line, NULL when empty, absent or invalid."""
+    return _int(f"nullif({_unq(f'raw_fields[{field + 1}]')}, '')")
+
+
+def _clock(field: int) -> str:
+    """Minutes after midnight of an hhmm field."""
+    n = _number(field)
+    return f"(CASE WHEN {n} BETWEEN 0 AND 2359 AND {n} % 100 < 60 THEN {n} // 100 * 60 + {n} % 100 END)"
+
+
+_DATED_FLIGHTS = f""", dated AS (
+  SELECT *, try_cast(
+    CASE WHEN {_number(0)} BETWEEN 1 AND 9999
+         THEN format('{{:04d}}-{{:02d}}-{{:02d}}', {_number(0)}, {_number(1)}, {_number(2)}) END AS DATE) AS flight_date
+  FROM flights
+)"""
+
+CURRENT_FLIGHTS = _with(
+    _DATED_FLIGHTS
+    + f""", keyed AS (
+  SELECT flight_date, iata_code, {_unq('raw_fields[6]')} AS flight_number, origin, dest AS destination, distance,
+         arrival_delay, cancelled, nullif({_unq('raw_fields[26]')}, '') AS cancel_reason,
+         {_number(26)} AS system_delay, {_number(27)} AS security_delay, {_number(28)} AS carrier_delay,
+         {_number(29)} AS late_aircraft_delay, {_number(30)} AS weather_delay, line_id, arrived_at
+  FROM dated WHERE flight_date IS NOT NULL
+)
+SELECT * EXCLUDE (arrived_at), count(*) OVER same_flight AS versions FROM keyed
+WINDOW same_flight AS (PARTITION BY flight_date, iata_code, flight_number, origin, destination)
+QUALIFY row_number() OVER (
+  PARTITION BY flight_date, iata_code, flight_number, origin, destination ORDER BY arrived_at DESC, line_id DESC) = 1
+"""
+)
+
+MISSED_CONNECTIONS = _with(
+    _DATED_FLIGHTS
+    + f""", timed AS (
+  SELECT iata_code, origin, dest, epoch(flight_date)::BIGINT // 60 AS midnight,
+         {_clock(9)} AS departs, {_clock(20)} AS arrives, {_number(11)} AS left_late, {_number(22)} AS came_late
+  FROM dated WHERE NOT cancelled
+), placed AS (
+  SELECT *, midnight + departs AS leaves,
+         midnight + arrives + CASE WHEN arrives < departs THEN 1440 ELSE 0 END AS comes
+  FROM timed
+)
+SELECT a.dest AS airport, a.iata_code, count(*) AS connections,
+       count(*) FILTER (b.leaves + b.left_late < a.comes + a.came_late + 30) AS missed
+FROM placed a JOIN placed b ON a.dest = b.origin AND b.leaves BETWEEN a.comes + 30 AND a.comes + 180
+WHERE a.dest <> '' AND b.dest <> a.origin AND a.came_late IS NOT NULL AND b.left_late IS NOT NULL
+GROUP BY ALL
+"""
+)
+
+RANKING_CONFIDENCE = _with(
+    f""", days AS (
+  SELECT iata_code, sum(arrival_delay)::DOUBLE AS delay, sum(distance)::DOUBLE AS distance
+  FROM counted GROUP BY iata_code, {', '.join(_unq(f'raw_fields[{i}]') for i in (1, 2, 3))}
+), whole AS (
+  SELECT iata_code, sum(delay) AS delay, sum(distance) AS distance, count(*) AS n FROM days GROUP BY iata_code
+), errors AS (
+  SELECT w.iata_code, any_value(CASE WHEN w.distance = 0 THEN 'Infinity'::DOUBLE ELSE w.delay / w.distance END) AS kpi,
+         CASE WHEN any_value(w.n) > 1 AND any_value(w.distance) <> 0 THEN
+           sqrt(any_value(w.n) / (any_value(w.n) - 1) * sum((d.delay - w.delay / nullif(w.distance, 0) * d.distance) ** 2))
+           / abs(any_value(w.distance)) END AS s
+  FROM whole w JOIN days d ON d.iata_code = w.iata_code GROUP BY w.iata_code
+), ranges AS (
+  SELECT iata_code, airline, kpi, kpi - 1.96 * s AS kpi_low, kpi + 1.96 * s AS kpi_high
+  FROM errors JOIN airlines USING (iata_code)
+)
+SELECT *, 1 + (SELECT count(*) FROM ranges o WHERE o.kpi_high < r.kpi_low) AS best_rank,
+       (SELECT count(*) FROM ranges) - (SELECT count(*) FROM ranges o WHERE o.kpi_low > r.kpi_high) AS worst_rank
+FROM ranges r
+"""
+)
+
+SCHEDULE_PADDING = _with(
+    f""", timed AS (
+  SELECT iata_code, year, {_number(14)} AS scheduled, median({_number(15)}) OVER (PARTITION BY origin, dest) AS need
+  FROM flights WHERE NOT cancelled AND {_number(14)} > 0 AND {_number(15)} > 0
+)
+SELECT iata_code, year, count(*) AS flights, avg(scheduled - need) AS padding FROM timed GROUP BY ALL
+"""
+)

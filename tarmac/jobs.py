@@ -19,7 +19,21 @@ from tarmac.operators.filters import delayed_flights as _delayed
 from tarmac.operators.filters import flight_measures as _measures
 from tarmac.operators.filters import operated_flights as _operated
 from tarmac.operators.joins import attach_names, attach_names_outer, collapse_names, stack_sources
-from tarmac.plans import diagnostics, entry, incremental, ingest, ranking, staged, stored_runs
+from tarmac.plans import (
+    confidence,
+    connections,
+    current,
+    diagnostics,
+    entry,
+    history,
+    incremental,
+    ingest,
+    late_risk,
+    ranking,
+    routes,
+    staged,
+    stored_runs,
+)
 from tarmac.sources import airlines as air
 from tarmac.sources import flights as fl
 from tarmac.sources import kpi_lines as kl
@@ -372,6 +386,49 @@ def late_flight_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.late_flight_lines(flights(spark, tables_dir))
 
 
+# --- what lies behind the ranking ------------------------------------------------------
+
+
+def airline_ranking_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main ranking as it stood at the end of each delivery month."""
+    lines = tables.flight_lines(spark, tables_dir)
+    return history.airline_ranking_history(lines, flights(spark, tables_dir), airlines(spark, tables_dir))
+
+
+def route_adjusted_airline_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airlines by their delay against all carriers' delay on the same routes."""
+    return routes.route_adjusted_airline_ranking(flights(spark, tables_dir), airlines(spark, tables_dir))
+
+
+def ranking_confidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The range of each airline's KPI, and the best and worst rank it allows."""
+    return confidence.ranking_confidence(flights(spark, tables_dir), airlines(spark, tables_dir))
+
+
+def schedule_padding(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per code and year, the spare minutes in the schedule."""
+    return routes.schedule_padding(flights(spark, tables_dir))
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per airport and arriving carrier, possible connections and those that delay broke."""
+    return connections.missed_connections(flights(spark, tables_dir))
+
+
+def late_arrival_risk(spark: SparkSession, tables_dir: str, year: int = 2016) -> DataFrame:
+    """Learn from all years before ``year``, store the model and score that year's flights with it."""
+    model = fresh_dir(spark, "late_risk_model")
+    late_risk.learn_late_risk(flights(spark, tables_dir), year, model)
+    return late_risk.late_arrival_risk(spark, flights(spark, tables_dir), year, model)
+
+
+def current_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the table of current flights and set undated lines aside; return the table."""
+    out = fresh_dir(spark, "current_flights")
+    current.write_current_flights(flights(spark, tables_dir), out)
+    return current.read_current_flights(spark, out).select(*current.COLUMNS)
+
+
 # --- stored runs ----------------------------------------------------------------------
 
 

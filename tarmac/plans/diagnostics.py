@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tarmac.functions.text import utc_instant
 from tarmac.operators.aggregates import carrier_totals, flight_counts, kpi_from_totals
 from tarmac.operators.filters import is_counted
-from tarmac.sources.flights import DELAY_CAUSES, with_cause_fields
+from tarmac.sources.flights import DELAY_CAUSES
 from tarmac.sources.airlines import exclude_keys
 
 # Letters mapped by the ASCII-only upper-casing used to compare code spellings.
@@ -172,7 +172,7 @@ def carrier_kpi_trend(flights: DataFrame) -> DataFrame:
 def cancellation_reasons(flights: DataFrame) -> DataFrame:
     """Cancelled accepted flights per code and reason: ``iata_code, cancel_reason,
     cancelled_flights``; a missing reason is ``""``."""
-    cancelled = with_cause_fields(flights.where(F.col("cancelled")))
+    cancelled = flights.where(F.col("cancelled"))
     return cancelled.groupBy("iata_code", "cancel_reason").agg(F.count(F.lit(1)).alias("cancelled_flights"))
 
 
@@ -182,7 +182,7 @@ def delay_cause_minutes(flights: DataFrame, threshold: int = 15) -> DataFrame:
     late_flights, system_delay, security_delay, carrier_delay,
     late_aircraft_delay, weather_delay``. Invalid cause fields are left out of
     the sums; a cause that no flight of a code states is NULL."""
-    late = with_cause_fields(flights.where(~F.col("cancelled") & (F.col("arrival_delay") >= threshold)))
+    late = flights.where(~F.col("cancelled") & (F.col("arrival_delay") >= threshold))
     return late.groupBy("iata_code").agg(
         F.count(F.lit(1)).alias("late_flights"),
         *[F.sum(F.col(name).cast("bigint")).alias(name) for name in DELAY_CAUSES],

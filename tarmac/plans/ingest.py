@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.sources.flights import FLIGHT_COLUMNS, parse_flight_lines
+from tarmac.sources.flights import DELAY_CAUSES, FLIGHT_COLUMNS, parse_flight_lines
 
 ACCEPTED = "accepted"
 REJECTED = "rejected"
@@ -20,8 +20,9 @@ REJECTED = "rejected"
 # so an input without lines reads back as an empty table.
 TABLE_SCHEMA = (
     "line_id BIGINT, source_file STRING, arrived_at TIMESTAMP_NTZ, year INT, month INT, iata_code STRING, "
-    "origin STRING, dest STRING, distance INT, arrival_delay INT, cancelled BOOLEAN, line STRING, reason STRING, "
-    "outcome STRING"
+    "origin STRING, dest STRING, distance INT, arrival_delay INT, cancelled BOOLEAN, cancel_reason STRING, "
+    + "".join(f"{cause} INT, " for cause in DELAY_CAUSES)
+    + "line STRING, reason STRING, outcome STRING"
 )
 
 
@@ -47,6 +48,8 @@ def write_flight_tables(lines: DataFrame, out_dir: str, rejected_only: bool = Fa
             "distance",
             "arrival_delay",
             "cancelled",
+            "cancel_reason",
+            *DELAY_CAUSES,
             F.when(rejected, F.col("line")).alias("line"),
             "reason",
             F.when(rejected, F.lit(REJECTED)).otherwise(F.lit(ACCEPTED)).alias("outcome"),
@@ -61,7 +64,9 @@ def read_typed_flights(spark: SparkSession, out_dir: str, all_columns: bool = Fa
     """The typed flight table written by :func:`write_flight_tables`.
 
     By default ``line_id, year, iata_code, distance, arrival_delay, cancelled``;
-    ``all_columns`` also keeps ``source_file, arrived_at, month, origin, dest``.
+    ``all_columns`` also keeps ``source_file, arrived_at, month, origin, dest``, the
+    cancellation reason and the delay causes, which is all that rankings and reports of
+    them need.
     """
     table = spark.read.schema(TABLE_SCHEMA).parquet(out_dir).where(F.col("outcome") == ACCEPTED)
     if all_columns:

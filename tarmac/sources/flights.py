@@ -23,6 +23,7 @@ from tarmac.functions.text import (
     int_or_null,
     split_fields,
     split_keep_trailing,
+    split_pattern,
     strip_quotes,
     unquoted_fields,
 )
@@ -30,10 +31,18 @@ from tarmac.functions.text import (
 # 0-based positions of the fields the jobs read in a delivered flight line.
 YEAR = 0
 MONTH = 1
+DAY = 2
 AIRLINE = 4
+FLIGHT_NUMBER = 5
 ORIGIN = 7
 DEST = 8
+SCHEDULED_DEPARTURE = 9
+DEPARTURE_DELAY = 11
+TAXI_OUT = 12
+SCHEDULED_MINUTES = 14
+ACTUAL_MINUTES = 15
 DISTANCE = 17
+SCHEDULED_ARRIVAL = 20
 ARRIVAL_DELAY = 22
 CANCELLED = 24
 CANCEL_REASON = 25
@@ -60,7 +69,10 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
 
     Output columns: the input columns, then ``long_enough`` (at least 25 fields),
     ``year, month, iata_code, origin, dest, distance, arrival_delay, cancelled_text,
-    cancelled, reason``. Columns a query does not use are pruned by the optimizer.
+    cancelled, reason, cancel_reason`` (``""`` when absent), the minutes of each of
+    :data:`DELAY_CAUSES` (NULL when absent or invalid), and ``fields``, the split line for
+    :func:`text_at` and :func:`number_at`. Columns a query does not use are pruned by the
+    optimizer.
 
     The line is split once into at most 26 pieces, keeping trailing empty fields,
     which leaves fields 0 to 24 unchanged. A line whose field 24 is non-empty has at
@@ -102,9 +114,30 @@ def parse_flight_lines(lines: DataFrame) -> DataFrame:
         cancelled_text.alias("cancelled_text"),
         flag_to_boolean(cancelled_text).alias("cancelled"),
         reason.alias("reason"),
+        F.coalesce(strip_quotes(_field_at(raw, CANCEL_REASON)), F.lit("")).alias("cancel_reason"),
+        *[int_or_null(strip_quotes(_field_at(raw, i))).alias(name) for name, i in DELAY_CAUSES.items()],
+        raw.alias("fields"),
     )
 
 
+def _field_at(fields: Column, index: int) -> Column:
+    """A field of a line split into its first 25 fields and the rest of its text."""
+    if index < MIN_FIELDS:
+        return F.get(fields, index)
+    rest = F.rtrim(F.get(fields, MIN_FIELDS), F.lit(","))
+    return F.get(F.split(rest, split_pattern(",")), index - MIN_FIELDS)
+
+
+def text_at(index: int) -> Column:
+    """The text of a field of accepted flights without double quotes, NULL when absent."""
+    return strip_quotes(_field_at(F.col("fields"), index))
+
+
+def number_at(index: int) -> Column:
+    """The integer in a field of accepted flights, NULL when absent, empty or invalid."""
+    return int_or_null(F.nullif(text_at(index), F.lit("")))
+
+
 def accepted_flights(parsed: DataFrame) -> DataFrame:
     """Accepted lines of :func:`parse_flight_lines`, with every parsed column kept.
 
@@ -158,17 +191,3 @@ def flight_cancel_flags(lines: DataFrame) -> DataFrame:
     return parsed.where(F.col("long_enough")).select(
         "line_id", F.col("cancelled_text").alias("flag_text"), "cancelled"
     )
-
-
-def with_cause_fields(flights: DataFrame) -> DataFrame:
-    """Add ``cancel_reason`` (field 25, ``""`` when absent) and the five delay-cause
-    minutes (fields 26 to 30, read by the integer rule, NULL when absent or invalid).
-
-    These fields lie past the part of the line the parser splits, so the line is
-    split again here; only jobs that need the causes pay for it.
-    """
-    f = F.col("_all")
-    split = bind_columns(flights, _all=split_fields("line", ","))
-    causes = [int_or_null(strip_quotes(F.get(f, i))).alias(name) for name, i in DELAY_CAUSES.items()]
-    reason = F.coalesce(strip_quotes(F.get(f, CANCEL_REASON)), F.lit("")).alias("cancel_reason")
-    return split.select(*flights.columns, reason, *causes)

@@ -69,10 +69,20 @@ CASES = {
     "delay_cause_minutes": q.DELAY_CAUSE_MINUTES,
     "airline_ranking_by_origin": q.AIRLINE_RANKING_BY_ORIGIN,
     "carrier_delay_distribution": q.CARRIER_DELAY_DISTRIBUTION,
+    "airline_ranking_history": q.AIRLINE_RANKING_HISTORY,
+    "current_flights": q.CURRENT_FLIGHTS,
+    "missed_connections": q.MISSED_CONNECTIONS,
     "kpi_table_export": q.KPI_TABLE_EXPORT,
     "ranking_report_lines": q.RANKING_REPORT_LINES,
 }
 
+# Results that add up fractions; the order of adding changes their last digits.
+SUMMED_FRACTIONS = {
+    "route_adjusted_airline_ranking": q.ROUTE_ADJUSTED_AIRLINE_RANKING,
+    "ranking_confidence": q.RANKING_CONFIDENCE,
+    "schedule_padding": q.SCHEDULE_PADDING,
+}
+
 TABLES = ("flight_lines", "airline_lines", "kpi_lines", "load_log")
 
 
@@ -90,3 +100,14 @@ def test_job_matches_sql(spark, folder, name):
     got = getattr(jobs, name)(spark, d).collect()
     want = duckdb_rows(d, CASES[name])
     assert as_multiset(got) == as_multiset(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(SUMMED_FRACTIONS))
+def test_job_matches_sql_to_nine_digits(spark, folder, name):
+    def rounded(rows):
+        return as_multiset([[float(f"{v:.9g}") if isinstance(v, float) else v for v in r] for r in rows])
+
+    d = data_dir(folder)
+    got = getattr(jobs, name)(spark, d).collect()
+    assert rounded(got) == rounded(duckdb_rows(d, SUMMED_FRACTIONS[name]))

@@ -1,18 +1,20 @@
 """Incremental loading of flight files into a stored per-code totals table.
 
-The store is a folder of immutable versions plus a commit log::
-
-    <store>/v00000001-<attempt>/totals/   per-code totals after version 1 (Parquet)
-    <store>/v00000001-<attempt>/files/    the source files loaded by version 1
-    <store>/_commits/                     one row per committed version (append-only)
-
-A merge reads the latest committed version, adds the new totals (codes present in
-both get both sums added, new codes are inserted, the others keep their row), writes
-the next version into a folder of its own and only then appends a commit row naming
-that folder. A crash before the commit leaves a folder no commit names; readers never
-see it and nothing overwrites it, so a version is either fully there or absent. Because
-each version also records the files it loaded, a file is never loaded twice, even if the
-load journal missed a commit entry.
+The store is a folder of immutable tables plus a commit log::
+
+    <store>/batches/attempt=<id>/   totals per file and code of the files that one merge adds
+    <store>/totals/attempt=<id>/    per-code totals after that merge
+    <store>/files/attempt=<id>/     the source files that it added
+    <store>/_commits/<version>      a small file that names the merge which made this version
+
+A merge reads the latest version, adds the totals of new files (codes present in both get
+both sums added, new codes are inserted, the others keep their row), writes the result under
+an id of its own and then creates the file of the next version. That file appears whole or
+not at all, and only once. A merge that stops before leaves tables that no version names:
+readers never see them and nothing stands in the way of the next merge. If another merge was
+faster, the batch is merged again on top of that one, without reading its lines again.
+Because the store knows its files, none is ever loaded twice, even if the load journal missed
+a commit entry.
 
 The load journal (``load_log``-shaped: ``entry_id, run_id, source_file, status,
 logged_at``) records ``started``/``failed``/``committed`` per file. A resumed load
@@ -32,78 +34,84 @@ from pyspark.sql import functions as F
 from tarmac.functions.text import utc_wall_clock
 from tarmac.operators.aggregates import carrier_totals, merge_totals
 from tarmac.sources.flights import accepted_flights, parse_flight_lines
+from tarmac.sources.sinks import create_once
 from tarmac.sources.tables import LOAD_LOG_SCHEMA
 
 TOTALS_SCHEMA = "iata_code STRING, total_delay BIGINT, total_distance BIGINT"
-COMMITS_SCHEMA = "version BIGINT, folder STRING, committed_at TIMESTAMP"
 FILES_SCHEMA = "source_file STRING"
 COMMITTED = "committed"
 STARTED = "started"
 
 
-def _commits(spark: SparkSession, store: str) -> DataFrame | None:
+def _commits(spark: SparkSession, store: str) -> DataFrame:
+    """``version, attempt`` of every version of the store."""
     try:
-        return spark.read.schema(COMMITS_SCHEMA).parquet(f"{store.rstrip('/')}/_commits")
+        names = spark.read.text(f"{store.rstrip('/')}/_commits")
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], "version BIGINT, attempt STRING")
+    return names.select(F.col("_metadata.file_name").cast("bigint").alias("version"), F.col("value").alias("attempt"))
 
 
-def _committed_folders(spark: SparkSession, store: str) -> list[tuple[int, str]]:
-    """``(version, folder)`` of every committed version, oldest first (one per merge)."""
-    commits = _commits(spark, store)
-    if commits is None:
-        return []
-    return sorted((int(r["version"]), r["folder"]) for r in commits.select("version", "folder").collect())
+def _latest(spark: SparkSession, store: str) -> tuple[int, str | None]:
+    latest = _commits(spark, store).agg(F.max(F.struct("version", "attempt"))).first()[0]
+    return (latest["version"], latest["attempt"]) if latest else (0, None)
 
 
 def latest_version(spark: SparkSession, store: str) -> int:
-    """The highest committed version of the store, 0 when nothing is committed."""
-    folders = _committed_folders(spark, store)
-    return folders[-1][0] if folders else 0
+    """The highest version of the store, 0 when nothing is committed."""
+    return _latest(spark, store)[0]
 
 
-def read_totals(spark: SparkSession, store: str) -> DataFrame:
-    """The stored totals of the latest committed version (empty before the first)."""
-    folders = _committed_folders(spark, store)
-    if not folders:
+def _totals_after(spark: SparkSession, store: str, attempt: str | None) -> DataFrame:
+    if attempt is None:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{folders[-1][1]}/totals")
+    return spark.read.schema(TOTALS_SCHEMA).parquet(f"{store.rstrip('/')}/totals/attempt={attempt}")
+
+
+def read_totals(spark: SparkSession, store: str) -> DataFrame:
+    """The stored totals of the latest version (empty before the first)."""
+    return _totals_after(spark, store, _latest(spark, store)[1])
 
 
 def loaded_files(spark: SparkSession, store: str) -> DataFrame:
-    """Source files loaded by any committed version: ``source_file``."""
-    folders = _committed_folders(spark, store)
-    if not folders:
+    """Source files that the store's versions have loaded: ``source_file``."""
+    if not latest_version(spark, store):
         return spark.createDataFrame([], FILES_SCHEMA)
-    return spark.read.schema(FILES_SCHEMA).parquet(*[f"{folder}/files" for _, folder in folders])
+    files = spark.read.schema(f"{FILES_SCHEMA}, attempt STRING").parquet(f"{store.rstrip('/')}/files")
+    return files.join(_commits(spark, store), "attempt", "left_semi").select("source_file")
 
 
-def merge_into_store(spark: SparkSession, store: str, new_totals: DataFrame, files: DataFrame) -> int:
-    """Merge per-code totals into the store as a new version; returns that version.
+def merge_into_store(spark: SparkSession, store: str, lines: DataFrame, files: DataFrame | None = None) -> int:
+    """Merge the totals of delivered files into the store; returns its version then.
 
-    ``files`` lists the source files the new totals cover. The merged table is
-    written to a new folder before the commit row, so a reader never sees a
-    half-merged version. Each version has a commit folder of its own that is never
-    overwritten: of two merges at once the later one fails and can be run again.
+    Of the files in ``lines`` those are merged that ``files`` lists (by default all) and that
+    the store doesn't hold yet. Lines are reduced to totals per file and code before file
+    lists come in, so no line passes a shuffle, however long the lists are. Without anything
+    new the store stays as it is.
     """
-    current = latest_version(spark, store)
-    merged = merge_totals(read_totals(spark, store), new_totals)
-    target = f"{store.rstrip('/')}/v{current + 1:08d}-{uuid.uuid4().hex}"
-    merged.write.parquet(f"{target}/totals")
-    files.select("source_file").distinct().write.parquet(f"{target}/files")
-    (
-        spark.createDataFrame([(target,)], "folder STRING")
-        .withColumn("committed_at", F.current_timestamp())
-        .write.mode("error")
-        .parquet(f"{store.rstrip('/')}/_commits/version={current + 1}")
-    )
-    return current + 1
-
-
-def totals_of_files(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Per-code totals over the lines of the listed source files only."""
-    chosen = lines.join(files.select("source_file").distinct(), "source_file", "left_semi")
-    return carrier_totals(accepted_flights(parse_flight_lines(chosen)))
+    store = store.rstrip("/")
+    batch = f"{store}/batches/attempt={uuid.uuid4().hex}"
+    flights = accepted_flights(parse_flight_lines(lines))
+    totals = carrier_totals(flights, by=("source_file", "iata_code"))
+    # Files without a counted flight are loaded too.
+    every_file = lines.select("source_file").distinct()
+    totals = every_file.join(totals, "source_file", "left")
+    if files is not None:
+        totals = totals.join(files.select("source_file"), "source_file", "left_semi")
+    totals.write.parquet(batch)
+    while True:
+        version, current = _latest(spark, store)
+        new = spark.read.schema(f"{FILES_SCHEMA}, {TOTALS_SCHEMA}").parquet(batch)
+        new = new.join(loaded_files(spark, store), "source_file", "left_anti")
+        if new.isEmpty():
+            return version
+        attempt = uuid.uuid4().hex
+        counted = new.where("total_delay IS NOT NULL")
+        merged = merge_totals(_totals_after(spark, store, current), counted)
+        merged.write.parquet(f"{store}/totals/attempt={attempt}")
+        new.select("source_file").distinct().write.parquet(f"{store}/files/attempt={attempt}")
+        if create_once(spark, f"{store}/_commits/{version + 1:08d}", attempt):
+            return version + 1
 
 
 def upsert_by_arrival(spark: SparkSession, lines: DataFrame, store: str, cutoff: str) -> DataFrame:
@@ -111,19 +119,14 @@ def upsert_by_arrival(spark: SparkSession, lines: DataFrame, store: str, cutoff:
     delivered at or after it; returns the stored table after the merge.
 
     Files that the store holds already are left out, so a second call, or one after a
-    stop between the two merges, counts every file once.
-
-    Every line of a file carries the file's delivery time, so each batch is a row
-    filter on ``arrived_at`` that reaches the Parquet scan. A fresh store needs no join
-    with a file list.
+    stop between the two merges, counts every file once. Every line of a file carries the
+    file's delivery time, so each batch is a row filter on ``arrived_at`` that reaches the
+    Parquet scan.
     """
     at = F.col("arrived_at")
     bound = F.lit(cutoff).cast("timestamp_ntz")
     for batch in (lines.where(at < bound), lines.where(at >= bound)):
-        if latest_version(spark, store):
-            batch = batch.join(loaded_files(spark, store).distinct(), "source_file", "left_anti")
-        totals = carrier_totals(accepted_flights(parse_flight_lines(batch)))
-        merge_into_store(spark, store, totals, batch.select("source_file").distinct())
+        merge_into_store(spark, store, batch)
     return read_totals(spark, store)
 
 
@@ -180,10 +183,13 @@ def resume_load(spark: SparkSession, lines: DataFrame, journal_path: str, store:
     """
     journal = read_journal(spark, journal_path)
     done = journal.where(F.col("status") == COMMITTED).select("source_file").unionByName(loaded_files(spark, store))
-    pending = lines.select("source_file").distinct().join(done, "source_file", "left_anti")
-    pending = pending.checkpoint(eager=True)
-    if not pending.isEmpty():
-        merge_into_store(spark, store, totals_of_files(lines, pending), pending)
+    delivered = lines.groupBy("source_file").agg(F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last"))
+    pending = delivered.join(done, "source_file", "left_anti").checkpoint(eager=True)
+    first, last = pending.agg(F.min("first"), F.max("last")).first()
+    if first is not None:
+        # The Parquet scan skips what arrived outside the time of the pending files.
+        in_time = lines.where(F.col("arrived_at").between(*[F.lit(t).cast("timestamp_ntz") for t in (first, last)]))
+        merge_into_store(spark, store, in_time, pending)
     unjournaled = loaded_files(spark, store).join(
         journal.where(F.col("status") == COMMITTED).select("source_file"), "source_file", "left_anti"
     )

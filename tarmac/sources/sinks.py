@@ -7,6 +7,9 @@ without quoting or escaping, so a name holding a tab or comma is written as is.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,3 +76,28 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     body = F.regexp_replace("value", "\n$", "")
     exploded = files.select(F.posexplode(F.split(body, "\n")).alias("pos", "line"))
     return exploded.select((F.col("pos") + 1).cast("int").alias("line_no"), "line").orderBy("line_no")
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file unless it exists; whether this call created it.
+
+    The text is written under another name and then moved, so a stop leaves the whole file
+    or none, and of several calls at once one wins. The file system refuses to move onto an
+    existing file; HDFS checks and moves in one step.
+    """
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop = jvm.org.apache.hadoop.fs
+    target = hadoop.Path(path)
+    part = hadoop.Path(target.getParent(), f".{uuid.uuid4().hex}")
+    stream = target.getFileSystem(conf).create(part)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        hadoop.FileContext.getFileContext(target.toUri(), conf).rename(part, target, no_options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" not in error.java_exception.getClass().getName():
+            raise
+        target.getFileSystem(conf).delete(part, False)
+        return False
+    return True

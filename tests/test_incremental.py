@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac.operators.aggregates import carrier_totals
@@ -53,7 +54,7 @@ def test_resume_loads_each_file_once_and_rerun_changes_nothing(spark):
     )
     log.write.parquet(journal)
     done = log.where(F.col("status") == "committed").select("source_file").distinct()
-    incremental.merge_into_store(spark, store, incremental.totals_of_files(lines, done), done)
+    incremental.merge_into_store(spark, store, lines, done)
     pending = incremental.pending_files(lines, log)
     assert sorted((r["source_file"], r["line_count"], r["started_count"]) for r in pending.collect()) == [
         ("f2.csv", 2, 1), ("f3.csv", 2, 0)
@@ -73,6 +74,51 @@ def test_store_commit_without_journal_entry_is_not_loaded_twice(spark):
     journal, store = f"{work}/journal", f"{work}/store"
     spark.createDataFrame([], LOAD_LOG_SCHEMA).write.parquet(journal)
     f1 = spark.createDataFrame([("f1.csv",)], "source_file STRING")
-    incremental.merge_into_store(spark, store, incremental.totals_of_files(lines, f1), f1)
+    incremental.merge_into_store(spark, store, lines, f1)
     got = totals_of(incremental.resume_load(spark, lines, journal, store))
     assert got == totals_of(carrier_totals(fl.ingest_flights(lines)))
+
+
+class Stop(Exception):
+    """Stands for a lost driver."""
+
+
+@pytest.mark.parametrize("step", ["before the tables", "before the commit", "within the commit", "after the commit"])
+def test_a_merge_that_stopped_can_be_run_again(spark, monkeypatch, step):
+    lines = delivered(spark)
+    store = tempfile.mkdtemp(prefix="tarmac-store-") + "/s"
+    incremental.merge_into_store(spark, store, lines.where("source_file = 'f1.csv'"))
+
+    create_once = incremental.create_once
+
+    def stop(*args):
+        if step == "within the commit":
+            with open(f"{store}/_commits/.half", "w") as half:
+                half.write("00")
+        if step == "after the commit":
+            create_once(*args)
+        raise Stop
+
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, "merge_totals" if step == "before the tables" else "create_once", stop)
+        with pytest.raises(Stop):
+            incremental.merge_into_store(spark, store, lines)
+    incremental.merge_into_store(spark, store, lines)
+    assert totals_of(incremental.read_totals(spark, store)) == totals_of(carrier_totals(fl.ingest_flights(lines)))
+    assert incremental.latest_version(spark, store) == 2
+
+
+def test_of_two_merges_at_once_neither_is_lost(spark, monkeypatch):
+    lines = delivered(spark)
+    store = tempfile.mkdtemp(prefix="tarmac-store-") + "/s"
+    create_once, rivals = incremental.create_once, ["f2.csv", "f1.csv"]
+
+    def after_a_rival(spark, path, text):
+        if rivals:
+            incremental.merge_into_store(spark, store, lines.where(F.col("source_file") == rivals.pop()))
+        return create_once(spark, path, text)
+
+    monkeypatch.setattr(incremental, "create_once", after_a_rival)
+    incremental.merge_into_store(spark, store, lines.where("source_file != 'f2.csv'"))
+    assert totals_of(incremental.read_totals(spark, store)) == totals_of(carrier_totals(fl.ingest_flights(lines)))
+    assert incremental.latest_version(spark, store) == 3

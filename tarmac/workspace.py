@@ -18,6 +18,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+#: Folders handed out by :func:`fresh_dir` since this program started.
+_FRESH: set[str] = set()
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session; see the module docstring."""
@@ -36,4 +39,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path ``<shared>/tarmac/<name>/<unique id>`` (not created)."""
-    return f"{shared_dir(spark)}/tarmac/{name}/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/tarmac/{name}/{uuid.uuid4().hex}"
+    _FRESH.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder of :func:`fresh_dir` that nothing reads any more.
+
+    Any other path is refused, so no data is deleted that this program didn't write.
+    """
+    if path not in _FRESH:
+        raise ValueError(f"{path} wasn't made by this program")
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _FRESH.remove(path)

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from tarmac.workspace import CHECKPOINT_DIR, fresh_dir, shared_dir
+import os
+
+import pytest
+
+from tarmac.workspace import CHECKPOINT_DIR, discard, fresh_dir, shared_dir
 
 
 def test_fresh_dirs_live_under_the_shared_folder_and_differ(spark):
@@ -12,3 +16,14 @@ def test_fresh_dirs_live_under_the_shared_folder_and_differ(spark):
     assert first != second
     assert first.startswith(f"{base.rstrip('/')}/tarmac/job/") and second.startswith(f"{base.rstrip('/')}/tarmac/job/")
     assert spark.sparkContext.getCheckpointDir() is not None
+
+
+def test_only_own_folders_are_discarded(spark, tmp_path):
+    path = fresh_dir(spark, "job")
+    spark.range(3).write.parquet(path)
+    discard(spark, path)
+    assert not os.path.exists(path)
+    for other in (path, str(tmp_path), shared_dir(spark)):
+        with pytest.raises(ValueError):
+            discard(spark, other)
+    assert tmp_path.exists()

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.workspace import fresh_dir
+from tarmac.workspace import discard, fresh_dir
 
 #: A word is a run of anything but space, tab, line feed, vertical tab, form feed and
 #: carriage return. ``bytes.split()`` cuts UTF-8 text at exactly these.
@@ -20,6 +22,34 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLICE = 64
 
 
+#: Tables that :func:`materialise` wrote within the current :func:`scratch` block.
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Deletes the tables that :func:`materialise` writes within the block when it ends.
+
+    What the block returns must have been written elsewhere by then.
+    """
+    paths: list[str] = []
+    token = _scratch.set(paths)
+    try:
+        yield
+    finally:
+        _scratch.reset(token)
+        for path in paths:
+            discard(spark, path)
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def materialise(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back.
 
@@ -27,6 +57,8 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     from a lineage that a lost executor would have to repeat.
     """
     path = fresh_dir(df.sparkSession, name)
+    if (paths := _scratch.get()) is not None:
+        paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -51,10 +83,6 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, SLICE)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def byte_level_vocabulary(tokenizer_json: str) -> dict[bytes, int]:
     """The entries of a byte-level vocabulary as bytes, with their ids.
 

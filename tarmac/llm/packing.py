@@ -149,14 +149,22 @@ def pack_documents(
     Returns the columns of :func:`tokenized_pieces` with ``sequence_id`` and ``offset``,
     the piece's place in it. A sequence has no gaps: the offset of each piece is the sum of
     the lengths before it. An empty or NULL text is a piece of one end-of-text id. Rows
-    with equal or no ``doc_id`` are packed like others. Other columns are ignored.
+    with equal or no ``doc_id`` are packed like others, but no sequence gets two copies of a
+    piece: first copies are packed together, then second ones, and so on. Other columns are
+    ignored.
     """
     groups = max(1, -(-docs.count() // GROUP_ROWS))
     pieces = tokenized_pieces(docs, tokenizer_json, sequence_tokens, keep_ids)
 
     def pack(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["doc_id", "piece", "ids_crc32"], ignore_index=True)
-        number, rows["offset"] = place_by_squares(rows["length"].to_numpy(), sequence_tokens)
+        copy = rows.groupby(["doc_id", "piece", "ids_crc32"], dropna=False).cumcount().to_numpy()
+        number, offset, made = *np.zeros((2, len(rows)), np.int64), 0
+        for at in np.split(np.argsort(copy, kind="stable"), np.cumsum(np.bincount(copy))[:-1]):
+            placed, offset[at] = place_by_squares(rows["length"].to_numpy()[at], sequence_tokens)
+            number[at] = placed + made
+            made += placed.max() + 1
+        rows["offset"] = offset
         rows["sequence_id"] = (rows.pop("_group").to_numpy(np.int64) << 32) + number
         return rows
 

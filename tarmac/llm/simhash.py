@@ -67,14 +67,19 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the text's fingerprint as a signed 64-bit integer, for every row."""
+    """``doc_id``, a hash of the text and its fingerprint, for every row.
+
+    The fingerprint is a signed 64-bit integer.
+    """
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            found = np.array([fingerprint(t, shingle_words) for t in batch.column(1).to_pylist()], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            found = np.array([fingerprint(t, shingle_words) for t in batch.column("text").to_pylist()], np.uint64)
+            columns = [batch.column("doc_id"), batch.column("text_hash"), pa.array(found.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(compute, "doc_id long, fingerprint long")
+    texts = docs.select("doc_id", F.xxhash64(text_or_empty()).alias("text_hash"), text_or_empty().alias("text"))
+    return texts.mapInArrow(compute, "doc_id long, text_hash long, fingerprint long")
 
 
 def bit_pairs(prints: DataFrame) -> tuple[int, np.ndarray]:
@@ -188,38 +193,48 @@ def near_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return probe.join(index, same & (F.col("a") < F.col("b")) & near).select("a", "b")
 
 
+#: What puts the documents of a group in order: those with an id first, by id and text.
+_ORDER = ["isnull(doc_id) AS no_id", "doc_id", "text_hash"]
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``docs``.
+    """``doc_id, text_hash, fingerprint, component_id, kept`` for every row of ``docs``.
 
     ``component_id`` is the least ``doc_id`` that can be reached over links between
     documents whose fingerprints differ in at most ``max_bits`` bits, the document itself
     included. NULL and empty texts have fingerprint 0 and are linked like any other. A
-    NULL ``doc_id`` is never a ``component_id`` unless its group has no other. Other
+    NULL ``doc_id`` is never a ``component_id`` unless its group has no other. ``kept`` marks
+    the document with that id. If several texts of the group share it, the one with the
+    least ``text_hash`` is marked, and only rows that repeat both are marked together. Other
     columns are ignored.
     """
     prints = materialise(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = materialise(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct_fingerprints")
+    distinct = materialise(prints.groupBy("fingerprint").agg(F.min(F.struct(*map(F.expr, _ORDER))).alias("first")), "distinct_fingerprints")
     components = connected_components(near_fingerprints(distinct, max_bits))
     linked = components.join(distinct, F.col("node") == F.col("fingerprint"))
-    least = linked.groupBy("component").agg(F.min("first_id").alias("least_id"))
-    of_print = components.join(least, "component").select(F.col("node").alias("_node"), "least_id")
+    least = linked.groupBy("component").agg(F.min("first").alias("least"))
+    of_print = components.join(least, "component").select(F.col("node").alias("_node"), "least")
     # Written, so that Spark can split the partition of a fingerprint with many documents.
     of_print = materialise(
         distinct.join(of_print, F.col("fingerprint") == F.col("_node"), "left").select(
-            F.col("fingerprint").alias("_fingerprint"), F.coalesce("least_id", "first_id").alias("component_id")
+            F.col("fingerprint").alias("_fingerprint"), F.coalesce("least", "first").alias("_least")
         ),
         "fingerprint_components",
     )
-    return prints.join(of_print, F.col("fingerprint") == F.col("_fingerprint")).select("doc_id", "fingerprint", "component_id")
+    grouped = prints.join(of_print, F.col("fingerprint") == F.col("_fingerprint"))
+    kept = F.col("doc_id").eqNullSafe(F.col("_least.doc_id")) & (F.col("text_hash") == F.col("_least.text_hash"))
+    return grouped.select("doc_id", "text_hash", "fingerprint", F.col("_least.doc_id").alias("component_id"), kept.alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each group of near duplicates: the least ``doc_id``.
 
-    Rows are told apart by ``doc_id``: rows that share one stay or go together, and rows
-    without one stay. All columns are kept, whatever their names.
+    Rows are told apart by ``doc_id`` and text, so an id that stands on several texts costs
+    none of them but the near copies, and rows without an id are treated like others. Rows
+    that repeat both stay or go together. All columns are kept, whatever their names.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    dropped = groups.groupBy(F.col("doc_id").alias("_dropped_id")).agg(F.min("component_id").alias("_kept_id"))
-    dropped = materialise(dropped.where("_dropped_id != _kept_id").select("_dropped_id"), "near_duplicates")
-    return docs.join(dropped, docs["doc_id"] == F.col("_dropped_id"), "left_anti")
+    dropped = groups.where("NOT kept").select(F.col("doc_id").alias("_dropped_id"), F.col("text_hash").alias("_dropped_text"))
+    dropped = materialise(dropped.distinct(), "near_duplicates")
+    same = docs["doc_id"].eqNullSafe(F.col("_dropped_id")) & (F.xxhash64(text_or_empty(docs["text"])) == F.col("_dropped_text"))
+    return docs.join(dropped, same, "left_anti")

@@ -2,9 +2,10 @@
 
 A fingerprint holds every shingle hash of a text below a fixed fraction of the hash range.
 Texts of any length are sampled at the same rate, so the share of one fingerprint found in
-another estimates how much of a short text a long one contains, and the fingerprint of
-joined texts is the union of theirs. Texts too short to have hashes below the bound keep
-their least ones, up to :data:`LEAST_HASHES`.
+another estimates how much of a short text a long one contains, and fingerprints of texts
+merge into that of all their shingles. Texts too short to have :data:`LEAST_HASHES` hashes
+below the bound keep their least ones, up to that number. Two fingerprints are compared as
+far as both are complete.
 
 Everything is built from DataFrame functions.
 """
@@ -16,18 +17,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import text_or_empty
+from tarmac.llm.common import materialise, text_or_empty
 
 SHINGLE_WORDS = 5
 #: Hashes are signed 64-bit integers; those below the bound are an eighth of them.
 BOUND = -(1 << 63) + (1 << 61)
 LEAST_HASHES = 16
 
-#: Documents that are put in order together, how many parts their ids are cut into before
-#: that, and the most such groups, which bounds the table of their first documents.
+#: Documents that are put in order together, and the most such groups, which bounds the
+#: list of where they end.
 GROUP_ROWS = 2000
-ID_PARTS = 64
-MAX_GROUPS = 1 << 20
+MAX_GROUPS = 1 << 14
+#: Group ends that are looked through at a time.
+CHUNK = 128
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -48,25 +50,48 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(h) - (shingle_words - 1), F.lit(1)))
         return F.transform(starts, lambda i: F.xxhash64(F.slice(h, i, shingle_words)))
 
-    def least(h: Column) -> Column:
-        below = F.size(F.filter(h, lambda x: x < BOUND))
-        return F.slice(h, 1, F.greatest(below, F.lit(LEAST_HASHES)))
+    return _let(F.sort_array(F.array_distinct(_let(hashes, shingles))), _least)
 
-    return _let(F.sort_array(F.array_distinct(_let(hashes, shingles))), least)
+
+def _least(hashes: Column) -> Column:
+    """Of sorted hashes those that a sketch keeps."""
+    below = F.size(F.filter(hashes, lambda x: x < BOUND))
+    return F.slice(hashes, 1, F.greatest(below, F.lit(LEAST_HASHES)))
+
+
+def merge(a: Column, b: Column) -> Column:
+    """The sketch of all shingles of two texts, from their sketches."""
+    return _let(F.sort_array(F.array_union(a, b)), _least)
+
+
+def _compared(a: Column, b: Column, share: Callable[[Column, Column], Column]) -> Column:
+    """``share`` of the hashes of two sketches up to where both are complete."""
+
+    def reach(h: Column) -> Column:
+        # A sketch of fewer hashes holds all that its text has.
+        return F.when(F.size(h) < LEAST_HASHES, F.lit((1 << 63) - 1)).otherwise(F.greatest(F.lit(BOUND), F.element_at(h, -1)))
+
+    def within(up_to: Column) -> Column:
+        return share(F.filter(a, lambda x: x <= up_to), F.filter(b, lambda x: x <= up_to))
+
+    return _let(F.least(reach(a), reach(b)), within)
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The estimated share of common shingles among all of two texts, from 0 to 1."""
-    reach = lambda h: F.greatest(F.lit(BOUND), F.element_at(h, -1))
-    # Beyond the reach of either sketch a hash may be missing from it.
-    up_to = F.least(reach(a), reach(b))
-    size = lambda h: _let(up_to, lambda bound: F.size(F.filter(h, lambda x: x <= bound)))
-    return F.try_divide(size(F.array_intersect(a, b)), size(F.array_union(a, b)))
+    """The estimated share of common shingles among all of two texts, from 0 to 1.
+
+    Exact for texts of fewer than :data:`LEAST_HASHES` shingles.
+    """
+    return _compared(a, b, lambda x, y: F.size(F.array_intersect(x, y)) / F.size(F.array_union(x, y)))
 
 
 def containment(a: Column, b: Column) -> Column:
-    """The estimated share of the shingles of text ``a`` that text ``b`` has, from 0 to 1."""
-    return F.size(F.array_intersect(a, b)) / F.size(a)
+    """The estimated share of the shingles of text ``a`` that text ``b`` has, from 0 to 1.
+
+    The texts can differ in length by any factor. NULL if ``a`` has no hash as far as both
+    sketches are complete, which happens to short texts only.
+    """
+    return _compared(a, b, lambda x, y: F.try_divide(F.size(F.array_intersect(x, y)), F.size(x)))
 
 
 def to_text(hashes: Column) -> Column:
@@ -74,51 +99,54 @@ def to_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda x: F.lpad(F.lower(F.hex(x)), 16, "0")), "")
 
 
-def _id_groups(docs: DataFrame) -> Column:
-    """A group number that rises with ``doc_id``, with about :data:`GROUP_ROWS` rows each.
+def _order_key(doc_id: Column, text: Column) -> Column:
+    """Text that sorts like ``doc_id``, NULL first, and rows that share one by a hash."""
+
+    def digits(number: Column) -> Column:
+        return F.lpad(F.hex(number.bitwiseXOR(F.lit(-(1 << 63)))), 16, "0")
+
+    return F.concat(F.when(doc_id.isNull(), "").otherwise(digits(doc_id)), F.lit("."), digits(F.xxhash64(text)))
 
-    Quantiles cut the ids into parts with equally many rows, and each part is cut at even
-    distances. Uneven ids make groups uneven and change nothing else.
-    """
-    cuts = [i / ID_PARTS for i in range(ID_PARTS + 1)]
-    rows, cuts = docs.agg(F.count("*"), F.percentile_approx("doc_id", cuts)).first()
-    cuts = sorted({*(cuts or [0])})
-    steps = max(1, min(rows // (GROUP_ROWS * ID_PARTS) + 1, MAX_GROUPS // ID_PARTS))
-    part = F.greatest(F.size(F.filter(F.lit(cuts), lambda cut: cut <= F.col("doc_id"))), F.lit(1))
-    start = F.element_at(F.lit(cuts), part)
-    end = F.element_at(F.lit([*cuts[1:], cuts[-1] + 1]), part)
-    step = F.floor((F.col("doc_id") - start) / (end - start) * steps)
-    step = F.least(F.greatest(step, F.lit(0)), F.lit(steps - 1))
-    return F.coalesce(part * F.lit(steps).cast("long") + step, F.lit(-1))
+
+def _group_ends(keys: DataFrame) -> list[str]:
+    """The greatest key of each group, in order; groups have about :data:`GROUP_ROWS` rows."""
+    groups = min(MAX_GROUPS, -(-keys.count() // GROUP_ROWS))
+    dealt = keys.repartitionByRange(max(1, groups), "_key").groupBy(F.spark_partition_id())
+    return sorted(row[1] for row in dealt.agg(F.max("_key")).collect())
+
+
+def _group_of(key: Column, ends: list[str]) -> Column:
+    """The number of group ends below a key, found in two steps."""
+    chunks = [ends[i : i + CHUNK] for i in range(0, len(ends), CHUNK)]
+    below = lambda listed: F.size(F.filter(listed, lambda end: end < key))
+    chunk = below(F.lit([c[-1] for c in chunks]))
+    return chunk * CHUNK + below(F.get(F.array(*map(F.lit, chunks)), chunk))
 
 
 def with_next_document(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``hashes``, with the next document's as ``next``.
 
     The next document is the one with the next lower ``doc_id``; after the least comes the
-    greatest again. A NULL ``doc_id`` is the least. Each text is shuffled once: documents
-    are grouped by ranges of ids, and the first one of each group also goes to the group
-    before, whose last document it follows.
+    greatest again. A NULL ``doc_id`` is the least, and rows that share an id follow each
+    other in an order that depends on their texts. Each text is shuffled once: documents are
+    grouped by ranges of ids with equally many rows, and the first one of each group also
+    goes to the group above, whose last document it follows.
     """
     rows = docs.select("doc_id", text_or_empty().alias("text"))
-    rows = rows.withColumn("_group", _id_groups(docs))
-    firsts = rows.groupBy("_group").agg(F.max("doc_id").alias("_first_id"))
-    upwards = Window.orderBy("_group")
-    firsts = firsts.select(
-        F.col("_group").alias("_of"),
-        "_first_id",
-        F.coalesce(F.lead("_group").over(upwards), F.min("_group").over(Window.partitionBy(F.lit(0)))).alias("_also_in"),
-    )
-    first = (rows["_group"] == firsts["_of"]) & rows["doc_id"].eqNullSafe(firsts["_first_id"])
-    rows = rows.withColumn("hashes", sketch(F.col("text"))).join(F.broadcast(firsts), first, "left")
+    key = _order_key(F.col("doc_id"), F.col("text"))
+    ends = _group_ends(materialise(rows.select(key.alias("_key")), "document_order")) or [""]
+    rows = rows.withColumn("hashes", sketch(F.col("text"))).withColumn("_key", key)
+    group = _group_of(F.col("_key"), ends)
+    rows = rows.withColumn("_group", group).withColumn("_first", F.get(F.lit(ends), group) == F.col("_key"))
+    above = (F.col("_group") + 1) % len(ends)
     places = F.array_compact(
         F.array(
             F.struct(F.col("_group").alias("group"), F.lit(False).alias("guest")),
-            F.when(F.col("_also_in").isNotNull(), F.struct(F.col("_also_in").alias("group"), F.lit(True).alias("guest"))),
+            F.when(F.col("_first"), F.struct(above.alias("group"), F.lit(True).alias("guest"))),
         )
     )
-    rows = rows.select("doc_id", "text", "hashes", F.explode(places).alias("_place"))
-    order = Window.partitionBy("_place.group").orderBy("_place.guest", F.col("doc_id").desc_nulls_last(), F.xxhash64("text"))
+    rows = rows.select("doc_id", "text", "hashes", "_key", F.explode(places).alias("_place"))
+    order = Window.partitionBy("_place.group").orderBy("_place.guest", F.col("_key").desc())
     following = F.lead(F.struct("text", "hashes")).over(order)
     return rows.withColumn("next", following).where("NOT _place.guest").select("doc_id", "text", "hashes", "next")
 

@@ -29,11 +29,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import shuffle_partitions, slices, text_or_empty
+from tarmac.llm.common import slices, text_or_empty
 from tarmac.llm.suffix_merge import decode_run, front_code, merge_runs
 
 WINDOW = 50
 ANCHOR = 20
+#: Characters of text that make up one part, about. A task holds one part at a time.
+PART_CHARS = 1 << 24
 #: Anchors that a task gathers before it passes their hashes on.
 GATHERED = 1 << 19
 _ODD, _MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
@@ -336,7 +338,8 @@ def remove_repeated_passages(docs: DataFrame, keep_bytes: bool = False) -> DataF
     id is left whole and no other is compared with it. Ids are taken to be unique: rows
     that share one lose the same ranges. Other columns are ignored.
     """
-    parts = _Parts(max(1, (shuffle_partitions(docs.sparkSession) - 1).bit_length()))
+    (chars,) = docs.agg(F.sum(F.length("text").cast("long"))).first()
+    parts = _Parts(max(1, ((chars or 0) // PART_CHARS).bit_length()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(3)

@@ -108,11 +108,14 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame) -> ToxicityModel:
     )
     label = texts.select("row", "label").orderBy("row").toPandas()
     total, toxic = max(1, len(label)), label["label"].sum()
+    # Where most labels are toxic, no word can be that much likelier in toxic texts.
+    share = float(toxic) / total
+    least_share = min(MIN_LIFT * share, (1 + share) / 2)
     with_label = texts.select("row", "label", F.explode("features").alias("feature"))
     candidates = (
         with_label.groupBy("feature")
         .agg(F.sum("label").alias("toxic"), F.count("*").alias("texts"))
-        .where((F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") * total >= F.col("texts") * MIN_LIFT * float(toxic)))
+        .where((F.col("toxic") >= MIN_TEXTS) & (F.col("toxic") >= F.col("texts") * least_share))
         .orderBy(F.desc("toxic"), "feature")
         .limit(CANDIDATES)
         .select("feature")
@@ -130,14 +133,16 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame) -> ToxicityModel:
     return ToxicityModel(restorer, {n: float(w) for n, w in zip(names, weights) if w}, bias)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1, higher for texts likelier toxic.
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, keep: list[str] | None = None, name: str = "toxicity"
+) -> DataFrame:
+    """``docs`` with a column ``name`` from 0 to 1, higher for texts likelier toxic.
 
     ``keep`` names the columns to return, all by default. The score reads whole texts and
     nothing else. Empty and NULL texts get the score of a text without any marked word. An
-    existing column ``toxicity`` is replaced.
+    existing column of that name is replaced.
     """
-    columns = [c for c in keep or docs.columns if c.lower() != "toxicity"]
+    columns = [c for c in keep or docs.columns if c.lower() != name.lower()]
     row = F.struct(*[docs[f"`{c}`"] for c in columns])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +160,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str] | None
                     known |= words
                     found = set().union(*(marks[w] for w in words & marks.keys()))
                     scores.append(1 / (1 + np.exp(-model.bias - sum(map(model.weights.get, found)))))
-            yield pa.RecordBatch.from_arrays([batch.column("_row"), pa.array(scores, pa.float64())], ["_row", "toxicity"])
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), pa.array(scores, pa.float64())], ["_row", "_score"])
 
     packed = docs.select(row.alias("_row"), text_or_empty(docs["text"]).alias("_text"))
-    schema = packed.select("_row", F.lit(0.0).alias("toxicity")).schema
-    return packed.mapInArrow(score, schema).select("_row.*", "toxicity")
+    schema = packed.select("_row", F.lit(0.0).alias("_score")).schema
+    return packed.mapInArrow(score, schema).select("_row.*", F.col("_score").alias(name))

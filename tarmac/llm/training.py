@@ -25,6 +25,7 @@ def labelled_sample(
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
     known = known.select(F.col("doc_id").alias("_labelled"), F.col(label).cast("int").alias("label"))
     share = max_rows / max(max_rows, known.count())
-    drawn = known.where(F.pmod(F.xxhash64("_labelled"), F.lit(1_000_000)) < int(share * 1_000_000))
+    # Hashes are uniform over all 64-bit integers, so even a tiny share draws its rows.
+    drawn = known.where(F.xxhash64("_labelled") <= int((1 << 63) * (2 * share - 1)) - (share == 1))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return texts.join(F.broadcast(drawn), F.col("doc_id") == F.col("_labelled")).select("text", "label")

@@ -25,8 +25,8 @@ def rows() -> list[tuple]:
     return good + [(1000 + i, v, "x") for i, v in enumerate(odd)]
 
 
-def plain_clusters(vectors: list[tuple], clusters: int, rounds: int) -> tuple[list[tuple], list[list[int]]]:
-    key = lambda row: (row[0] is None, hashlib.sha256(f"s{row[0]}".encode()).hexdigest(), row[1])
+def plain_clusters(vectors: list[tuple], clusters: int, rounds: int, seed: str = "s") -> tuple[list[tuple], list[list[int]]]:
+    key = lambda row: (row[0] is None, hashlib.sha256(f"{seed}{row[0]}".encode()).hexdigest(), row[1])
     centroids = [row[1] for row in sorted(vectors, key=key)[:clusters]]
 
     def nearest(v):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
 from tarmac.llm import exact_dedup, simhash, suffix_dedup
 from tarmac.llm.components import connected_components
@@ -32,6 +34,39 @@ def test_one_row_stays_for_each_text(odd_docs):
     assert kept.where("doc_id IS NULL").count() == 0
 
 
+def test_maps_and_clashing_names_survive(spark):
+    rows = [(i, t, {"a": i}, i) for i, t in enumerate(["x", "x", "y", None, ""])] + [(1, "x", {"b": 2}, 7)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, _row map<string,long>, _hash long")
+    kept = exact_dedup.drop_exact_duplicates(table)
+    assert kept.columns == table.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, "x"), (2, "y"), (4, "")} and kept.count() == 3
+
+
+def test_texts_of_unique_rows_stay_where_they_are(spark):
+    docs = spark.createDataFrame([(i, f"text {i // 2 if i < 20 else i}") for i in range(500)], "doc_id long, text string")
+    kept = exact_dedup.drop_exact_duplicates(docs)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "Union" in plan
+    hashes = docs.select(exact_dedup.spread_bit(F.col("text")).alias("h"))
+    flagged = exact_dedup.flag_possible_repeats(hashes, hashes, "h")
+    assert 20 <= flagged.where("_repeats").count() <= 22
+
+
+def test_few_unique_rows_hit_a_filter_of_any_size():
+    for repeated in (0, 10**3, 10**6, 10**8, 10**9):
+        load = exact_dedup.HASHES * repeated / exact_dedup.filter_bits(repeated)
+        assert (1 - math.exp(-load)) ** exact_dedup.HASHES < 0.05
+    assert 10**11 / exact_dedup.SPREAD_BITS < 0.05
+
+
+def test_an_id_on_several_texts_costs_none_of_them(spark):
+    near = prose(11, 200)
+    rows = [(1, near), (2, near + " more"), (2, prose(12, 200)), (None, near + " less"), (None, prose(13, 200)), (3, prose(12, 200) + " x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {(r.doc_id, r.text) for r in simhash.drop_near_duplicates(docs).collect()}
+    assert kept == {rows[0], rows[2], rows[4]}
+
+
 def brute_fingerprint(text: str) -> int:
     words = text.encode().lower().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(len(words) - 3, 1))] if words else []

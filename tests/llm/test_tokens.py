@@ -9,12 +9,13 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tarmac.llm import mixing, packing, sketches, wordpiece
 from tarmac.llm.queries import tokenizer_file
 
-from .conftest import rows
+from .conftest import prose, rows
 
 WORDS = "word_bpe_49k.json"
 
@@ -107,3 +108,74 @@ def test_empty_tables_and_missing_ids(no_docs, odd_docs):
         assert made(odd_docs).count() == odd_docs.count()
     assert mixing.repeat_to_mix(no_docs).count() == 0
     assert mixing.repeat_to_mix(odd_docs).columns == odd_docs.columns
+
+
+def shingles(text: str) -> set[tuple]:
+    words = text.split()
+    return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))}
+
+
+def compared(spark, pairs: list[tuple[str, str]]) -> list:
+    table = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "i int, a string, b string")
+    a, b = sketches.sketch(F.col("a")), sketches.sketch(F.col("b"))
+    table = table.select("i", "a", "b", a.alias("x"), b.alias("y"))
+    x, y = F.col("x"), F.col("y")
+    found = {"like": sketches.likeness(x, y), "within": sketches.containment(x, y), "merged": sketches.merge(x, y)}
+    return table.withColumns(found).orderBy("i").collect()
+
+
+def test_short_texts_are_compared_exactly(spark):
+    pairs = [(prose(i, 5), prose(i, 5) + " more") for i in range(30)] + [(prose(i, 9), prose(i, 12) + " " + prose(i, 3)) for i in range(30)]
+    for (a, b), found in zip(pairs, compared(spark, pairs)):
+        a, b = shingles(a), shingles(b)
+        assert found.like == pytest.approx(len(a & b) / len(a | b))
+        assert found.within == pytest.approx(len(a & b) / len(a))
+
+
+def test_a_short_text_is_found_in_a_long_one(spark):
+    pairs = []
+    for i in range(40):
+        short, long = prose(i, 24), prose(1000 + i, 3000)
+        pairs += [(short, f"{long} {short} {prose(i, 1000)}"), (short, long)]
+    found = [row.within for row in compared(spark, pairs)]
+    assert {x for x in found[::2] if x is not None} == {1.0} and {x for x in found[1::2] if x is not None} == {0.0}
+    assert sum(x is None for x in found) < len(found) / 4
+
+
+def test_containment_of_long_texts(spark):
+    pairs = [(f"{prose(i, 800)} {prose(50 + i, 800)}", f"{prose(100 + i, 3000)} {prose(i, 800)}") for i in range(12)]
+    found = [row.within for row in compared(spark, pairs)]
+    assert np.mean(found) == pytest.approx(0.5, abs=0.05)
+
+
+def test_merged_sketches_are_those_of_all_shingles(spark):
+    # The second text goes on where the first one ends, so that joining them adds no shingle.
+    for first, second in [(9, 12), (30, 60), (500, 2000)]:
+        words = prose(first, first + second).split()
+        a, b = " ".join(words[:first]), " ".join(words[first - 4 :])
+        (found,) = compared(spark, [(a, b)])
+        (whole,) = compared(spark, [(" ".join(words), "")])
+        assert found.merged == whole.x
+
+
+@pytest.mark.parametrize("ids", ["id", "id * id * id", "IF(id = 7, 1000000000000000, id)", "IF(id % 3 = 0, NULL, id)", "IF(id % 3 = 0, 5, id)"])
+def test_groups_of_neighbours_are_even(spark, monkeypatch, ids):
+    monkeypatch.setattr(sketches, "GROUP_ROWS", 50)
+    docs = spark.range(4000).selectExpr(f"{ids} AS doc_id", "concat('text ', id) AS text")
+    key = sketches._order_key(F.col("doc_id"), F.col("text"))
+    ends = sketches._group_ends(docs.select(key.alias("_key")))
+    sizes = [r["count"] for r in docs.groupBy(sketches._group_of(key, ends)).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 4 * 50
+    rows = sketches.with_next_document(docs).collect()
+    assert len(rows) == 4000 and sorted(r.next.text for r in rows) == sorted(r.text for r in rows)
+    if "NULL" not in ids and "5" not in ids:
+        ordered = sorted((r.doc_id, r.text) for r in docs.collect())
+        assert {(r.doc_id, r.next.text) for r in rows} == {(i, ordered[n - 1][1]) for n, (i, _) in enumerate(ordered)}
+
+
+def test_few_sequences_and_no_copies_in_one(spark):
+    docs = spark.createDataFrame([(i, prose(i, 30 + 37 * i % 900)) for i in range(300)] * 3, "doc_id long, text string")
+    found = packing.pack_documents(docs, tokenizer_file(WORDS)).collect()
+    least = -(-sum(r.length for r in found) // packing.SEQUENCE_TOKENS)
+    assert least <= len({r.sequence_id for r in found}) <= least + 3
+    assert len({(r.sequence_id, r.doc_id, r.piece) for r in found}) == len(found)

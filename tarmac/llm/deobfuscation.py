@@ -31,6 +31,8 @@ DISGUISED, DOUBLED = -1.0, -1.0
 #: How far, as a log-probability, a way to cut spelt-out letters into words may lie behind
 #: the best one, and the most letters of a word in it.
 CUT_MARGIN, CUT_LETTERS = 4.0, 64
+#: Spelt-out pairs and triples that are remembered with their readings.
+REMEMBERED = 50_000
 #: Look-alikes, other than digits, that can end a word, and marks that stand for no letter.
 ENDING_SIGNS = tuple("$@!|+*")
 CLOSING = ".,;:?&%#\"')"
@@ -50,7 +52,7 @@ _LETTER = r"[^\W\d_]"
 #: A sign before a letter, or digits between or after letters; closing marks don't count.
 _DISGUISED = re.compile(rf"[{_SIGNS}]{_LETTER}|{_LETTER}\d+$")
 _STRETCHED = re.compile(rf"({_LETTER})\1\1")
-_SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ ._*-][^\W_]){3,}(?![^\W_])")
+_SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ ._*-][^\W_])+(?![^\W_])")
 
 
 def character_classes(text: str) -> np.ndarray:
@@ -86,6 +88,7 @@ class Restorer:
     def __init__(self, counts: np.ndarray):
         pairs = counts.sum(0) + 1.0
         backed_off = (pairs / pairs.sum(1, keepdims=True))[None]
+        self.spelt: dict[str, set[str]] = {}
         self.log_p = np.log((counts + 5 * backed_off) / (counts.sum(2, keepdims=True) + 5))
 
     def readings(self, span: str) -> Iterator[list[tuple[str, float]]]:
@@ -170,6 +173,12 @@ class Restorer:
         words = set()
         for m in _SPACED.finditer(text):
             # Every other character is a space or a mark that stands for one.
-            if letters := self.restore(" ".join(m[0][::2])):
-                words |= {letters, *self.cut(letters)}
+            spelt = m[0][::2]
+            if (found := self.spelt.get(spelt)) is None:
+                letters = self.restore(" ".join(spelt))
+                found = {letters, *self.cut(letters)} if letters else set()
+                # Pairs and triples are often just short words, and come up again.
+                if len(spelt) <= 3 and len(self.spelt) < REMEMBERED:
+                    self.spelt[spelt] = found
+            words |= found
         return words

@@ -270,19 +270,25 @@ def scan_secrets(docs: DataFrame, ranks: dict[str, int] | None = None) -> DataFr
     return found.drop("rare") if counted is None else _without_rare_words(found, counted)
 
 
+#: Levels of frequency between a number and twice that number.
+FREQUENCY_LEVELS = 64
+
+
 def _without_rare_words(found: DataFrame, counted: DataFrame) -> DataFrame:
     """``found`` without the guessed passwords that a word of the whole table makes cheap."""
     found = materialise(found.withColumn("row", F.monotonically_increasing_id()), "secrets")
-    # A word ranks behind all that are as frequent. There are few different frequencies.
+    # A word ranks behind all that are about as frequent. Whatever the size of the corpus,
+    # there are a few thousand such levels.
+    counted = counted.withColumn("level", F.floor(F.log2("n") * FREQUENCY_LEVELS))
     ranked, rank = [], 0
-    for n, words in sorted(map(tuple, counted.groupBy("n").count().collect()), reverse=True):
+    for level, words in sorted(map(tuple, counted.groupBy("level").count().collect()), reverse=True):
         rank += words
-        ranked.append((n, math.log10(rank + 1)))
-    costs = found.sparkSession.createDataFrame(ranked, "n long, cost double")
+        ranked.append((level, math.log10(rank + 1)))
+    costs = found.sparkSession.createDataFrame(ranked, "level long, cost double")
     cheap = (
         found.select("row", F.inline("rare"))
-        .join(counted.select("word", "n"), "word")
-        .join(F.broadcast(costs), "n")
+        .join(counted.select("word", "level"), "word")
+        .join(F.broadcast(costs), "level")
         .where(F.col("rest") + F.col("cost") < SECRET_COST)
         .groupBy("row")
         .agg(F.collect_set("start").alias("cheap"))

@@ -33,8 +33,8 @@ MIN_TEXTS, MIN_LIFT, CANDIDATES = 4, 3.0, 20_000
 STEPS, SHRINK, MIN_GAIN = 300, 1.0, 1.0
 #: Texts with this score or more count as toxic.
 THRESHOLD = 0.3
-#: Words that a worker remembers.
-CACHED_WORDS = 300_000
+#: Characters of words that a worker remembers.
+CACHED_CHARS = 8 << 20
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
@@ -146,15 +146,16 @@ def score_toxicity(
     row = F.struct(*[docs[f"`{c}`"] for c in columns])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, marks = set(), {}
+        known, marks, held = set(), {}, 0
         for batch in batches:
             scores = []
             for part in slices(iter([batch])):
                 for text in part.column("_text").to_pylist():
                     words = _words(text, model.restorer)
-                    if len(known) > CACHED_WORDS:
-                        known, marks = set(), {}
+                    if held > CACHED_CHARS:
+                        known, marks, held = set(), {}, 0
                     for word in words - known:
+                        held += len(word)
                         if found := model.weights.keys() & word_features(word, model.restorer):
                             marks[word] = found
                     known |= words

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame
 
 from tarmac.llm.common import byte_level_vocabulary, slices, text_or_empty
 
-#: Words whose counts a worker remembers.
-CACHED_WORDS = 500_000
+#: Bytes of words that a worker remembers.
+CACHED_BYTES = 16 << 20
 
 
 class LongestMatchCounter:
@@ -91,14 +91,16 @@ def token_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
+        held = 0
         for batch in slices(batches):
             words, tokens = [], []
             for text in batch.column(1).to_pylist():
                 split = text.encode().split()
-                if len(known) > CACHED_WORDS:
-                    known = {}
+                if held > CACHED_BYTES:
+                    known, held = {}, 0
                 for word in set(split).difference(known):
                     known[word] = counter.count(b" " + word)
+                    held += len(word)
                 words.append(len(split))
                 tokens.append(sum(map(known.__getitem__, split)))
             yield pa.RecordBatch.from_arrays(

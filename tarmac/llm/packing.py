@@ -21,7 +21,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +30,8 @@ from tarmac.llm.common import byte_level_vocabulary, slices, text_or_empty
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 GROUP_ROWS = 20_000
+#: The same for groups that carry token ids, all of which a task holds at once.
+GROUP_ROWS_WITH_IDS = 4_000
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -153,21 +154,23 @@ def pack_documents(
     piece: first copies are packed together, then second ones, and so on. Other columns are
     ignored.
     """
-    groups = max(1, -(-docs.count() // GROUP_ROWS))
+    groups = max(1, -(-docs.count() // (GROUP_ROWS_WITH_IDS if keep_ids else GROUP_ROWS)))
     pieces = tokenized_pieces(docs, tokenizer_json, sequence_tokens, keep_ids)
 
-    def pack(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "piece", "ids_crc32"], ignore_index=True)
-        copy = rows.groupby(["doc_id", "piece", "ids_crc32"], dropna=False).cumcount().to_numpy()
-        number, offset, made = *np.zeros((2, len(rows)), np.int64), 0
+    def pack(rows: pa.Table) -> pa.Table:
+        key = ["doc_id", "piece", "ids_crc32"]
+        rows = rows.sort_by([(name, "ascending") for name in key])
+        copy = rows.select(key).to_pandas().groupby(key, dropna=False).cumcount().to_numpy()
+        lengths, made = rows.column("length").to_numpy(), 0
+        number, offset = np.zeros((2, len(rows)), np.int64)
         for at in np.split(np.argsort(copy, kind="stable"), np.cumsum(np.bincount(copy))[:-1]):
-            placed, offset[at] = place_by_squares(rows["length"].to_numpy()[at], sequence_tokens)
+            placed, offset[at] = place_by_squares(lengths[at], sequence_tokens)
             number[at] = placed + made
             made += placed.max() + 1
-        rows["offset"] = offset
-        rows["sequence_id"] = (rows.pop("_group").to_numpy(np.int64) << 32) + number
-        return rows
+        number += rows.column("_group").to_numpy() << 32
+        rows = rows.drop_columns(["_group"]).append_column("offset", pa.array(offset))
+        return rows.append_column("sequence_id", pa.array(number))
 
     schema = PIECES + (", ids array<int>" if keep_ids else "") + ", offset long, sequence_id long"
-    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups))
-    return pieces.withColumn("_group", group).groupBy("_group").applyInPandas(pack, schema)
+    group = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups).cast("long"))
+    return pieces.withColumn("_group", group).groupBy("_group").applyInArrow(pack, schema)

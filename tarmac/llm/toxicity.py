@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import materialise, slices, text_or_empty
+from tarmac.llm.common import REMEMBERED_BYTES, WORD_BYTES, materialise, slices, text_or_empty
 from tarmac.llm.deobfuscation import Restorer, trigram_counts
 
 #: Lengths of the word beginnings that can carry weight.
@@ -33,8 +33,6 @@ MIN_TEXTS, MIN_LIFT, CANDIDATES = 4, 3.0, 20_000
 STEPS, SHRINK, MIN_GAIN = 300, 1.0, 1.0
 #: Texts with this score or more count as toxic.
 THRESHOLD = 0.3
-#: Characters of words that a worker remembers.
-CACHED_CHARS = 8 << 20
 
 _WORDS = re.compile(r"[^\W\d_]+")
 
@@ -152,10 +150,10 @@ def score_toxicity(
             for part in slices(iter([batch])):
                 for text in part.column("_text").to_pylist():
                     words = _words(text, model.restorer)
-                    if held > CACHED_CHARS:
+                    if held > REMEMBERED_BYTES:
                         known, marks, held = set(), {}, 0
                     for word in words - known:
-                        held += len(word)
+                        held += len(word) + WORD_BYTES
                         if found := model.weights.keys() & word_features(word, model.restorer):
                             marks[word] = found
                     known |= words

@@ -14,10 +14,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tarmac.llm.common import byte_level_vocabulary, slices, text_or_empty
+from tarmac.llm.common import REMEMBERED_BYTES, WORD_BYTES, byte_level_vocabulary, slices, text_or_empty
 
-#: Bytes of words that a worker remembers.
-CACHED_BYTES = 16 << 20
 
 
 class LongestMatchCounter:
@@ -96,11 +94,11 @@ def token_counts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             words, tokens = [], []
             for text in batch.column(1).to_pylist():
                 split = text.encode().split()
-                if held > CACHED_BYTES:
+                if held > REMEMBERED_BYTES:
                     known, held = {}, 0
                 for word in set(split).difference(known):
                     known[word] = counter.count(b" " + word)
-                    held += len(word)
+                    held += len(word) + WORD_BYTES
                 words.append(len(split))
                 tokens.append(sum(map(known.__getitem__, split)))
             yield pa.RecordBatch.from_arrays(

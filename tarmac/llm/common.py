@@ -24,7 +24,7 @@ SLICE = 64
 
 #: What a remembered word takes besides its characters, in bytes, and how much of that a
 #: Python worker may hold.
-WORD_BYTES, REMEMBERED_BYTES = 64, 20 << 20
+WORD_BYTES, REMEMBERED_BYTES = 64, 12 << 20
 
 #: Tables that :func:`materialise` wrote within the current :func:`scratch` block.
 _scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)

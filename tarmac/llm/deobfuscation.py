@@ -32,7 +32,7 @@ DISGUISED, DOUBLED = -1.0, -1.0
 #: the best one, and the most letters of a word in it.
 CUT_MARGIN, CUT_LETTERS = 4.0, 64
 #: Spelt-out pairs and triples that are remembered with their readings.
-REMEMBERED = 50_000
+REMEMBERED = 5_000
 #: Look-alikes, other than digits, that can end a word, and marks that stand for no letter.
 ENDING_SIGNS = tuple("$@!|+*")
 CLOSING = ".,;:?&%#\"')"

@@ -31,7 +31,7 @@ SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
 GROUP_ROWS = 20_000
 #: The same for groups that carry token ids, all of which a task holds at once.
-GROUP_ROWS_WITH_IDS = 4_000
+GROUP_ROWS_WITH_IDS = 2_000
 _CONTRACTION = re.compile("'(?:s|t|re|ve|m|ll|d)")
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from tarmac.llm.common import REMEMBERED_BYTES, WORD_BYTES, byte_level_vocabulary, slices, text_or_empty
 
 
-
 class LongestMatchCounter:
     """Counts greedy longest-match tokens of a word with a trie and failure links.
 

@@ -12,15 +12,16 @@ many times over. Two observations keep the sort small:
   the suffix from the anchor on, followed by what stands before it.
 
 Groups of documents sort their blocks into runs, which are front-coded, exchanged by anchor
-and merged with loser trees that never compare known prefixes again. In merged order equal
-blocks are neighbours, and so are all blocks of one anchor, whose windows are then compared
-one by one. Of equal blocks in one group only the least document's is exchanged, so a
-passage with very many copies costs one entry for each group.
+and merged with loser trees that never compare known prefixes again. The merge also tells how
+much neighbours share, and so which windows are equal from the anchor on; only what stands
+before the anchor is looked up. Of equal blocks in one group only the least document's is
+exchanged, so a passage with very many copies costs one entry for each group.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,8 @@ ANCHOR = 20
 PART_CHARS = 1 << 24
 #: Anchors that a task gathers before it passes their hashes on.
 GATHERED = 1 << 19
+#: Places in a second text with the same id are counted from here, those in a third from twice that.
+NEXT_TEXT = 1 << 32
 _ODD, _MIX = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -199,6 +202,19 @@ def _match_anchors(parts: _Parts):
     return match
 
 
+def _first_places(docs: pa.Table) -> dict[tuple[int, bytes], int]:
+    """Each different document that has an id, in order, with the number of its first place.
+
+    All rows with one id are in one part, so any task that reads the part finds the same.
+    """
+    found, last, first = {}, None, 0
+    for doc_id, packed in sorted({(i, z) for i, z in zip(docs.column("doc_id").to_pylist(), docs.column("packed").to_pylist()) if i is not None}):
+        first = first + NEXT_TEXT if doc_id == last else 0
+        found[doc_id, packed] = first
+        last = doc_id
+    return found
+
+
 RUNS = pa.schema(
     [("part", pa.int64()), ("shared", pa.binary()), ("lengths", pa.binary()), ("rests", pa.binary()), ("ids", pa.binary()), ("starts", pa.binary()), ("ends", pa.binary())]
 )
@@ -218,7 +234,7 @@ def _sort_blocks(parts: _Parts):
         known = np.unique(_mixed(_column(recurring, "names", np.uint64) ^ _mixed(ids)))
         least: dict[bytes, list] = {}
         gone = []
-        for doc_id, packed in sorted((i, z) for i, z in zip(docs.column("doc_id").to_pylist(), docs.column("packed").to_pylist()) if i is not None):
+        for (doc_id, packed), place in _first_places(docs).items():
             text = zstandard.decompress(packed)
             hashes, starts, first, last = anchors(text)
             names = parts.name(hashes)
@@ -230,9 +246,9 @@ def _sort_blocks(parts: _Parts):
                 key = text[a : hi + WINDOW] + text[lo:a] + bytes((hi + WINDOW - a, a - lo))
                 entry = least.setdefault(key, [p, doc_id])
                 if entry[1] == doc_id:
-                    entry.append(lo)
+                    entry.append(place + lo)
                 else:
-                    gone.append((doc_id, lo, hi + WINDOW))
+                    gone.append((doc_id, place + lo, place + hi + WINDOW))
         rows = []
         by_part: dict[int, list[bytes]] = {}
         for key, entry in least.items():
@@ -255,28 +271,33 @@ def _ranges(gone: list[tuple[int, int, int]], parts: _Parts) -> list[tuple]:
     return [(-1 - part, b"", b"", b"", *_packed(ids[at], starts[at], ends[at])) for part, at in _by_part(parts.of_document(ids))]
 
 
-def _earlier_windows(blocks: list[tuple[bytes, list[tuple[int, int]]]]) -> Iterator[tuple[int, int, int]]:
+def _earlier_windows(blocks: list[tuple[bytes, int, list[tuple[int, int]]]]) -> Iterator[tuple[int, int, int]]:
     """Byte ranges in blocks of one anchor that stand in an earlier document.
 
-    ``blocks`` are distinct keys, each with the ``(id, start)`` of its places.
+    ``blocks`` are distinct keys in order, each with the length of the prefix it shares with
+    the one before, and the ``(id, start)`` of its places.
     """
-    texts, least = [], {}
-    for key, places in blocks:
-        before, owner = key[-1], min(places)[0]
-        text = key[-2 - before : -2] + key[: -2 - before]
-        texts.append((text, owner, before))
+    # For each length the number of the first block that shares a prefix of it with the present one.
+    sharing = [0] * (WINDOW + 1)
+    least: dict[tuple[int, bytes], int] = {}
+    windows = []
+    for number, (key, shared, places) in enumerate(blocks):
+        behind, size = key[-2:]
+        before, owner = key[behind:-2], min(places)[0]
         for id_, start in places:
             if id_ > owner:
-                yield id_, start, start + len(text)
+                yield id_, start, start + size + behind
         if len(blocks) > 1:
-            for i in range(len(text) - WINDOW + 1):
-                # The place of the anchor is part of what makes windows equal.
-                window = (before - i, text[i : i + WINDOW])
-                if least.get(window, owner) >= owner:
+            sharing[shared + 1 :] = [number] * (WINDOW - shared)
+            # Windows that start ``size``, ``size - 1``, ... bytes before the anchor.
+            own = [(sharing[WINDOW - size + i], before[i:]) for i in range(size + behind - WINDOW + 1)]
+            for window in own:
+                if least.setdefault(window, owner) > owner:
                     least[window] = owner
-    for (text, owner, before), (_, places) in zip(texts, blocks) if len(blocks) > 1 else ():
-        for i in range(len(text) - WINDOW + 1):
-            if least[before - i, text[i : i + WINDOW]] < owner:
+            windows.append((own, owner, places))
+    for own, owner, places in windows:
+        for i, window in enumerate(own):
+            if least[window] < owner:
                 yield from ((id_, start + i, start + i + WINDOW) for id_, start in places if id_ == owner)
 
 
@@ -296,9 +317,9 @@ def _merge_blocks(parts: _Parts):
             if shared < ANCHOR:
                 gone.extend(_earlier_windows(group))
                 group = []
-            if shared < len(key) or not group or group[-1][0] != key:
-                group.append((key, []))
-            group[-1][1].append(next(places[run]))
+            if not group or group[-1][0] != key:
+                group.append((key, min(shared, WINDOW), []))
+            group[-1][2].append(next(places[run]))
         gone.extend(_earlier_windows(group))
         return pa.Table.from_batches([_rows(_ranges(gone, parts), RUNS)])
 
@@ -312,11 +333,16 @@ def _cut(docs: pa.Table, ranges: pa.Table, keep_bytes: bool) -> pa.Table:
     ids, starts, ends = (_column(ranges, c, np.int64) for c in ("ids", "starts", "ends"))
     order = np.lexsort((starts, ids))
     ids, starts, ends = ids[order], starts[order], ends[order]
+    first = _first_places(docs)
     rows = []
     for doc_id, packed in zip(docs.column("doc_id").to_pylist(), docs.column("packed").to_pylist()):
         text = zstandard.decompress(packed)
-        a, b = (0, 0) if doc_id is None else np.searchsorted(ids, [doc_id, doc_id + 1])
-        from_, until = starts[a:b], np.maximum.accumulate(np.minimum(ends[a:b], len(text))) if b > a else ends[a:b]
+        a = b = place = 0
+        if doc_id is not None:
+            place = first[doc_id, packed]
+            a, b = np.searchsorted(ids, doc_id), np.searchsorted(ids, doc_id, "right")
+            a, b = a + np.searchsorted(starts[a:b], [place, place + NEXT_TEXT])
+        from_, until = starts[a:b] - place, np.maximum.accumulate(np.minimum(ends[a:b] - place, len(text)))
         # A range that starts beyond all earlier ones opens a new run.
         new = np.flatnonzero(np.append(True, from_[1:] > until[:-1])) if b > a else np.zeros(0, np.int64)
         from_, until = from_[new].tolist(), until[np.append(new[1:], b - a) - 1].tolist() if b > a else []
@@ -335,8 +361,8 @@ def remove_repeated_passages(docs: DataFrame, keep_bytes: bool = False) -> DataF
     the length of the text in UTF-8, the maximal ranges of bytes that go, and the SHA-256
     of the rest. ``keep_bytes`` adds the rest as ``kept``; it can end within a character.
     Strings are judged on the input. NULL counts as the empty text. A document without an
-    id is left whole and no other is compared with it. Ids are taken to be unique: rows
-    that share one lose the same ranges. Other columns are ignored.
+    id is left whole and no other is compared with it. Texts that share an id lose nothing to
+    each other, and each loses its own ranges. Other columns are ignored.
     """
     (chars,) = docs.agg(F.sum(F.length("text").cast("long"))).first()
     parts = _Parts(max(1, ((chars or 0) // PART_CHARS).bit_length()))
@@ -345,8 +371,9 @@ def remove_repeated_passages(docs: DataFrame, keep_bytes: bool = False) -> DataF
         compressor = zstandard.ZstdCompressor(3)
         for batch in slices(batches):
             ids = batch.column(0).to_pylist()
-            part = parts.of_document(np.array([i or 0 for i in ids], np.int64))
             packed = [compressor.compress(t.encode()) for t in batch.column(1).to_pylist()]
+            # Documents without an id can go to any part, so they are spread by their texts.
+            part = parts.of_document(np.array([zlib.crc32(z) if i is None else i for i, z in zip(ids, packed)], np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(part), batch.column(0), pa.array(packed)], ["part", "doc_id", "packed"])
 
     texts = docs.select("doc_id", text_or_empty().alias("text"))

@@ -134,6 +134,31 @@ def test_repeated_passages(docs):
     assert got == brute_passages({r[0]: r[1] or "" for r in rows()})
 
 
+def test_passages_that_overlap_in_many_ways(spark):
+    # Texts made up of few pieces, so that equal bytes stand before and behind many anchors.
+    draw = random.Random(4)
+    pieces = [prose(20 + i, 1 + i % 6) for i in range(12)] + ["ab" * 30, "a" * 60]
+    texts = {i: "".join(draw.choices(pieces, k=draw.randint(1, 12))) for i in range(300)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(5)
+    got = {
+        r.doc_id: (r.n_bytes, sum(e - s for s, e in zip(r.starts, r.ends)), r.kept_sha256)
+        for r in suffix_dedup.remove_repeated_passages(docs).collect()
+    }
+    assert got == brute_passages(texts)
+
+
+def test_texts_with_one_id_lose_only_their_own_passages(spark):
+    shared, largest = prose(31, 30), 2**63 - 1
+    rows = [
+        (1, shared), (5, f"{shared} {prose(32, 40)}"), (5, prose(33, 90)), (5, prose(33, 90)),
+        (5, f"{prose(33, 20)} {prose(34, 30)}"), (largest, f"{prose(35, 9)} {prose(33, 90)}"), (None, shared),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 0, r.kept.decode()) for r in suffix_dedup.remove_repeated_passages(docs, keep_bytes=True).collect())
+    kept = [*rows[2:5], (0, shared), (1, shared), (5, f" {prose(32, 40)}"), (largest, f"{prose(35, 9)} ")]
+    assert got == sorted(kept)
+
+
 def test_passages_of_documents_without_id(odd_docs):
     got = suffix_dedup.remove_repeated_passages(odd_docs, keep_bytes=True).collect()
     assert len(got) == odd_docs.count()

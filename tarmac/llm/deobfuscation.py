@@ -1,13 +1,15 @@
 """Restoring words that were disguised to get past filters.
 
 Writers hide words by look-alike signs (``1d10t``), stretched letters (``stuuupid``) and
-spacing (``s t u p i d``). Each sign of such a string stands for one or more letters, or
+spacing (``s t u p i d``, ``stu pid``). Each sign of such a string stands for one or more letters, or
 for nothing, which makes a lattice of readings. A character language model, counted over
 the whole corpus, says how likely each reading is, and the Viterbi algorithm finds the
 best one.
 
 A space between spelt-out letters stands for nothing or for the end of a word. Three
 letters of context don't always tell which, so all words of likely readings are taken.
+Chunks of several letters can join to almost anything. They are only read as words that the
+caller knows, where one word is likelier than several.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ LOOKALIKES = {
 }
 #: Log-probabilities of the channel: a sign for a letter, and a letter written twice.
 DISGUISED, DOUBLED = -1.0, -1.0
+#: That of a space within a word. Nearly all spaces end words.
+BROKEN = -5.0
 #: How far, as a log-probability, a way to cut spelt-out letters into words may lie behind
 #: the best one, and the most letters of a word in it.
 CUT_MARGIN, CUT_LETTERS = 4.0, 64
@@ -168,6 +172,31 @@ class Restorer:
             found |= {letters[i : i + k + 1] for k in np.flatnonzero(before[i] + p >= before[n] - CUT_MARGIN).tolist()}
         return found
 
+    def word_log(self, word: str) -> float:
+        """The log-probability of a word."""
+        c = np.concatenate([[0, 0], character_classes(word), [0]])
+        return float(self.log_p[c[:-2], c[1:-1], c[2:]].sum())
+
+    def join_chunks(self, words: list[str], known: frozenset[str], beginnings: frozenset[str]) -> set[str]:
+        """Those of the words ``known`` that are broken into neighbours in a lower-case text.
+
+        ``words`` are the text's in order, and ``beginnings`` all beginnings of known words.
+        """
+        found = set()
+        for start in [i for i, word in enumerate(words) if word in beginnings]:
+            whole, apart = words[start], 0.0
+            for before, chunk in zip(words[start:], words[start + 1 : start + CUT_LETTERS]):
+                joined = (whole + chunk).rstrip("!" + CLOSING)
+                if joined in known and joined not in found:
+                    last = joined[len(whole) :]
+                    if last and self.word_log(joined) + BROKEN > apart + self.word_log(before) + self.word_log(last):
+                        found.add(joined)
+                whole += chunk
+                if whole not in beginnings:
+                    break
+                apart += self.word_log(before) - BROKEN
+        return found
+
     def restore_spaced(self, text: str) -> set[str]:
         """The words that are spelt out letter by letter in a lower-case text."""
         words = set()

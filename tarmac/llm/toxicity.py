@@ -42,6 +42,8 @@ class ToxicityModel:
     restorer: Restorer
     weights: dict[str, float]
     bias: float
+    #: Whole words that make a text toxic alone, to be found when they are broken into chunks.
+    words: frozenset[str] = frozenset()
 
 
 def word_features(word: str, restorer: Restorer) -> set[str]:
@@ -57,6 +59,7 @@ def _words(text: str, restorer: Restorer) -> set[str]:
 
 
 def _training_features(sample: DataFrame, restorer: Restorer) -> DataFrame:
+    """The features of each text, and the words of toxic ones."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -64,9 +67,24 @@ def _training_features(sample: DataFrame, restorer: Restorer) -> DataFrame:
                 sorted(set().union(*(word_features(w, restorer) for w in _words(text, restorer))))
                 for text in batch.column(0).to_pylist()
             ]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(found, pa.list_(pa.string()))], ["label", "features"])
+            words = [sorted({*_WORDS.findall(text.lower())}) if label else [] for text, label in zip(*map(pa.Array.to_pylist, batch.columns))]
+            lists = [pa.array(x, pa.list_(pa.string())) for x in (found, words)]
+            yield pa.RecordBatch.from_arrays([batch.column(1), *lists], ["label", "features", "words"])
 
-    return sample.mapInArrow(features, "label int, features array<string>")
+    return sample.mapInArrow(features, "label int, features array<string>, words array<string>")
+
+
+def _marked_words(texts: DataFrame, weights: dict[str, float], bias: float) -> frozenset[str]:
+    """The words of toxic training texts that make a text toxic without any other."""
+    marks = [name for name, weight in weights.items() if weight > 0]
+    if not marks:
+        return frozenset()
+    closed = F.concat("word", F.lit("$"))
+    own = F.array(*[F.substring(closed, 1, n) for n in BEGINNINGS])
+    words = texts.select(F.explode("words").alias("word")).distinct().where(F.arrays_overlap(own, F.lit(marks)))
+    least = np.log(THRESHOLD / (1 - THRESHOLD)) - bias
+    marked = (r["word"] for r in words.toLocalIterator())
+    return frozenset(w for w in marked if sum(weights.get(f"{w}$"[:n], 0) for n in BEGINNINGS if n <= len(w) + 1) >= least)
 
 
 def boost(rows: np.ndarray, columns: np.ndarray, label: np.ndarray, n_columns: int) -> tuple[np.ndarray, float]:
@@ -128,7 +146,8 @@ def fit_toxicity(docs: DataFrame, sample: DataFrame) -> ToxicityModel:
         label["label"].to_numpy(float),
         len(names),
     )
-    return ToxicityModel(restorer, {n: float(w) for n, w in zip(names, weights) if w}, bias)
+    marked = {n: float(w) for n, w in zip(names, weights) if w}
+    return ToxicityModel(restorer, marked, bias, _marked_words(texts, marked, bias))
 
 
 def score_toxicity(
@@ -142,6 +161,7 @@ def score_toxicity(
     """
     columns = [c for c in keep or docs.columns if c.lower() != name.lower()]
     row = F.struct(*[docs[f"`{c}`"] for c in columns])
+    beginnings = frozenset(word[:n] for word in model.words for n in range(1, len(word)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, marks, held = set(), {}, 0
@@ -149,7 +169,9 @@ def score_toxicity(
             scores = []
             for part in slices(iter([batch])):
                 for text in part.column("_text").to_pylist():
-                    words = _words(text, model.restorer)
+                    text = text.lower()
+                    listed = text.split()
+                    words = {*listed, *model.restorer.restore_spaced(text), *model.restorer.join_chunks(listed, model.words, beginnings)}
                     if held > REMEMBERED_BYTES:
                         known, marks, held = set(), {}, 0
                     for word in words - known:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -185,7 +186,7 @@ class Restorer:
         found = set()
         for start in [i for i, word in enumerate(words) if word in beginnings]:
             whole, apart = words[start], 0.0
-            for before, chunk in zip(words[start:], words[start + 1 : start + CUT_LETTERS]):
+            for before, chunk in pairwise(words[start : start + CUT_LETTERS]):
                 joined = (whole + chunk).rstrip("!" + CLOSING)
                 if joined in known and joined not in found:
                     last = joined[len(whole) :]

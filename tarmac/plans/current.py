@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarmac.functions.text import bind_columns
 from tarmac.sources.flights import CANCEL_REASON, DAY, DELAY_CAUSES, FLIGHT_NUMBER, MONTH, YEAR, number_at, text_at
 
 KEY = ["flight_date", "iata_code", "flight_number", "origin", "destination"]
@@ -33,15 +34,21 @@ def calendar_date(year: Column, month: Column, day: Column) -> Column:
     return F.get(in_month, 0)
 
 
+def with_flight_date(flights: DataFrame) -> DataFrame:
+    """Accepted flights with their ``flight_date``, NULL where the line has none."""
+    # Each step is bound once; nested in each other the reads would be repeated many times.
+    read = bind_columns(flights, _year=number_at(YEAR), _month=number_at(MONTH), _day=number_at(DAY))
+    return bind_columns(read, flight_date=calendar_date(*map(F.col, ("_year", "_month", "_day")))).drop("_year", "_month", "_day")
+
+
 def flight_versions(flights: DataFrame) -> DataFrame:
     """Accepted flights with their date and all that the flight table keeps, one version each.
 
     ``flight_date`` is NULL where year, month and day don't form a date. A missing or empty
     cancellation reason or cause is NULL, and so is a cause that isn't an integer.
     """
-    year, month, day = (number_at(i) for i in (YEAR, MONTH, DAY))
-    return flights.select(
-        calendar_date(year, month, day).alias("flight_date"),
+    return with_flight_date(flights).select(
+        "flight_date",
         "iata_code",
         text_at(FLIGHT_NUMBER).alias("flight_number"),
         "origin",

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.functions.text import (
+    INTEGER_PATTERN,
     bind_columns,
     flag_to_boolean,
     int_or_null,
@@ -135,7 +136,8 @@ def text_at(index: int) -> Column:
 
 def number_at(index: int) -> Column:
     """The integer in a field of accepted flights, NULL when absent, empty or invalid."""
-    return int_or_null(F.nullif(text_at(index), F.lit("")))
+    # Names the text once: every further mention could cut it out of the line again.
+    return F.regexp_extract(text_at(index), INTEGER_PATTERN, 0).try_cast("int")
 
 
 def accepted_flights(parsed: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import math
 import random
 import re
 
+from tarmac.plans.current import with_flight_date
 from tarmac.sources import airlines as air
 from tarmac.sources import flights as fl
 from tarmac.sources import kpi_lines as kl
@@ -131,3 +132,18 @@ def test_airline_and_kpi_parsers_match_model(spark):
                 assert math.isnan(r["kpi"]), text
             else:
                 assert r["kpi"] == want, text
+
+
+def test_a_number_is_read_from_its_field_once(spark):
+    number = fl.number_at(fl.YEAR)
+    assert str(number).count("translate") == 1
+    texts = ["7", '"7"', "+7", "-7", "", " 7", "7.0", "7\n", "2147483648", "x", None]
+    rows = spark.createDataFrame([([t],) for t in texts], "fields array<string>").select(number).collect()
+    assert [r[0] for r in rows] == [7, 7, 7, -7, *[None] * 7]
+
+
+def test_a_date_reads_each_of_its_fields_once(spark):
+    flights = fl.accepted_flights(fl.parse_flight_lines(fx.flight_lines(spark))).select("fields")
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    dated = with_flight_date(flights).where("flight_date IS NOT NULL")
+    assert plan(dated).count("translate") == plan(flights).count("translate") + 3

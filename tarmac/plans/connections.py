@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.text import bind_columns
 from tarmac.operators.filters import is_operated
-from tarmac.plans.current import calendar_date
+from tarmac.plans.current import with_flight_date
 from tarmac.sources.flights import (
     ARRIVAL_DELAY,
-    DAY,
     DEPARTURE_DELAY,
-    MONTH,
     SCHEDULED_ARRIVAL,
     SCHEDULED_DEPARTURE,
-    YEAR,
     number_at,
 )
 
@@ -38,14 +35,13 @@ def _timed(flights: DataFrame) -> DataFrame:
     """Operated flights with their scheduled times in minutes since 1970 and their delays."""
     # Each step is bound once; nested in each other the reads would be repeated many times.
     read = bind_columns(
-        flights.where(is_operated()).select("iata_code", "origin", "dest", "fields"),
-        date=calendar_date(*[number_at(i) for i in (YEAR, MONTH, DAY)]),
+        with_flight_date(flights.where(is_operated()).select("iata_code", "origin", "dest", "fields")),
         departure=number_at(SCHEDULED_DEPARTURE),
         arrival=number_at(SCHEDULED_ARRIVAL),
         departure_delay=number_at(DEPARTURE_DELAY).cast("bigint"),
         arrival_delay=number_at(ARRIVAL_DELAY).cast("bigint"),
     )
-    midnight = F.datediff("date", F.lit("1970-01-01").cast("date")).cast("bigint") * DAY_MINUTES
+    midnight = F.datediff("flight_date", F.lit("1970-01-01").cast("date")).cast("bigint") * DAY_MINUTES
     timed = bind_columns(
         read, midnight=midnight, departs=minute_of_day(F.col("departure")), arrives=minute_of_day(F.col("arrival"))
     )

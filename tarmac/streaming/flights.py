@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarmac.operators.aggregates import carrier_totals, kpi_from_totals
 from tarmac.operators.joins import attach_names
-from tarmac.operators.ordering import order_by_kpi
+from tarmac.operators.ordering import kpi_order, order_by_kpi
 from tarmac.sources.flights import accepted_flights, parse_flight_lines
 from tarmac.sources.tables import FLIGHT_LINES_SCHEMA
 
@@ -139,18 +139,21 @@ def start_monthly_carrier_totals(
     return _start(totals, table, checkpoint, trigger)
 
 
-def ranking_from_totals(totals: DataFrame, airlines: DataFrame) -> DataFrame:
-    """The main ranking computed from per-code totals: ``airline, kpi`` in order."""
-    return order_by_kpi(attach_names(kpi_from_totals(totals, "infinity"), airlines))
+def ranked_airlines(totals: DataFrame, airlines: DataFrame) -> DataFrame:
+    """The rows of the main ranking computed from per-code totals: ``airline, kpi``."""
+    return attach_names(kpi_from_totals(totals, "infinity"), airlines).select("airline", "kpi")
 
 
 def start_airline_ranking(
     stream: DataFrame, airlines: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Keep the main ranking at ``table`` current; ``airlines`` is a static table."""
-    return _start(
-        streaming_totals(stream), table, checkpoint, trigger, lambda totals: ranking_from_totals(totals, airlines).coalesce(1)
-    )
+
+    def ranking(totals: DataFrame) -> DataFrame:
+        # One file, sorted once. Joining sorted parts in one task would add up their memory.
+        return ranked_airlines(totals, airlines).repartition(1).sortWithinPartitions(*kpi_order())
+
+    return _start(streaming_totals(stream), table, checkpoint, trigger, ranking)
 
 
 def start_rejected_lines(

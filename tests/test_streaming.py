@@ -76,3 +76,18 @@ def test_readers_find_a_complete_table_when_a_write_stops(spark):
         with pytest.raises(Exception, match="stopped"):
             st.publish(stopped, table)
         assert read() == [("Alpha", n)]
+
+
+def test_the_published_ranking_is_sorted_once(spark, monkeypatch):
+    plans, publish = [], st.publish
+
+    def noted(result, table):
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
+        publish(result, table)
+
+    monkeypatch.setattr(st, "publish", noted)
+    work = tempfile.mkdtemp(prefix="tarmac-stream-")
+    land(fx.flight_lines(spark), f"{work}/landing", range(1, 24))
+    stream = st.read_flight_stream(spark, f"{work}/landing")
+    st.start_airline_ranking(stream, air.ingest_airlines(fx.airline_lines(spark)), f"{work}/ranking", f"{work}/cp").awaitTermination()
+    assert plans and not any("rangepartitioning" in plan for plan in plans)

@@ -81,10 +81,14 @@ def text_or_empty(column: str | Column = "text") -> Column:
 
 
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches again, in slices of at most :data:`SLICE` rows."""
+    """The batches again, in slices of at most :data:`SLICE` rows.
+
+    A batch is let go before the next one is read.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE):
             yield batch.slice(start, SLICE)
+        del batch
 
 
 def byte_level_vocabulary(tokenizer_json: str) -> dict[bytes, int]:

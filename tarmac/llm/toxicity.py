@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.common import REMEMBERED_BYTES, WORD_BYTES, materialise, slices, text_or_empty
+from tarmac.llm.common import REMEMBERED_BYTES, WORD_BYTES, materialise, slices
 from tarmac.llm.deobfuscation import Restorer, trigram_counts
 
 #: Lengths of the word beginnings that can carry weight.
@@ -160,29 +160,32 @@ def score_toxicity(
     existing column of that name is replaced.
     """
     columns = [c for c in keep or docs.columns if c.lower() != name.lower()]
-    row = F.struct(*[docs[f"`{c}`"] for c in columns])
+    # A text that is kept is sent to Python once, as part of its row.
+    place = next((i for i, c in enumerate(columns) if c.lower() == "text"), None)
+    row = F.struct(*[docs[f"`{c}`"] for c in columns]).alias("_row")
+    packed = docs.select(row, *([docs["text"].alias("_text")] if place is None else []))
     beginnings = frozenset(word[:n] for word in model.words for n in range(1, len(word)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, marks, held = set(), {}, 0
-        for batch in batches:
-            scores = []
-            for part in slices(iter([batch])):
-                for text in part.column("_text").to_pylist():
-                    text = text.lower()
-                    listed = text.split()
-                    words = {*listed, *model.restorer.restore_spaced(text), *model.restorer.join_chunks(listed, model.words, beginnings)}
-                    if held > REMEMBERED_BYTES:
-                        known, marks, held = set(), {}, 0
-                    for word in words - known:
-                        held += len(word) + WORD_BYTES
-                        if found := model.weights.keys() & word_features(word, model.restorer):
-                            marks[word] = found
-                    known |= words
-                    found = set().union(*(marks[w] for w in words & marks.keys()))
-                    scores.append(1 / (1 + np.exp(-model.bias - sum(map(model.weights.get, found)))))
-            yield pa.RecordBatch.from_arrays([batch.column("_row"), pa.array(scores, pa.float64())], ["_row", "_score"])
-
-    packed = docs.select(row.alias("_row"), text_or_empty(docs["text"]).alias("_text"))
+        # Scored rows go back a slice at a time, so no second batch of texts builds up.
+        for part in slices(batches):
+            scores, rows = [], part.column("_row")
+            for text in (part.column("_text") if place is None else rows.field(place)).to_pylist():
+                text = (text or "").lower()
+                listed = text.split()
+                words = {*listed, *model.restorer.restore_spaced(text), *model.restorer.join_chunks(listed, model.words, beginnings)}
+                if held > REMEMBERED_BYTES:
+                    known, marks, held = set(), {}, 0
+                for word in words - known:
+                    held += len(word) + WORD_BYTES
+                    if found := model.weights.keys() & word_features(word, model.restorer):
+                        marks[word] = found
+                known |= words
+                found = set().union(*(marks[w] for w in words & marks.keys()))
+                scores.append(1 / (1 + np.exp(-model.bias - sum(map(model.weights.get, found)))))
+            yield pa.RecordBatch.from_arrays([rows, pa.array(scores, pa.float64())], ["_row", "_score"])
+            del part, rows
+
     schema = packed.select("_row", F.lit(0.0).alias("_score")).schema
     return packed.mapInArrow(score, schema).select("_row.*", F.col("_score").alias(name))

@@ -83,7 +83,7 @@ def text_or_empty(column: str | Column = "text") -> Column:
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches again, in slices of at most :data:`SLICE` rows.
 
-    A batch is let go before the next one is read.
+    A batch is let go before the next one is read, if the caller deletes each slice after use.
     """
     for batch in batches:
         for start in range(0, batch.num_rows, SLICE):

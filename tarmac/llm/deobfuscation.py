@@ -77,6 +77,7 @@ def trigram_counts(docs: DataFrame) -> np.ndarray:
         for batch in slices(batches):
             c = character_classes("  ".join(["", *batch.column(0).to_pylist(), ""]))
             total += np.bincount((c[:-2] * CLASSES + c[1:-1]) * CLASSES + c[2:], minlength=len(total))
+            del batch
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], ["cell", "n"])
 

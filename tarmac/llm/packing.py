@@ -19,9 +19,11 @@ import re
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,14 +59,20 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str, kinds: np.ndarray):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.tokenizer, self.kinds = Tokenizer.from_str(tokenizer_json), kinds
+        self.tokenizer_json, self.kinds = tokenizer_json, kinds
         self.merges = None
         if json.loads(tokenizer_json)["model"].get("end_of_word_suffix") == "</w>":
             ranks = {e.replace(b"</w>", b"\0"): i for e, i in byte_level_vocabulary(tokenizer_json).items()}
             self.merges = tiktoken.Encoding("words", pat_str=r"[^ \x00]+\x00", mergeable_ranks=ranks, special_tokens={})
 
+    @cached_property
+    def tokenizer(self):
+        """Read when a text first needs it, since it takes more memory than all the rest."""
+        from tokenizers import Tokenizer
+
+        return Tokenizer.from_str(self.tokenizer_json)
+
     def encode(self, text: str) -> np.ndarray:
         # "<|" may open a special token, and a capital sigma's lower case depends on its place.
         if self.merges is None or "\0" in text or "<|" in text or "\u03a3" in text:
@@ -110,10 +118,22 @@ def tokenized_pieces(
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(c), k) for c, k in zip(zip(*rows), types)], names[: len(rows[0])]
                 )
+            del batch
 
     return docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(pieces, schema)
 
 
+def copy_numbers(keys: pa.Table) -> np.ndarray:
+    """For each row of a sorted table how many equal ones stand before it; NULLs are equal."""
+    first = np.zeros(len(keys), bool)
+    for column in keys.columns:
+        for values in (column.is_null(), pc.fill_null(column, 0)):
+            values = values.to_numpy()
+            first[1:] |= values[1:] != values[:-1]
+    at = np.arange(len(keys))
+    return at - np.maximum.accumulate(np.where(first, at, 0))
+
+
 def place_by_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset for each piece; lengths are from 1 to ``capacity``."""
     open_by_gap: list[list[int]] = [[] for _ in range(capacity + 1)]
@@ -159,11 +179,12 @@ def pack_documents(
 
     def pack(rows: pa.Table) -> pa.Table:
         key = ["doc_id", "piece", "ids_crc32"]
-        rows = rows.sort_by([(name, "ascending") for name in key])
-        copy = rows.select(key).to_pandas().groupby(key, dropna=False).cumcount().to_numpy()
+        # Only the keys are put in order, so the ids aren't held twice.
+        order = pc.sort_indices(rows.select(key), sort_keys=[(name, "ascending") for name in key])
+        copy = copy_numbers(rows.select(key).take(order))
         lengths, made = rows.column("length").to_numpy(), 0
         number, offset = np.zeros((2, len(rows)), np.int64)
-        for at in np.split(np.argsort(copy, kind="stable"), np.cumsum(np.bincount(copy))[:-1]):
+        for at in np.split(order.to_numpy()[np.argsort(copy, kind="stable")], np.cumsum(np.bincount(copy))[:-1]):
             placed, offset[at] = place_by_squares(lengths[at], sequence_tokens)
             number[at] = placed + made
             made += placed.max() + 1

@@ -70,6 +70,7 @@ def _training_features(sample: DataFrame, restorer: Restorer) -> DataFrame:
             words = [sorted({*_WORDS.findall(text.lower())}) if label else [] for text, label in zip(*map(pa.Array.to_pylist, batch.columns))]
             lists = [pa.array(x, pa.list_(pa.string())) for x in (found, words)]
             yield pa.RecordBatch.from_arrays([batch.column(1), *lists], ["label", "features", "words"])
+            del batch
 
     return sample.mapInArrow(features, "label int, features array<string>, words array<string>")
 

@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -41,6 +42,22 @@ def test_ids_of_odd_texts(text):
     assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_plain_texts_need_no_second_tokenizer():
+    encoder = packing.TextEncoder(tokenizer_file(WORDS), packing.character_kinds())
+    encoder.encode("it's a plain text")
+    assert "tokenizer" not in vars(encoder)
+    encoder.encode("<|endoftext|>")
+    assert "tokenizer" in vars(encoder)
+
+
+def test_copies_are_numbered():
+    # Neighbouring ids beyond 2**53 are equal as doubles, and a NULL id isn't a zero.
+    ids = [0, 0, 2**60, 2**60 + 1, 2**60 + 1, None, None]
+    keys = pa.table({"doc_id": pa.array(ids, pa.int64()), "piece": pa.array([0, 0, 0, 0, 0, 0, 0], pa.int32())})
+    assert packing.copy_numbers(keys).tolist() == [0, 1, 0, 0, 1, 0, 1]
+    assert packing.copy_numbers(keys[:0]).tolist() == []
+
+
 def test_greedy_token_counts(docs):
     vocabulary = set(wordpiece.byte_level_vocabulary(tokenizer_file("byte_bpe_50k.json")))
 

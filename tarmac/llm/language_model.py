op13_language_model: look up frequent word pairs beside the filter

Symptom: Scoring texts took most of the CPU time, and more per GB the larger the corpus was.
Evidence: On 0.51 GB, 242 of about 294 task seconds went to scoring. Each pair was probed level by
level in the Bloom filter, and pairs seen 16 times or more caused most of these probes.
Fix: The model also keeps the levels of these pairs as sorted hashes. A lookup starts from there, and
the scores stay the same. Word counts are broadcast in the smallest type that holds them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 853 -> 582 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.09 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 14222 -> 8696 s, shuffle 9.25 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 46.97 -> 47.19 GB, longest task 69 -> 40 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 398 -> 264 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,7 +9,8 @@ Counts of pairs are far too many to keep exactly. They are rounded down to one o
 :data:`LEVELS`, and a pair of level ``n`` sets bits for ``(pair, 1)`` up to ``(pair, n)``
 in a Bloom filter. A lookup probes level after level until one is missing, so frequent
 pairs are hard to overrate and no pair's count is lost. Counts of single words stand beside
-the filter as sorted hashes.
+the filter as sorted hashes. So do the levels of the few frequent pairs, which make up much of
+any text: all their levels are set, so a lookup need only probe for higher ones.
 
 A token's share of the score needs counts of the pair it ends and of itself alone: every
 word but the last is a history once, and the end of one text stands for the start of the
@@ -37,6 +38,8 @@ PRIOR = 2000.0
 LEVELS = np.sort([1, *(2 << k for k in range(40)), *(3 << k for k in range(40))])
 PROBES = 8
 BITS_PER_ENTRY = 11.5
+#: The least count of pairs whose levels stand beside the filter. They take a few hundredths of its size.
+FREQUENT = 16
 #: Characters of text whose tokens are dealt into one part of the model, about.
 PART_CHARS = 16_000_000
 #: The most of the model that is broadcast at a time.
@@ -105,12 +108,18 @@ def _count_tokens(bits: int):
     return count
 
 
-MODEL = "part int, bits int, tokens long, distinct long, words binary, word_counts binary, filter binary"
+#: What lookups need of a part.
+LOOKUPS = ["words", "word_counts", "frequent", "frequent_levels", "filter"]
+MODEL = "part int, bits int, tokens long, distinct long, " + ", ".join(f"{c} binary" for c in LOOKUPS)
 
 
-def _positions(pairs: np.ndarray, level: int, bits: np.uint64 | np.ndarray) -> Iterator[np.ndarray]:
+def _levels(counts: np.ndarray) -> np.ndarray:
+    return np.searchsorted(LEVELS, counts, side="right")
+
+
+def _positions(pairs: np.ndarray, level: np.ndarray, bits: np.uint64 | np.ndarray) -> Iterator[np.ndarray]:
     """The places of pairs of a level in filters of ``bits`` bits, which are below 2**32."""
-    at = mixed(pairs + mixed(np.array([level], np.uint64)))
+    at = mixed(pairs + mixed(level.astype(np.uint64)))
     step = at >> np.uint64(32) | np.uint64(1)
     for _ in range(PROBES):
         yield (at & np.uint64(0xFFFFFFFF)) * bits >> np.uint64(32)
@@ -119,12 +128,12 @@ def _positions(pairs: np.ndarray, level: int, bits: np.uint64 | np.ndarray) -> I
 
 def build_filter(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The log-frequency Bloom filter of pairs with their counts, as bytes."""
-    level = np.searchsorted(LEVELS, counts, side="right")
+    level = _levels(counts)
     bits = 8 * (int(level.sum() * BITS_PER_ENTRY) // 8 + 8)
     is_set = np.zeros(bits, bool)
     for n in range(1, int(level.max(initial=0)) + 1):
         pairs, level = pairs[level >= n], level[level >= n]
-        for at in _positions(pairs, n, np.uint64(bits)):
+        for at in _positions(pairs, np.array([n]), np.uint64(bits)):
             is_set[at] = True
     return np.packbits(is_set, bitorder="little")
 
@@ -135,6 +144,7 @@ def _build_part(bits: int, key: tuple, table: pa.Table) -> pa.Table:
 
     words, word_counts = _summed(joined("words", np.uint64), joined("word_counts", np.uint32).astype(np.int64))
     pairs, pair_counts = _summed(joined("pairs", np.uint64), joined("pair_counts", np.uint32).astype(np.int64))
+    frequent = pair_counts >= FREQUENT
     row = {
         "part": pa.array([key[0].as_py()], pa.int32()),
         "bits": pa.array([bits], pa.int32()),
@@ -142,6 +152,8 @@ def _build_part(bits: int, key: tuple, table: pa.Table) -> pa.Table:
         "distinct": [len(words)],
         "words": pa.array([words.tobytes()], pa.binary()),
         "word_counts": pa.array([word_counts.tobytes()], pa.binary()),
+        "frequent": pa.array([pairs[frequent].tobytes()], pa.binary()),
+        "frequent_levels": pa.array([_levels(pair_counts[frequent]).astype(np.uint8).tobytes()], pa.binary()),
         "filter": pa.array([build_filter(pairs, pair_counts).tobytes()], pa.binary()),
     }
     return pa.table(row)
@@ -164,43 +176,56 @@ def fit_language_model(docs: DataFrame) -> DataFrame:
 def _block(parts: pa.Table, first: int) -> dict[str, np.ndarray]:
     """Neighbouring parts of a model from part ``first`` on, joined for lookups."""
     parts = parts.sort_by("part")
+
+    def joined(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(parts.column(name).to_pylist()), kind)
+
     filters = parts.column("filter").to_pylist()
     known = parts.column("part").to_numpy() - first
     bits, starts = np.zeros((2, known.max(initial=-1) + 1), np.uint64)
     sizes = np.array([8 * len(f) for f in filters], np.uint64)
     bits[known], starts[known] = sizes, np.cumsum(sizes) - sizes
+    # Words follow the parts, pairs don't.
+    frequent = joined("frequent", np.uint64)
+    order = np.argsort(frequent)
+    word_counts = joined("word_counts", np.int64)
+    word_counts = word_counts.astype(np.min_scalar_type(word_counts.max(initial=0)))
     return {
-        "words": np.frombuffer(b"".join(parts.column("words").to_pylist()), np.uint64),
-        "word_counts": np.frombuffer(b"".join(parts.column("word_counts").to_pylist()), np.int64),
+        "words": joined("words", np.uint64),
+        "word_counts": word_counts,
+        "frequent": frequent[order],
+        "frequent_levels": joined("frequent_levels", np.uint8)[order],
         "filter": np.frombuffer(b"".join(filters), np.uint8),
         "bits": bits,
         "starts": starts,
     }
 
 
-def _word_counts(block: dict[str, np.ndarray], words: np.ndarray) -> np.ndarray:
-    if not len(block["words"]):
-        return np.zeros(len(words), np.int64)
-    at = np.minimum(np.searchsorted(block["words"], words), len(block["words"]) - 1)
-    return np.where(block["words"][at] == words, block["word_counts"][at], 0)
+def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The values of wanted keys among sorted ones, 0 for those that are missing."""
+    if not len(keys):
+        return np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at].astype(np.int64), 0)
+
 
+def _pair_counts(block: dict[str, np.ndarray], pairs: np.ndarray, part: np.ndarray, known: np.ndarray | int = 0) -> np.ndarray:
+    """The counts of pairs as the filter has them, for pairs with their places of parts.
 
-def _pair_counts(block: dict[str, np.ndarray], pairs: np.ndarray, part: np.ndarray) -> np.ndarray:
-    """The counts of pairs as the filter has them, for pairs with their places of parts."""
-    level = np.zeros(len(pairs), np.int64)
+    Levels up to ``known`` are taken as set.
+    """
+    level = np.zeros(len(pairs), np.int64) + known
     left = np.flatnonzero(part < len(block["bits"]))
     left = left[block["bits"][part[left]] > 0]
-    for n in range(1, len(LEVELS) + 1):
+    while len(left := left[level[left] < len(LEVELS)]):
         starts = block["starts"][part[left]]
-        places = list(_positions(pairs[left], n, block["bits"][part[left]]))
+        places = list(_positions(pairs[left], level[left] + 1, block["bits"][part[left]]))
         for at in places:
             at += starts
         for i, at in enumerate(places):
             hit = block["filter"][at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 == 1
             left, places[i + 1 :] = left[hit], [later[hit] for later in places[i + 1 :]]
-        if not len(left):
-            break
-        level[left] = n
+        level[left] += 1
     # A level stands for all counts up to the next one.
     return np.concatenate([[0.0], np.sqrt(LEVELS[:-1] * (LEVELS[1:] - 1.0)), LEVELS[-1:]])[level]
 
@@ -217,9 +242,10 @@ def _score_block(shared, first: int, end: int, bits: int, tokens: int, distinct:
             part = _part(words, bits)
             inside = (part >= first) & (part < end)
             own, at = np.unique(words, return_inverse=True)
-            count = _word_counts(block, own)[at]
+            count = _found(block["words"], block["word_counts"], own)[at]
             pairs, places, at = np.unique(_pairs(words), return_index=True, return_inverse=True)
-            seen = _pair_counts(block, pairs, np.where(inside, part - first, len(block["bits"]))[places])[at]
+            known = _found(block["frequent"], block["frequent_levels"], pairs)
+            seen = _pair_counts(block, pairs, np.where(inside, part - first, len(block["bits"]))[places], known)[at]
             share = (count + 0.5) / (tokens + 0.5 * (distinct + 1))
             columns = [
                 inside.astype(np.int64),
@@ -238,7 +264,7 @@ SCORES = {"n_tokens": "long", "n_known": "long", "word_log10": "double", "log10"
 
 def _blocks(model: DataFrame, bits: int, block_bytes: int) -> list[tuple[int, int]]:
     """Ranges of parts that hold at most ``block_bytes`` each, or a single part."""
-    size = F.length("words") + F.length("word_counts") + F.length("filter")
+    size = sum(F.length(c) for c in LOOKUPS)
     starts, held = [0], 0
     for part, length in sorted(model.select("part", size).collect()):
         if held and held + length > block_bytes:
@@ -265,7 +291,7 @@ def score_texts(docs: DataFrame, model: DataFrame, block_bytes: int = BLOCK_BYTE
     schema = f"doc_id {dict(docs.dtypes)['doc_id']}, text_hash long, " + ", ".join(f"{c} {t}" for c, t in SCORES.items())
     scored = []
     for first, end in _blocks(model, bits, block_bytes):
-        parts = model.where(F.col("part").between(first, end - 1)).select("part", "words", "word_counts", "filter")
+        parts = model.where(F.col("part").between(first, end - 1)).select("part", *LOOKUPS)
         shared = spark.sparkContext.broadcast(_block(parts.toArrow(), first))
         scored.append(materialise(texts.mapInArrow(_score_block(shared, first, end, bits, tokens, distinct), schema), "text_scores"))
         shared.destroy()

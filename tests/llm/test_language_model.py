@@ -75,6 +75,27 @@ def test_the_filter_rounds_counts_and_seldom_invents_pairs():
     assert (others > 0).mean() < 0.01
 
 
+def test_frequent_pairs_need_few_probes_and_keep_their_counts(monkeypatch, spark):
+    # Texts made up for the test: two frequent pairs, one text without words and one that is NULL.
+    texts = ["red blue"] * 50 + ["red", "green red blue", "", None]
+    model = lm.fit_language_model(spark.createDataFrame([(t,) for t in texts], "text string"))
+    block = lm._block(model.toArrow(), 0)
+    pairs = np.unique(lm._pairs(word_hashes([b"red blue", b"green red", b"blue green"])[0]))
+    probed, positions = [], lm._positions
+
+    def noted(pairs, level, bits):
+        probed.append(len(pairs))
+        return positions(pairs, level, bits)
+
+    monkeypatch.setattr(lm, "_positions", noted)
+    by_filter = lm._pair_counts(block, pairs, np.zeros(len(pairs), np.int64))
+    all_probes = sum(probed)
+    probed.clear()
+    known = lm._found(block["frequent"], block["frequent_levels"], pairs)
+    assert lm._pair_counts(block, pairs, np.zeros(len(pairs), np.int64), known).tolist() == by_filter.tolist()
+    assert (known > 0).sum() == 3 and sum(probed) < all_probes / 2
+
+
 def test_equal_words_have_equal_hashes():
     hashes, starts = word_hashes([b"one two one", b"", b" two\x0bone \xc3\xa9 "])
     assert starts.tolist() == [0, 4, 5]

op13_language_model: smaller word counts in the stored model

Symptom: The driver collects the model before it is broadcast, and levels of frequent pairs had made it larger.
Evidence: Each word's count took eight bytes, and few counts need more than four.
Fix: A part of the model stores its word counts in as few bytes as the greatest of them needs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 853 -> 582 s, shuffle 0.85 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.09 GB, longest task 49 -> 28 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 14222 -> 8696 s, shuffle 9.25 -> 9.25 GB, spill 0.00 -> 0.00 GB, read 46.97 -> 47.19 GB, longest task 69 -> 40 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 398 -> 264 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -145,13 +145,15 @@ def _build_part(bits: int, key: tuple, table: pa.Table) -> pa.Table:
     words, word_counts = _summed(joined("words", np.uint64), joined("word_counts", np.uint32).astype(np.int64))
     pairs, pair_counts = _summed(joined("pairs", np.uint64), joined("pair_counts", np.uint32).astype(np.int64))
     frequent = pair_counts >= FREQUENT
+    # A part's counts all take as many bytes as the greatest needs.
+    word_counts_type = np.min_scalar_type(word_counts.max(initial=0))
     row = {
         "part": pa.array([key[0].as_py()], pa.int32()),
         "bits": pa.array([bits], pa.int32()),
         "tokens": [int(word_counts.sum())],
         "distinct": [len(words)],
         "words": pa.array([words.tobytes()], pa.binary()),
-        "word_counts": pa.array([word_counts.tobytes()], pa.binary()),
+        "word_counts": pa.array([word_counts.astype(word_counts_type).tobytes()], pa.binary()),
         "frequent": pa.array([pairs[frequent].tobytes()], pa.binary()),
         "frequent_levels": pa.array([_levels(pair_counts[frequent]).astype(np.uint8).tobytes()], pa.binary()),
         "filter": pa.array([build_filter(pairs, pair_counts).tobytes()], pa.binary()),
@@ -188,11 +190,13 @@ def _block(parts: pa.Table, first: int) -> dict[str, np.ndarray]:
     # Words follow the parts, pairs don't.
     frequent = joined("frequent", np.uint64)
     order = np.argsort(frequent)
-    word_counts = joined("word_counts", np.int64)
-    word_counts = word_counts.astype(np.min_scalar_type(word_counts.max(initial=0)))
+    word_counts = [np.zeros(0, np.uint8)]
+    for words, counts in zip(parts.column("words"), parts.column("word_counts")):
+        words, counts = words.as_buffer(), counts.as_buffer()
+        word_counts.append(np.frombuffer(counts, f"u{8 * counts.size // words.size}"))
     return {
         "words": joined("words", np.uint64),
-        "word_counts": word_counts,
+        "word_counts": np.concatenate(word_counts),
         "frequent": frequent[order],
         "frequent_levels": joined("frequent_levels", np.uint8)[order],
         "filter": np.frombuffer(b"".join(filters), np.uint8),

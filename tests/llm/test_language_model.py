@@ -96,6 +96,18 @@ def test_frequent_pairs_need_few_probes_and_keep_their_counts(monkeypatch, spark
     assert (known > 0).sum() == 3 and sum(probed) < all_probes / 2
 
 
+def test_word_counts_take_few_bytes_and_stay_exact(monkeypatch, spark):
+    monkeypatch.setattr(lm, "PART_CHARS", 10_000)
+    # Texts made up for the test: counts that need one, two and four bytes.
+    texts = ["red " * 70_000, "green " * 300, "blue", "", None]
+    model = lm.fit_language_model(spark.createDataFrame([(t,) for t in texts], "text string")).toArrow()
+    sizes = {len(c) * 8 // len(w) for w, c in zip(*(model.column(x).to_pylist() for x in ("words", "word_counts")))}
+    assert sizes == {1, 2, 4}
+    block = lm._block(model, 0)
+    wanted = word_hashes([b"red green blue grey"])[0]
+    assert lm._found(block["words"], block["word_counts"], wanted).tolist() == [70_000, 300, 1, 0, 5]
+
+
 def test_equal_words_have_equal_hashes():
     hashes, starts = word_hashes([b"one two one", b"", b" two\x0bone \xc3\xa9 "])
     assert starts.tolist() == [0, 4, 5]
